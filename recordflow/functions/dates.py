@@ -32,4 +32,4 @@ def ticket_date_format(c) -> Column:
 def spanish_month(ts) -> Column:
     from recordflow.config import SPANISH_MONTHS
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.element_at(F.array(*[F.lit(m) for m in SPANISH_MONTHS]), F.month(ts))
+    return F.try_element_at(F.array(*[F.lit(m) for m in SPANISH_MONTHS]), F.month(ts))

@@ -71,4 +71,4 @@ def fold_name(c) -> Column:
 
 
 def fold_phrase(c) -> Column:
-    return F.trim(F.regexp_replace(fold_name(c), r"\s+", " "))
+    return F.trim(F.regexp_replace(fold_name(c), r"(?U)\s+", " "))

@@ -97,8 +97,8 @@ def nearest_points(points: DataFrame, gazetteer: DataFrame) -> DataFrame:
                         .alias("ok")))
         settled.append(step.where("ok").select("request_id", "ordinal", "distance_km"))
         pend = step.where(~F.col("ok")).select("request_id", "rlat", "rlon")
-    schema = "request_id bigint, ordinal bigint, distance_km double"
-    out = points.sparkSession.createDataFrame([], schema)
+    out = pend.where(F.lit(False)).select("request_id", F.lit(None).cast("bigint").alias("ordinal"),
+                                          F.lit(None).cast("double").alias("distance_km"))
     for s in settled:
         out = out.unionByName(s)
     return out

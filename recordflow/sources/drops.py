@@ -104,8 +104,8 @@ def parsed_data_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def _field(name: str) -> Column:
     idx = DROP_HEADER.index(name)
-    pos = F.element_at(F.col("source_pos"), idx + 1)
-    return F.element_at(F.col("fields"), pos)
+    pos = F.try_element_at(F.col("source_pos"), F.lit(idx + 1))
+    return F.try_element_at(F.col("fields"), pos)
 
 
 def loaded_rows(parsed: DataFrame) -> DataFrame:

@@ -16,4 +16,4 @@ def parse_postal_lines(lines: DataFrame, first_data_line: int = 3) -> DataFrame:
     data = lines.where((F.col("line_no") >= first_data_line) & (F.col("line") != ""))
     parsed = data.select("line_no", F.when(is_well_formed(F.col("line")), fields(F.col("line"))).alias("f"))
     ok = parsed.where(F.size("f") == len(POSTAL_COLUMNS))
-    return ok.select("line_no", *[F.element_at("f", i + 1).alias(c) for i, c in enumerate(POSTAL_COLUMNS)])
+    return ok.select("line_no", *[F.try_element_at("f", F.lit(i + 1)).alias(c) for i, c in enumerate(POSTAL_COLUMNS)])
