@@ -47,7 +47,7 @@ def _side(df: DataFrame, n: int) -> DataFrame:
 
 
 # Grid cell sizes in degrees, finest first; the last one puts the whole globe in a 3x3 block.
-GRID_LEVELS = [0.02, 0.08, 0.32, 1.28, 5.12, 20.48, 360.0]
+GRID_LEVELS = [0.02, 0.32, 5.12, 360.0]
 
 
 def _covered_km(lat: Column, size_deg: float) -> Column:

@@ -60,5 +60,6 @@ def latest_per_id(df: DataFrame, columns: list[str] | None = None, counts: bool
         F.col("loaded_at").eqNullSafe(F.col("_w.loaded_at")) & F.col("source_file").eqNullSafe(F.col("_w.source_file")))
     rest = [c for c in columns if c != "id_infraccion"]
     extra = ["n_versions", "n_copies"] if counts else []
-    best = winners.groupBy("id_infraccion", *extra).agg(F.min(F.struct(*rest)).alias("_r"))
+    best = winners.groupBy("id_infraccion").agg(F.min(F.struct(*rest)).alias("_r"),
+                                                *[F.max(c).alias(c) for c in extra])
     return best.select("id_infraccion", *[F.col(f"_r.{c}").alias(c) for c in rest], *extra)

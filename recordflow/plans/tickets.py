@@ -222,13 +222,14 @@ def borough_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                           .alias("share_in_borough")))
 
 
-def monthly_counts(current: DataFrame) -> DataFrame:
-    """Tickets and late tickets per month of ticket date and category family."""
+def monthly_counts(current: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Tickets and late tickets per month of ticket date and category family (and ``keys``)."""
+    keys = keys or []
     day = parse_ticket_date("fecha_infraccion")
-    rows = current.select(F.trunc(day, "month").alias("month"),
+    rows = current.select(*keys, F.trunc(day, "month").alias("month"),
                           category_group(normalize_noisy_text("categoria")).alias("grupo"),
                           (F.col("loaded_at") > F.date_add(day, 45).cast("timestamp_ntz")).alias("late"))
-    return (rows.where(F.col("month").isNotNull()).groupBy("month", "grupo")
+    return (rows.where(F.col("month").isNotNull()).groupBy(*keys, "month", "grupo")
                 .agg(F.count(F.lit(1)).alias("n"), F.count_if("late").alias("n_late")))
 
 
@@ -283,15 +284,19 @@ def repeat_offender_plates(spark: SparkSession, data_dir: str, min_tickets: int
 # ---------------------------------------------------------------- approximate profiles
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates of the 15 text columns (1% relative standard error)."""
+    """HyperLogLog++ distinct estimates of the 15 text columns (1% relative standard error).
+
+    The columns are unpivoted and sketched per column name, so each task keeps one
+    sketch per column instead of one wide buffer holding all fifteen.
+    """
     rows = clean_tickets(spark, data_dir)
-    one = rows.agg(F.count(F.lit(1)).alias("n_rows"),
-                   *[F.approx_count_distinct(c, rsd).alias(f"a{i}") for i, c in enumerate(TEXT_COLUMNS)])
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"a{i}").alias("a"))
-                                for i, c in enumerate(TEXT_COLUMNS)]))
-    return one.select(pairs.alias("p"), "n_rows").select(
-        "p.column_name", F.col("p.a").cast("bigint").alias("approx_distinct"),
-        F.col("n_rows").cast("bigint"))
+    long = profile.unpivot_values(rows, TEXT_COLUMNS)
+    est = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    names = spark.createDataFrame([(c,) for c in TEXT_COLUMNS], "column_name string")
+    total = profile.row_count(rows)
+    return names.join(est, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"),
+        total.cast("bigint").alias("n_rows"))
 
 
 def approx_heavy_streets(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

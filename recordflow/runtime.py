@@ -57,8 +57,26 @@ def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{job_dir(spark, data_dir, job)}/run-{uuid.uuid4().hex[:12]}"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read a table; spread it over the session's cores when its files give fewer splits.
+
+    Large inputs split into many file blocks and are read as they are; a table stored as
+    a single block would otherwise be processed by one task.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
+
+
+def read_table_in_order(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table without redistributing it, keeping the stored row order."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

@@ -1,115 +1,71 @@
 """Tickets per month and category family, maintained over a stream of loads.
 
 Each ticket id counts once, in its current version (latest ``loaded_at``, then greatest
-``source_file``, then smallest row).  The stream keeps, per id, the current version's
-contribution in Spark's checkpointed state store (``applyInPandasWithState``) and emits
-a change (-1 for the old month and family, +1 for the new) only when a load replaces it.
-The counts are the sum of all changes, so a ticket loaded months late still lands in
-its own month, and the result equals the batch count over the current table.
+``source_file``, then smallest row).  Every micro-batch is merged into a state table of
+current versions, stored in buckets of the id hash: only the buckets the batch touches
+are read, merged and rewritten, and their month counts are recounted from the merged
+state.  Because a bucket's counts are a function of its state, and merging a batch twice
+gives the same state, a replayed batch changes nothing.  A ticket loaded months late
+moves to its own month when its bucket is recounted, and the summed counts equal the
+batch count over the current table.
 """
 
 from __future__ import annotations
 
-import datetime
-import json
-import math
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from recordflow.config import TICKET_COLUMNS
-from recordflow.functions.dates import parse_ticket_date
-from recordflow.functions.rules import category_group
-from recordflow.functions.text import normalize_noisy_text
-from recordflow.streaming.common import BATCH_COL, read_batches, run_available, write_batch
-
-CHANGE_SCHEMA = "month date, grupo string, late boolean, delta long"
-STATE_SCHEMA = "winner string"
-
-
-def contribution_columns(df: DataFrame) -> DataFrame:
-    """Adds the month, family and lateness a ticket row would count under."""
-    day = parse_ticket_date("fecha_infraccion")
-    return df.select(
-        *TICKET_COLUMNS,
-        F.trunc(day, "month").alias("month"),
-        category_group(normalize_noisy_text("categoria")).alias("grupo"),
-        F.coalesce(F.col("loaded_at") > F.date_add(day, 45).cast("timestamp_ntz"), F.lit(False)).alias("late"),
-        F.to_json(F.struct(*TICKET_COLUMNS), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-         .alias("row_json"))
-
-
-NUMERIC = {"anio_infraccion", "longitud", "latitud"}
-SPECIAL = {"NaN": (2, 0.0), "Infinity": (1, math.inf), "-Infinity": (1, -math.inf)}
-
-
-def _cell_key(column: str, v):
-    """Spark's ordering of one cell: NULL first, NaN after every number."""
-    if v is None:
-        return (0, 0)
-    if column in NUMERIC:
-        if isinstance(v, str):
-            return SPECIAL.get(v, (1, float(v)))
-        return (2, 0.0) if math.isnan(v) else (1, v)
-    return (1, v)
-
-
-def pick_current(rows: list[dict]) -> dict:
-    """Latest loaded_at, then greatest source_file, then smallest row (NULL first)."""
-    ordered = sorted(rows, key=lambda r: tuple(_cell_key(c, r["cols"].get(c)) for c in TICKET_COLUMNS))
-    ordered.sort(key=lambda r: _cell_key("source_file", r["cols"].get("source_file")), reverse=True)
-    ordered.sort(key=lambda r: _cell_key("loaded_at", r["cols"].get("loaded_at")), reverse=True)
-    return ordered[0]
-
-
-def _update(key, pdfs, state):
-    old = json.loads(state.get[0]) if state.exists else None
-    candidates = [old] if old else []
-    for pdf in pdfs:
-        for rec in pdf.itertuples(index=False):
-            candidates.append({"cols": json.loads(rec.row_json), "month": None if pd.isna(rec.month) else str(rec.month),
-                               "grupo": rec.grupo, "late": bool(rec.late)})
-    new = pick_current(candidates)
-    changes = []
-    if old is None or old["cols"] != new["cols"]:
-        if old is not None:
-            changes.append((old["month"], old["grupo"], old["late"], -1))
-        changes.append((new["month"], new["grupo"], new["late"], 1))
-        state.update((json.dumps(new, sort_keys=True),))
-    if changes:
-        rows = [(datetime.date.fromisoformat(m) if m else None, g, l, d) for m, g, l, d in changes]
-        yield pd.DataFrame(rows, columns=["month", "grupo", "late", "delta"])
-
-
-def month_changes(tickets: DataFrame) -> DataFrame:
-    rows = contribution_columns(tickets.where(F.col("id_infraccion").isNotNull()))
-    return (rows.select("id_infraccion", "month", "grupo", "late", "row_json")
-                .groupBy("id_infraccion")
-                .applyInPandasWithState(_update, CHANGE_SCHEMA, STATE_SCHEMA, "append",
-                                        GroupStateTimeout.NoTimeout))
-
-
-def run_monthly_counts(tickets: DataFrame, out_dir: str, checkpoint: str):
+from recordflow.operators.tickets import latest_per_id
+from recordflow.plans.tickets import monthly_counts as count_months
+from recordflow.runtime import path_exists, reliable_checkpoint
+from recordflow.streaming.common import run_available
+
+BUCKET = "_bucket"
+COUNT_SCHEMA = f"{BUCKET} int, month date, grupo string, n long, n_late long"
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _overwrite_buckets(df: DataFrame, path: str) -> None:
+    """Replace the touched bucket folders; one writer per bucket keeps one file each."""
+    (df.repartition(F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(BUCKET).parquet(path))
+
+
+def merge_batch(batch: DataFrame, out_dir: str, buckets: int) -> None:
+    """Fold one batch of loaded rows into the bucketed state and recount touched buckets."""
+    spark = batch.sparkSession
+    rows = batch.where(F.col("id_infraccion").isNotNull()).select(*TICKET_COLUMNS)
+    rows = rows.withColumn(BUCKET, bucket_of(F.col("id_infraccion"), buckets))
+    touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    state_path, counts_path = f"{out_dir}/state", f"{out_dir}/counts"
+    news = latest_per_id(rows)
+    if path_exists(spark, state_path):
+        old = spark.read.parquet(state_path).where(F.col(BUCKET).isin(touched)).select(*TICKET_COLUMNS)
+        news = latest_per_id(old.unionByName(news))
+    merged = reliable_checkpoint(news.withColumn(BUCKET, bucket_of(F.col("id_infraccion"), buckets)))
+    _overwrite_buckets(merged, state_path)
+    _overwrite_buckets(count_months(merged, [BUCKET]), counts_path)
+
+
+def run_monthly_counts(tickets: DataFrame, out_dir: str, checkpoint: str, buckets: int = 64):
     """Fold every available load into the month counts; return when done."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/changes", batch_id)
+        batch = batch.persist()
+        merge_batch(batch, out_dir, buckets)
+        batch.unpersist()
 
-    return run_available(month_changes(tickets).writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    return run_available(tickets.writeStream.foreachBatch(sink), checkpoint)
 
 
 def monthly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = read_batches(spark, f"{out_dir}/changes", CHANGE_SCHEMA).drop(BATCH_COL)
-    agg = (changes.where(F.col("month").isNotNull()).groupBy("month", "grupo")
-                  .agg(F.sum("delta").alias("n"), F.sum(F.when(F.col("late"), F.col("delta")).otherwise(0)).alias("n_late")))
-    return agg.where(F.col("n") > 0).select("month", "grupo", F.col("n").cast("bigint"), F.col("n_late").cast("bigint"))
-
-
-# The per-group functions run in Python workers, which need not have this package
-# installed: ship them (and the constants they use) by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    path = f"{out_dir}/counts"
+    counts = spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], COUNT_SCHEMA)
+    return (counts.groupBy("month", "grupo").agg(F.sum("n").alias("n"), F.sum("n_late").alias("n_late"))
+                  .select("month", "grupo", F.col("n").cast("bigint"), F.col("n_late").cast("bigint")))
