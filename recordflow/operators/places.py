@@ -71,11 +71,9 @@ def nearest_points(points: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """
     pend = points.where(F.col("latitud").isNotNull() & F.col("longitud").isNotNull()) \
                  .select("request_id", F.col("latitud").alias("rlat"), F.col("longitud").alias("rlon"))
-    gaz = reliable_checkpoint(gazetteer.select("ordinal", F.col("latitud").alias("glat"),
-                                               F.col("longitud").alias("glon")))
+    gaz = gazetteer.select("ordinal", F.col("latitud").alias("glat"), F.col("longitud").alias("glon")).cache()
     n_gaz = gaz.count()
     settled = []
-    pend = reliable_checkpoint(pend)
     for i, size in enumerate(GRID_LEVELS):
         if n_gaz == 0 or pend.isEmpty():
             break
@@ -125,7 +123,6 @@ def forward_geocode(requests: DataFrame, gazetteer: DataFrame, max_colonia_dista
     """
     both = (requests.where(F.col("alcaldia").isNotNull() & F.col("colonia").isNotNull())
                     .select("request_id", fold_name("alcaldia").alias("fa"), fold_name("colonia").alias("fc")))
-    both = reliable_checkpoint(both)
     boroughs = gazetteer.groupBy(F.col("alcaldia").alias("name")).agg(F.min("ordinal").alias("rank"))
     b = nearest_entry(both.select(F.col("fa").alias("value")), boroughs) \
         .select(F.col("value").alias("fa"), F.col("match").alias("borough"))

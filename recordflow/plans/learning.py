@@ -133,12 +133,12 @@ def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_category_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole training job: every stage fitted on train, saved as one model, accuracy per part."""
-    rows = reliable_checkpoint(cleaned_split(spark, data_dir))
-    model = fit_category_model(rows.where(F.col("split") == "train"))
-    path = run_dir(spark, data_dir, "train_category_end_to_end")
-    model.write().overwrite().save(f"{path}/model")
+    """The whole training job: every stage fitted on train and saved as one model (the
+    saved category model, fitted once per input folder), accuracy per part written."""
+    model = category_model(spark, data_dir)
+    rows = cleaned_split(spark, data_dir)
     preds = score(model, rows).where((F.col("split") == "test") | F.col("label").isNotNull())
+    path = run_dir(spark, data_dir, "train_category_end_to_end")
     return write_parquet(accuracy_table(preds), f"{path}/accuracy")
 
 
