@@ -92,3 +92,49 @@ def test_resolve_location_statuses(spark, small):
             assert r["status"] in ("found_by_name", "address_not_found")
         if r["status"].endswith("not_found"):
             assert r["colonia"] is None and r["latitud"] is None
+
+
+def test_postal_matching_and_catalogs_equal_brute_force(spark, medium):
+    from collections import defaultdict
+
+    from recordflow.functions.text import fold_name
+    g = places.gazetteer(spark, medium).collect()
+    col_rank, alc_rank = {}, {}
+    for r in g:
+        col_rank[r["colonia"]] = min(col_rank.get(r["colonia"], r["ordinal"]), r["ordinal"])
+        alc_rank[r["alcaldia"]] = min(alc_rank.get(r["alcaldia"], r["ordinal"]), r["ordinal"])
+    parsed = places.parse_postal_directory(spark, medium)
+    rows = parsed.select("line_no", fold_name("colonia").alias("c"), fold_name("alcaldia").alias("a")).collect()
+    want = {}
+    for r in rows:
+        cm = nearest(r["c"], [(o, n) for n, o in col_rank.items()]) if r["c"] is not None else (None, None)
+        am = nearest(r["a"], [(o, n) for n, o in alc_rank.items()]) if r["a"] is not None else (None, None)
+        want[r["line_no"]] = (r["c"], r["a"], cm[0], am[0], cm[1], am[1])
+    got = {r["line_no"]: (r["colonia"], r["alcaldia"], r["colonia_normalizado"], r["alcaldia_normalizado"],
+                          r["colonia_distance"], r["alcaldia_distance"])
+           for r in places.match_postal_to_gazetteer(spark, medium).collect()}
+    assert got == want
+
+    spellings = defaultdict(set)
+    for c, a, cn, an, _, _ in want.values():
+        if a is not None and an is not None:
+            spellings[an].add(a)
+    catalog = {r["alcaldia_normalizado"]: (r["ordinal"], r["n_spellings"])
+               for r in places.borough_catalog(spark, medium).collect()}
+    order = sorted(spellings, key=lambda n: (-len(spellings[n]), n))
+    assert catalog == {n: (i + 1, len(spellings[n])) for i, n in enumerate(order)}
+
+    variants = {(r["kind"], r["canonical"]): (r["n_variants"], r["n_rows"])
+                for r in places.variant_counts(spark, medium).collect()}
+    n_rows = defaultdict(int)
+    for c, a, cn, an, _, _ in want.values():
+        if a is not None and an is not None:
+            n_rows[an] += 1
+    assert {k[1]: v for k, v in variants.items() if k[0] == "alcaldia"} == \
+           {n: (len(spellings[n]), n_rows[n]) for n in spellings}
+
+    codes = places.attach_postal_codes(spark, medium).collect()
+    places_with_codes = {(r["colonia"], r["alcaldia"]) for r in codes if r["line_no"] is not None}
+    matched = {(cn, an) for _, _, cn, an, _, _ in want.values()}
+    assert places_with_codes == {(r["colonia"], r["alcaldia"]) for r in g} & matched
+    assert len({(r["colonia"], r["alcaldia"]) for r in codes}) == len(g)
