@@ -65,7 +65,7 @@ def header_fields(lines: DataFrame) -> DataFrame:
                        F.col("m.distance").cast("int").alias("distance"))
 
 
-def header_verdicts(headers: DataFrame) -> DataFrame:
+def header_status(headers: DataFrame) -> DataFrame:
     """Per ticket file: ``status``, ``reason``, header width and ``source_pos`` (the header
     position feeding each expected name, in expected order)."""
     names = F.array(*[F.struct(F.lit(i).alias("idx"), F.lit(n).alias("name")) for i, n in enumerate(DROP_HEADER)])
@@ -89,9 +89,9 @@ def header_verdicts(headers: DataFrame) -> DataFrame:
                       reason.alias("reason"), source_pos.alias("source_pos"))
 
 
-def parsed_data_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+def parsed_data_lines(lines: DataFrame, status_table: DataFrame) -> DataFrame:
     """Non-empty data lines of accepted files with their parse: ``ok``, ``n_fields``, ``fields``."""
-    accepted = verdicts.where(F.col("status") == "loaded").select("file_name", "width", "source_pos")
+    accepted = status_table.where(F.col("status") == "loaded").select("file_name", "width", "source_pos")
     data = decoded(lines.where((F.col("line_no") > 1) & is_ticket_file(F.col("file_name"))))
     data = data.where(F.col("text") != "").join(accepted, "file_name")
     good_form = is_well_formed(F.col("text"))
@@ -129,14 +129,14 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
                       "n_fields", F.col("width").cast("int").alias("expected_fields"))
 
 
-def manifest(lines: DataFrame, verdicts: DataFrame, parsed: DataFrame) -> DataFrame:
+def manifest(lines: DataFrame, status_table: DataFrame, parsed: DataFrame) -> DataFrame:
     """One row per delivered file: status, reason and line, row and bad-line counts."""
     files = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"),
                                            F.min("arrived_at").alias("arrived_at"))
     counts = parsed.groupBy("file_name").agg(
         F.count_if(F.col("n_fields") == F.col("width")).alias("n_rows"),
         F.count_if(F.col("n_fields").isNull() | (F.col("n_fields") != F.col("width"))).alias("n_bad"))
-    out = files.join(verdicts.select("file_name", "status", "reason"), "file_name", "left") \
+    out = files.join(status_table.select("file_name", "status", "reason"), "file_name", "left") \
                .join(counts, "file_name", "left")
     ticket = is_ticket_file(F.col("file_name"))
     status = F.when(~ticket, F.lit("skipped")).otherwise(F.coalesce(F.col("status"), F.lit("rejected")))
@@ -157,18 +157,18 @@ class DropLoad:
     def __init__(self, lines: DataFrame) -> None:
         self.lines = lines
         self.headers = header_fields(lines)
-        self.verdicts = header_verdicts(self.headers)
-        self.parsed = parsed_data_lines(lines, self.verdicts)
+        self.status = header_status(self.headers)
+        self.parsed = parsed_data_lines(lines, self.status)
 
     def rows(self) -> DataFrame:
         return loaded_rows(self.parsed)
 
     def rejected(self) -> DataFrame:
-        return (self.verdicts.where(F.col("status") == "rejected").select("file_name", "reason")
+        return (self.status.where(F.col("status") == "rejected").select("file_name", "reason")
                 .join(self.lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")), "file_name"))
 
     def malformed(self) -> DataFrame:
         return malformed_lines(self.parsed)
 
     def manifest(self) -> DataFrame:
-        return manifest(self.lines, self.verdicts, self.parsed)
+        return manifest(self.lines, self.status, self.parsed)
