@@ -184,8 +184,9 @@ def train_logistic_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("id_infraccion", "label", "prediction", vector_to_array("probability").alias("probability"))
 
 
-def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Geotagged tickets, 70/30 split, notebook imputation and in-part shares; three models."""
+def notebook_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows of the notebook's experiment: geotagged tickets, 70/30 split, modes of
+    columns with 0 < train NULL share <= 0.6, shares within each part, ten features."""
     from recordflow.plans.places import gazetteer
     raw = assign_split(read_table(spark, data_dir, "violations"), threshold=SPLIT_70_THRESHOLD)
     rows = clean_tickets(raw, keep=["split"])
@@ -206,7 +207,13 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
                 .where(F.greatest(*[F.col(c).isNull().cast("int") for c in cols]) == 0)
                 .select("split", "label", array_to_vector(F.array(*[F.col(c).cast("double") for c in cols]))
                         .alias("features_vec")))
-    feats = reliable_checkpoint(feats)
+    return reliable_checkpoint(feats)
+
+
+def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notebook's experiment: logistic regression, random forest and naive Bayes on the
+    same geotagged feature rows, compared by test accuracy."""
+    feats = notebook_features(spark, data_dir)
     train = feats.where((F.col("split") == "train") & F.col("label").isNotNull())
     test = feats.where(F.col("split") == "test")
     models = [("logistic_regression", learning.logistic(10)),

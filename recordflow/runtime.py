@@ -18,6 +18,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "recordflow.work.dir"
+# A table that yields fewer splits than this is small; it is spread over at most this
+# many tasks, so a big cluster does not schedule thousands of near-empty tasks for it.
+MAX_SPREAD = 64
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -62,15 +65,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table; spread it over the session's cores when its files give fewer splits.
+    """Read a table; spread it over the session's cores (at most ``MAX_SPREAD``) when its
+    files give fewer splits.
 
     Large inputs split into many file blocks and are read as they are; a table stored as
     a single block would otherwise be processed by one task.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    target = min(spark.sparkContext.defaultParallelism, MAX_SPREAD)
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
     return df
 
 

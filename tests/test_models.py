@@ -61,6 +61,10 @@ def test_forest_and_logistic_beat_majority_in_the_notebook_experiment(spark, med
     rows = {r["model"]: r for r in learning.compare_classifiers(spark, medium).collect()}
     assert set(rows) == {"logistic_regression", "random_forest", "naive_bayes"}
     assert all(r["n_test"] > 0 and r["n_train"] > 0 for r in rows.values())
+    test = learning.notebook_features(spark, medium).where(F.col("split") == "test").collect()
+    majority = sum(r["label"] == 0.0 for r in test) / len(test)
+    assert rows["random_forest"]["accuracy"] > majority
+    assert rows["logistic_regression"]["accuracy"] > majority
 
 
 def test_intent_classifier_generalises(spark, small):
