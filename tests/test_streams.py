@@ -81,3 +81,21 @@ def test_sessions_split_on_more_than_the_gap(spark):
     df = spark.createDataFrame(rows, "conv_id bigint, turn int, ts timestamp_ntz, sender string, text string")
     got = sorted((r["session_no"], r["n_turns"], r["n_user_turns"]) for r in sessions(df).collect())
     assert got == [(1, 2, 1), (2, 1, 1)]
+
+
+def test_replayed_batch_after_a_crash_adds_no_rows(spark, small):
+    import os
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = read_table(spark, small, "drop_lines")
+    lines.repartition(4, "file_name").write.parquet(f"{base}/landing")
+    drop_stream.run_drop_ingest(drop_stream.drop_stream(spark, f"{base}/landing", 2), f"{base}/out", f"{base}/ckpt")
+    before = _rows(drop_stream.loaded_tickets(spark, f"{base}/out"))
+    commits = f"{base}/ckpt/commits"
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    # Simulate a crash after the sink wrote the batch but before the batch was committed.
+    os.remove(os.path.join(commits, last))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    drop_stream.run_drop_ingest(drop_stream.drop_stream(spark, f"{base}/landing", 2), f"{base}/out", f"{base}/ckpt")
+    assert os.path.exists(os.path.join(commits, last))
+    assert _rows(drop_stream.loaded_tickets(spark, f"{base}/out")) == before
