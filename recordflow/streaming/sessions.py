@@ -41,32 +41,51 @@ def split_sessions(times: list[tuple[int, int, bool]], gap_us: int) -> list[tupl
     return [tuple(s) for s in out]
 
 
-def _updater(gap_us: int):
+def _updater(gap_us: int, expire: bool):
     def update(key, pdfs, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
         turns = json.loads(state.get[0]) if state.exists else {}
         for pdf in pdfs:
             for rec in pdf.itertuples(index=False):
-                turns[str(int(rec.turn))] = [int(rec.ts_us), bool(rec.is_user)]
+                turns[str(int(rec.turn))] = [int(rec.ts_us), bool(rec.is_user), int(rec.ev_us)]
         state.update((json.dumps(turns, sort_keys=True),))
+        if expire:
+            last_ms = max(v[2] for v in turns.values()) // 1000 + gap_us // 1000
+            state.setTimeoutTimestamp(max(last_ms, state.getCurrentWatermarkMs() + 1))
         ordered = sorted((v[0], int(t), v[1]) for t, v in turns.items())
         rows = [(int(key[0]),) + s for s in split_sessions(ordered, gap_us)]
         yield pd.DataFrame(rows, columns=["conv_id", "session_no", "start_us", "end_us", "n_turns", "n_user_turns"])
     return update
 
 
-def session_updates(turns: DataFrame, gap_minutes: int = 60) -> DataFrame:
+def session_updates(turns: DataFrame, gap_minutes: int = 60, retention_minutes: int | None = None) -> DataFrame:
+    """Per-conversation session lists, re-emitted whenever a conversation gets turns.
+
+    Without ``retention_minutes`` every conversation's turn times stay in the state store,
+    so a turn arriving at any delay is merged exactly.  With it, a conversation's state is
+    dropped once the event-time watermark (latest turn time minus the retention) passes
+    its last turn plus the gap; turns arriving later than that start afresh.
+    """
+    expire = retention_minutes is not None
     rows = turns.select("conv_id", "turn", F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, ts)").alias("ts_us"),
-                        (F.col("sender") == "user").alias("is_user"))
+                        (F.col("sender") == "user").alias("is_user"), F.col("ts").cast("timestamp").alias("event_ts"))
+    rows = rows.withColumn("ev_us", F.unix_micros("event_ts"))
+    if expire:
+        rows = rows.withWatermark("event_ts", f"{retention_minutes} minutes")
+    timeout = GroupStateTimeout.EventTimeTimeout if expire else GroupStateTimeout.NoTimeout
     return rows.groupBy("conv_id").applyInPandasWithState(
-        _updater(gap_minutes * 60 * 1_000_000), OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        _updater(gap_minutes * 60 * 1_000_000, expire), OUT_SCHEMA, STATE_SCHEMA, "update", timeout)
 
 
-def run_sessions(turns: DataFrame, out_dir: str, checkpoint: str, gap_minutes: int = 60):
+def run_sessions(turns: DataFrame, out_dir: str, checkpoint: str, gap_minutes: int = 60,
+                 retention_minutes: int | None = None):
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/sessions", batch_id)
 
-    return run_available(session_updates(turns, gap_minutes).writeStream.outputMode("update").foreachBatch(sink),
-                         checkpoint)
+    updates = session_updates(turns, gap_minutes, retention_minutes)
+    return run_available(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
 def _from_micros(c: str):

@@ -99,3 +99,14 @@ def test_replayed_batch_after_a_crash_adds_no_rows(spark, small):
     drop_stream.run_drop_ingest(drop_stream.drop_stream(spark, f"{base}/landing", 2), f"{base}/out", f"{base}/ckpt")
     assert os.path.exists(os.path.join(commits, last))
     assert _rows(drop_stream.loaded_tickets(spark, f"{base}/out")) == before
+
+
+def test_session_stream_with_retention_equals_batch_when_lateness_fits(spark, small):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    turns = read_table_in_order(spark, small, "chat_turns")
+    keyed = turns.withColumn("_o", F.monotonically_increasing_id())
+    for wave in _waves(keyed, "_o"):
+        wave.write.mode("append").parquet(f"{base}/landing")
+        stream = spark.readStream.schema(turns.schema).parquet(f"{base}/landing")
+        session_stream.run_sessions(stream, f"{base}/out", f"{base}/ckpt", retention_minutes=60 * 24 * 365)
+    assert _rows(session_stream.current_sessions(spark, f"{base}/out")) == _rows(sessions(turns))
