@@ -182,3 +182,27 @@ def ticket_coordinate_check(spark: SparkSession, data_dir: str, radius_km: float
     return j.groupBy("colonia", "alcaldia").agg(
         F.count_if(F.col("cls") == "ok").alias("n_ok"), F.count_if(F.col("cls") == "far").alias("n_far"),
         F.count_if(F.col("cls") == "zero").alias("n_zero"), F.count_if(F.col("cls") == "invalid").alias("n_invalid"))
+
+
+def ticket_hotspots(spark: SparkSession, data_dir: str, cell_deg: float = 0.01) -> DataFrame:
+    """Current tickets per month of ticket date and grid cell of their coordinates.
+
+    Cells are ``cell_deg`` degrees square (about 1 km here); points that are NULL, both
+    zero or outside valid ranges, and tickets without a parseable date, are left out.
+    One aggregation keyed by (month, cell); no ticket is compared with another.
+    """
+    from recordflow.functions.dates import parse_ticket_date
+    from recordflow.plans.tickets import current_rows
+    cur = current_rows(spark, data_dir)
+    lat, lon = F.col("latitud"), F.col("longitud")
+    valid = (lat.isNotNull() & lon.isNotNull() & ~((lat == 0.0) & (lon == 0.0))
+             & (F.abs(lat) <= 90) & (F.abs(lon) <= 180) & ~F.isnan(lat) & ~F.isnan(lon))
+    day = parse_ticket_date("fecha_infraccion")
+    rows = cur.where(valid).select(F.trunc(day, "month").alias("month"),
+                                   F.floor(lat / F.lit(cell_deg)).alias("cell_lat"),
+                                   F.floor(lon / F.lit(cell_deg)).alias("cell_lon"))
+    counts = rows.where(F.col("month").isNotNull()).groupBy("month", "cell_lat", "cell_lon") \
+                 .agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("month", "cell_lat", "cell_lon",
+                         ((F.col("cell_lat") + 0.5) * F.lit(cell_deg)).alias("center_lat"),
+                         ((F.col("cell_lon") + 0.5) * F.lit(cell_deg)).alias("center_lon"), "n")

@@ -53,3 +53,11 @@ ATTACH_COORDINATES_SQL = (
     f"WITH g AS ({GAZETTEER_SQL}), c AS ({q.cleaned()}) "
     f"SELECT c.id_infraccion, c.fecha_infraccion, g.colonia, g.alcaldia, g.latitud, g.longitud, g.ordinal "
     f"FROM c JOIN g ON {q.fold('c.colonia')} = g.colonia AND {q.fold('c.alcaldia')} = g.alcaldia")
+
+TICKET_HOTSPOTS_SQL = (
+    f"WITH c AS ({q.current()}), r AS (SELECT date_trunc('month', {q.parsed_date('fecha_infraccion')})::DATE AS month, "
+    "floor(latitud / 0.01)::BIGINT AS cell_lat, floor(longitud / 0.01)::BIGINT AS cell_lon FROM c "
+    "WHERE latitud IS NOT NULL AND longitud IS NOT NULL AND NOT (latitud = 0.0 AND longitud = 0.0) "
+    "AND abs(latitud) <= 90 AND abs(longitud) <= 180 AND NOT isnan(latitud) AND NOT isnan(longitud)) "
+    "SELECT month, cell_lat, cell_lon, (cell_lat + 0.5) * 0.01 AS center_lat, (cell_lon + 0.5) * 0.01 AS center_lon, "
+    "count(*) AS n FROM r WHERE month IS NOT NULL GROUP BY 1, 2, 3")

@@ -16,6 +16,7 @@ JOBS = {
     "approx_column_cardinality": tickets.approx_column_cardinality, "borough_group_counts": tickets.borough_group_counts,
     "match_drop_headers": drops.match_drop_headers, "attach_coordinates": places.attach_coordinates,
     "ticket_coordinate_check": places.ticket_coordinate_check, "frequency_replace": learning.frequency_replace,
+    "ticket_hotspots": places.ticket_hotspots,
 }
 
 
