@@ -27,3 +27,18 @@ def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     model = category_model(spark, data_dir)
     req = read_table(spark, data_dir, "lookup_requests")
     return answers.answer_requests(req, gazetteer(spark, data_dir), model)
+
+
+def request_answer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup requests per month of request time and resolution status, with the share of
+    the month's requests: how often the service answers by point, by name or not at all."""
+    from pyspark.sql import functions as F
+
+    from recordflow.operators.places import resolve_location
+    req = read_table(spark, data_dir, "lookup_requests")
+    res = resolve_location(req, gazetteer(spark, data_dir)).select("request_id", "status")
+    rows = req.select("request_id", F.trunc("requested_at", "month").alias("month")).join(res, "request_id")
+    counts = rows.groupBy("month", "status").agg(F.count(F.lit(1)).alias("n"))
+    per_month = counts.groupBy("month").agg(F.sum("n").alias("month_n"))
+    return counts.join(per_month, "month").select(
+        "month", "status", "n", (F.col("n") / F.col("month_n")).cast("double").alias("share"))

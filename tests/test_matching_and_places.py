@@ -138,3 +138,19 @@ def test_postal_matching_and_catalogs_equal_brute_force(spark, medium):
     matched = {(cn, an) for _, _, cn, an, _, _ in want.values()}
     assert places_with_codes == {(r["colonia"], r["alcaldia"]) for r in g} & matched
     assert len({(r["colonia"], r["alcaldia"]) for r in codes}) == len(g)
+
+
+def test_request_answer_quality_counts_every_request(spark, small):
+    from collections import Counter
+
+    from recordflow.plans import requests
+    status = {r["request_id"]: r["status"] for r in places.resolve_location(spark, small).collect()}
+    months = {r["request_id"]: r["requested_at"].date().replace(day=1)
+              for r in read_table(spark, small, "lookup_requests").collect()}
+    want = Counter((months[i], s) for i, s in status.items())
+    rows = requests.request_answer_quality(spark, small).collect()
+    assert {(r["month"], r["status"]): r["n"] for r in rows} == dict(want)
+    per_month = Counter()
+    for r in rows:
+        per_month[r["month"]] += r["share"]
+    assert all(abs(v - 1.0) < 1e-9 for v in per_month.values())
