@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.config import TICKET_COLUMNS
+from recordflow.config import DROP_HEADER, TICKET_COLUMNS
 from recordflow.operators.tickets import latest_per_id
 from recordflow.runtime import read_table, run_dir, write_parquet
 from recordflow.sources.drops import LOADED_COLUMNS, DropLoad
@@ -52,3 +52,29 @@ def upsert_loaded_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     new_rows = drop_load(spark, data_dir).rows().drop("line_no")
     merged = merge_current(state, new_rows)
     return write_parquet(merged, run_dir(spark, data_dir, "upsert_loaded_drops"))
+
+
+def drop_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each ticket drop's header drifted from the expected one, by arrival.
+
+    Per ticket file: header width; fields naming their expected column exactly and
+    fields mapped at a positive distance; expected names with no header and with two or
+    more; whether the mapped names come out of expected order; status.
+    """
+    load = drop_load(spark, data_dir)
+    per = load.headers.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_fields"),
+        F.count_if(F.col("distance") == 0).alias("n_exact"),
+        F.count_if(F.col("distance") > 0).alias("n_inexact"),
+        F.count_distinct("expected_idx").alias("n_names"),
+        F.sort_array(F.collect_list(F.struct("position", "expected_idx"))).alias("order"))
+    doubled = (load.headers.groupBy("file_name", "expected_idx").agg(F.count(F.lit(1)).alias("c"))
+                   .groupBy("file_name").agg(F.count_if(F.col("c") >= 2).alias("n_doubled")))
+    idxs = F.transform("order", lambda x: x["expected_idx"])
+    arrived = load.lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+    return (per.join(doubled, "file_name").join(load.status.select("file_name", "status"), "file_name")
+               .join(arrived, "file_name")
+               .select("file_name", "arrived_at", F.col("n_fields").cast("int"), F.col("n_exact").cast("int"),
+                       F.col("n_inexact").cast("int"),
+                       (F.lit(len(DROP_HEADER)) - F.col("n_names")).cast("int").alias("n_missing"),
+                       F.col("n_doubled").cast("int"), (idxs != F.array_sort(idxs)).alias("reordered"), "status"))

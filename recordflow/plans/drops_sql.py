@@ -105,3 +105,14 @@ UPSERT_LOADED_DROPS_SQL = (
     f"u AS (SELECT {_TICKET_COLS}, source_file, loaded_at FROM violations UNION ALL "
     f"SELECT {_TICKET_COLS}, source_file, loaded_at FROM loaded) "
     "SELECT * FROM (" + current("u") + ")")
+
+DROP_SCHEMA_DRIFT_SQL = (
+    f"WITH {_BASE}, dbl AS (SELECT file_name, count(*) FILTER (WHERE c >= 2) AS n_doubled, "
+    "count(*) FILTER (WHERE c = 0) AS n_missing FROM cnt GROUP BY 1), "
+    "per AS (SELECT file_name, count(*) AS n_fields, count(*) FILTER (WHERE d = 0) AS n_exact, "
+    "count(*) FILTER (WHERE d > 0) AS n_inexact, list(idx ORDER BY position) AS idxs FROM best GROUP BY 1) "
+    "SELECT per.file_name, tf.arrived_at, CAST(n_fields AS INTEGER) AS n_fields, CAST(n_exact AS INTEGER) AS n_exact, "
+    "CAST(n_inexact AS INTEGER) AS n_inexact, CAST(n_missing AS INTEGER) AS n_missing, "
+    "CAST(n_doubled AS INTEGER) AS n_doubled, idxs <> list_sort(idxs) AS reordered, "
+    "CASE WHEN fs.reason IS NULL THEN 'loaded' ELSE 'rejected' END AS status "
+    "FROM per JOIN dbl USING (file_name) JOIN tf USING (file_name) JOIN fs USING (file_name)")
