@@ -113,7 +113,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     new = ("lang_pred", "score", "rejected")
     kept = [f for f in docs.schema.fields if f.name not in new]
-    schema = StructType(kept).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    schema = StructType([*kept]).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -103,7 +103,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     existing column of that name is replaced.
     """
     kept = [f for f in docs.schema.fields if f.name != "quality_score"]
-    schema = StructType(kept).add("quality_score", "double")
+    schema = StructType([*kept]).add("quality_score", "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -118,7 +118,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null text counts as empty.  Existing columns of these names are replaced.
     """
     kept = [f for f in docs.schema.fields if f.name not in ("score", "predicted")]
-    schema = StructType(kept).add("score", "double")
+    schema = StructType([*kept]).add("score", "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
