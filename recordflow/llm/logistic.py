@@ -31,25 +31,32 @@ class Sets:
         return np.bincount(self.index, residual[self.owner] * self.values, size)
 
 
-def fit_logistic(rows: Sets, labels: np.ndarray, buckets: int, swaps: Sets | None = None, swap_weight: float = 0.0,
+def score_rows(rows: list[np.ndarray], weights: np.ndarray, bias: float) -> np.ndarray:
+    return np.array([weights[r].sum() for r in rows]) + bias
+
+
+def fit_logistic(rows: list[np.ndarray], labels: np.ndarray, buckets: int, swaps: Sets | None = None, swap_weight: float = 0.0,
                  l1: float = 2e-4, keep: int = 8192, steps: int = 200) -> tuple[np.ndarray, float]:
-    """Weights of all buckets and the intercept.
+    """Weights of all buckets and the intercept, from rows of distinct feature numbers.
 
     The loss is the mean log loss, an L1 term, and ``swap_weight`` times the mean squared
     score change over ``swaps`` (rows of feature differences).  Only the ``keep`` features
     most associated with the label get a weight.  With a single class all weights are zero.
     """
     weights = np.zeros(buckets)
-    rate = float(labels.mean()) if rows.n else 0.5
+    rate = float(labels.mean()) if rows else 0.5
     if not 0 < rate < 1:
         return weights, 4.0 * (rate > 0.5) - 4.0 * (rate < 0.5)
-    total, positive = np.bincount(rows.index, minlength=buckets), np.bincount(rows.index, labels[rows.owner], buckets)
+    total, positive = np.zeros(buckets), np.zeros(buckets)
+    for row, label in zip(rows, labels):
+        total[row] += 1
+        positive[row] += label
     strength = (positive - total * rate) ** 2 / (total * rate * (1 - rate) + 1)
     chosen = np.argsort(-strength, kind="stable")[:keep]
     chosen = chosen[total[chosen] > 1]
     place = np.full(buckets, -1)
     place[chosen] = np.arange(len(chosen))
-    x, size = rows.only(place), len(chosen)
+    x, size = Sets([r[r >= 0] for r in (place[row] for row in rows)]), len(chosen)
     pairs = swaps.only(place) if swaps is not None and swaps.n else None
 
     def curvature(v: np.ndarray) -> np.ndarray:

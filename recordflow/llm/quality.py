@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from recordflow.llm.logistic import Sets, calibrate, fit_logistic, sigmoid
+from recordflow.llm.logistic import calibrate, fit_logistic, score_rows, sigmoid
 from recordflow.llm.subwords import bounded_sample, hashed_grams, raw_bytes
 
 GRAM, TEXT_BITS, PAGE_BITS = 3, 16, 12
@@ -82,16 +82,16 @@ def fit_quality(rows: DataFrame) -> QualityModel:
         fitted = []
         for (train, _, free), extra, size in zip(views, given, sizes):
             labels = np.r_[y[~check], np.array([*extra.values()], float)]
-            fitted.append(fit_logistic(Sets(train + [free[i] for i in extra]), labels, size, l1=5e-4, keep=4096, steps=100))
+            fitted.append(fit_logistic(train + [free[i] for i in extra], labels, size, l1=5e-4, keep=4096, steps=100))
         if turn == ROUNDS or not unknown or not 0 < y[~check].mean() < 1:
             break
         for k, (weights, bias) in enumerate(fitted):
-            scores = Sets(views[k][2]).dot(weights) + bias
+            scores = score_rows(views[k][2], weights, bias)
             free = [i for i in np.argsort(scores, kind="stable").tolist() if i not in given[1 - k]]
             n, rate = int(SHARED * len(unknown)), y.mean()
             high = max(1, round(n * rate))
             given[1 - k] |= {i: 0 for i in free[:max(1, n - high)] if scores[i] < 0} | {i: 1 for i in free[-high:] if scores[i] > 0}
-    out = tuple((w, b, *calibrate(Sets(held).dot(w) + b, y[check])) for (w, b), (_, held, _) in zip(fitted, views))
+    out = tuple((w, b, *calibrate(score_rows(held, w, b), y[check])) for (w, b), (_, held, _) in zip(fitted, views))
     rate = np.clip(y.mean() if len(y) else 0.5, 0.01, 0.99)
     return QualityModel(out, float(np.log(rate / (1 - rate))))
 

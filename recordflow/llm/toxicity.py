@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from recordflow.llm.logistic import Sets, calibrate, fit_logistic, sigmoid
+from recordflow.llm.logistic import Sets, calibrate, fit_logistic, score_rows, sigmoid
 from recordflow.llm.subwords import bounded_sample, hashed_grams, id_remainder, letters
 
 GRAM, BITS = 5, 18
@@ -104,9 +104,9 @@ def fit_toxicity(labelled: DataFrame, toxic_share: float = 0.5, terms: list[str]
     fit = [r for r, c in zip(rows, check) if not c]
     swaps = Sets([np.r_[read(r["gone"]), read(r["come"])] for r in fit],
                  [np.r_[-np.ones(len(r["gone"]) // 4), np.ones(len(r["come"]) // 4)] for r in fit]) if fit else None
-    weights, bias = fit_logistic(Sets([read(r["grams"]) for r in fit]), y[~check], 1 << BITS, swaps, swap_weight)
+    weights, bias = fit_logistic([read(r["grams"]) for r in fit], y[~check], 1 << BITS, swaps, swap_weight)
     if 0 < y.mean() < 1 if len(y) else False:
-        scores = Sets([read(r["grams"]) for r, c in zip(rows, check) if c]).dot(weights) + bias
+        scores = score_rows([read(r["grams"]) for r, c in zip(rows, check) if c], weights, bias)
         importance = np.where(y[check] > 0, toxic_share / y.mean(), (1 - toxic_share) / (1 - y.mean()))
         return ToxicityModel(weights, bias, *calibrate(scores, y[check], importance))
     return ToxicityModel(weights, bias)
