@@ -26,9 +26,12 @@ SAMPLE, CALIBRATION = 20_000, 200
 BRANCHES = 8
 #: Vectors that a leaf should hold, and most leaves of a tree.
 LEAF_ROWS, MOST_LEAVES = 500, 4096
-RECALL = 0.98
+RECALL = 0.95
 #: Vectors and queries that one unit of work compares.
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 4000
+QUERIES_AT_ONCE = 64
+#: Leaves visited first; what they hold bounds what further leaves need to return.
+FIRST_VISITS = 4
 
 
 @dataclass
@@ -112,28 +115,28 @@ def fit_tree(sample: np.ndarray, leaves: int) -> Tree:
     return tree
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the ``k`` largest scores, smaller ids first on ties."""
-    if len(scores) > k:
-        near = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-        return near[np.lexsort((ids[near], -scores[near]))][:k]
-    return np.lexsort((ids, -scores))
-
-
 def _compare(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` nearest of ``vectors`` for each of ``queries``, itself left out.
 
-    Scores are exact to the last bit of one fixed summation order, whatever the block.
+    A query with a ``bound`` only wants vectors that score at least that.  A matrix product
+    finds candidates; their scores are then computed in one fixed order, so that equal
+    vectors tie exactly whatever block they are in.
     """
-    ids = vectors["vec_id"].to_numpy()
-    x = np.stack([np.asarray(v, np.float64) for v in vectors["vector"]])
-    out = []
-    for query, vector in zip(queries["query_id"].tolist(), queries["vector"]):
-        scores = np.einsum("ij,j->i", x, np.asarray(vector, np.float64))
-        others = np.flatnonzero(ids != query)
-        best = others[_best(ids[others], scores[others], k)]
-        out.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": scores[best]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    ids, names = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
+    x, q = (np.stack(df["vector"].to_list()).astype(np.float64, copy=False) for df in (vectors, queries))
+    bounds = queries["bound"].to_numpy() if "bound" in queries else np.full(len(q), -np.inf)
+    out: list[tuple[np.ndarray, ...]] = []
+    for at in range(0, len(q), QUERIES_AT_ONCE):
+        for name, query, bound, rough in zip(names[at:at + QUERIES_AT_ONCE], q[at:], bounds[at:], q[at:at + QUERIES_AT_ONCE] @ x.T):
+            if len(rough) > k + 1:  # one more, as the query may be among them
+                bound = max(bound, np.partition(rough, -k - 1)[-k - 1])
+            near = np.flatnonzero(rough >= bound - 1e-9 * max(1.0, abs(bound))) if bound > -np.inf else np.arange(len(rough))
+            near = near[ids[near] != name]
+            scores = np.einsum("ij,j->i", x[near], query)
+            best = np.lexsort((ids[near], -scores))[:k]
+            out.append((np.full(len(best), name), ids[near[best]], scores[best]))
+    columns = [np.concatenate(c) for c in zip(*out)] if out else [[], [], []]
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
@@ -197,34 +200,37 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
         for part in parts:
             out = []
             for query, vector in zip(part["vec_id"], part["vector"]):
-                # Widened further where the leaves hold fewer vectors than are asked for.
                 have = 0
-                for n, leaf in enumerate(tree.visit(np.asarray(vector), tree.leaves if visits < tree.leaves else visits)):
-                    if n >= visits and have > k:
+                for n, leaf in enumerate(tree.visit(np.asarray(vector), tree.leaves)):
+                    if n >= visits and have > k:  # widened further where leaves hold too few vectors
                         break
                     have += rows_in.get(leaf, 0)
-                    out.append((query, vector, leaf))
-            yield pd.DataFrame(out, columns=["query_id", "vector", "leaf"])
+                    out.append((query, vector, leaf, n < FIRST_VISITS))
+            yield pd.DataFrame(out, columns=["query_id", "vector", "leaf", "first"])
 
-    routed = queries.mapInPandas(route, "query_id bigint, vector array<double>, leaf bigint")
     # A crowded leaf is cut into blocks of rows, and its queries into blocks of queries.
-    blocks = {leaf: math.ceil(n / BLOCK_ROWS) for leaf, n in rows_in.items() if n > BLOCK_ROWS}
     row_blocks = F.lit(1)
-    for leaf, n in blocks.items():
-        row_blocks = F.when(F.col("leaf") == leaf, n).otherwise(row_blocks)
-    query_blocks = max(1, math.ceil(total_queries / BLOCK_QUERIES)) if blocks else 1
-    spread = F.when(row_blocks > 1, query_blocks).otherwise(1)
-    left = (placed.withColumn("row_block", F.pmod(F.xxhash64("vec_id"), row_blocks).cast("int"))
-            .withColumn("query_block", F.explode(F.sequence(F.lit(0), spread - 1))))
-    right = (routed.withColumn("query_block", F.pmod(F.xxhash64("query_id"), spread).cast("int"))
-             .withColumn("row_block", F.explode(F.sequence(F.lit(0), row_blocks - 1))))
+    for leaf, n in rows_in.items():
+        if n > BLOCK_ROWS:
+            row_blocks = F.when(F.col("leaf") == leaf, math.ceil(n / BLOCK_ROWS)).otherwise(row_blocks)
+    spread = F.when(row_blocks > 1, math.ceil(total_queries / BLOCK_QUERIES)).otherwise(1)
+    blocks = (placed.withColumn("row_block", F.pmod(F.xxhash64("vec_id"), row_blocks).cast("int"))
+              .withColumn("query_block", F.explode(F.sequence(F.lit(0), spread - 1))))
     unit = ["leaf", "row_block", "query_block"]
 
-    def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+    def compare(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         return _compare(rows, asked, k) if len(rows) and len(asked) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    found = left.groupBy(*unit).cogroup(right.groupBy(*unit)).applyInPandas(search, "query_id bigint, vec_id bigint, score double")
-    return _top(found, k)
+    def search(visitors: DataFrame) -> DataFrame:
+        visitors = (visitors.withColumn("query_block", F.pmod(F.xxhash64("query_id"), spread).cast("int"))
+                    .withColumn("row_block", F.explode(F.sequence(F.lit(0), row_blocks - 1))))
+        return blocks.groupBy(*unit).cogroup(visitors.groupBy(*unit)).applyInPandas(compare, "query_id bigint, vec_id bigint, score double")
+
+    routed = queries.mapInPandas(route, "query_id bigint, vector array<double>, leaf bigint, first boolean")
+    near = reliable_checkpoint(_top(search(routed.where("first").withColumn("bound", F.lit(float("-inf")))), k))
+    bounds = near.where(F.col("rank") == k).select("query_id", F.col("score").alias("bound"))
+    rest = routed.where("not first").join(bounds, "query_id", "left").withColumn("bound", F.coalesce("bound", F.lit(float("-inf"))))
+    return _top(near.select("query_id", "vec_id", "score").union(search(rest)), k)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
