@@ -30,9 +30,10 @@ def _char_class(chars: str) -> str:
 
 
 def _latin_marks_table() -> tuple[str, str]:
-    """Latin letters U+00C0..U+024F that decompose to an ASCII letter plus marks."""
+    """Latin letters that decompose to an ASCII letter plus marks, with that letter; then the
+    combining marks themselves, which have no counterpart and so are deleted."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         parts = unicodedata.normalize("NFD", ch)
         base, marks = parts[0], parts[1:]
@@ -40,7 +41,7 @@ def _latin_marks_table() -> tuple[str, str]:
                 and all(unicodedata.category(m) == "Mn" for m in marks)):
             src.append(ch)
             dst.append(base)
-    return "".join(src), "".join(dst)
+    return "".join(src) + "".join(map(chr, range(0x0300, 0x0370))), "".join(dst)
 
 
 LATIN_MARKED, LATIN_BASE = _latin_marks_table()

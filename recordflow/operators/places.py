@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from recordflow.config import EARTH_RADIUS_KM
 from recordflow.functions.geo import haversine_km
 from recordflow.functions.text import fold_name
-from recordflow.operators.matching import BROADCAST_MAX_ENTRIES, nearest_entry
+from recordflow.operators.matching import nearest_entry
 from recordflow.runtime import reliable_checkpoint
 
 
@@ -42,12 +42,20 @@ def build_gazetteer(incidents: DataFrame) -> DataFrame:
                        "n_rows")
 
 
-def _side(df: DataFrame, n: int) -> DataFrame:
-    return F.broadcast(df) if n <= BROADCAST_MAX_ENTRIES else df
+# Grid cell sizes in degrees, finest first, each a part of the full circle; the last one puts
+# the whole globe in a 3x3 block.
+GRID_LEVELS = [0.02, 0.32, 5.0, 360.0]
 
 
-# Grid cell sizes in degrees, finest first; the last one puts the whole globe in a 3x3 block.
-GRID_LEVELS = [0.02, 0.32, 5.12, 360.0]
+def _cell(degrees: Column, size: float) -> Column:
+    """Grid cell of an angle, taken round the circle first: 359 and -1 share a cell, and so do misplaced decimals."""
+    turned = degrees - F.floor((degrees + 180.0) / 360.0) * 360.0
+    return F.floor(turned / size)
+
+
+def _column(cell: Column, size: float) -> Column:
+    """Cells of longitude close up to a ring, so that both sides of the 180th meridian are neighbours."""
+    return F.pmod(cell, F.lit(round(360 / size)))
 
 
 def _covered_km(lat: Column, size_deg: float) -> Column:
@@ -78,13 +86,14 @@ def nearest_points(points: DataFrame, gazetteer: DataFrame) -> DataFrame:
         if n_gaz == 0 or pend.isEmpty():
             break
         last = i == len(GRID_LEVELS) - 1
-        cells = gaz.select("*", F.floor(F.col("glat") / size).alias("ci"), F.floor(F.col("glon") / size).alias("cj"))
+        cells = gaz.select("*", _cell(F.col("glat"), size).alias("ci"),
+                           _column(_cell(F.col("glon"), size), size).alias("cj"))
         offs = F.array(*[F.lit(o) for o in (-1, 0, 1)])
         block = (pend.select("request_id", "rlat", "rlon",
-                             F.explode(F.transform(offs, lambda o: F.floor(F.col("rlat") / size) + o)).alias("ci"))
-                     .select("*", F.explode(F.transform(offs, lambda o: F.floor(F.col("rlon") / size) + o))
-                             .alias("cj")))
-        cand = block.join(_side(cells, n_gaz), ["ci", "cj"]).select(
+                             F.explode(F.transform(offs, lambda o: _cell(F.col("rlat"), size) + o)).alias("ci"))
+                     .select("*", F.explode(F.array_distinct(F.transform(
+                         offs, lambda o: _column(_cell(F.col("rlon"), size) + o, size)))).alias("cj")))
+        cand = block.join(cells, ["ci", "cj"]).select(
             "request_id", "ordinal", haversine_km("rlat", "rlon", "glat", "glon").alias("d"))
         best = cand.groupBy("request_id").agg(F.min(F.struct("d", "ordinal")).alias("b"))
         step = reliable_checkpoint(
@@ -95,6 +104,7 @@ def nearest_points(points: DataFrame, gazetteer: DataFrame) -> DataFrame:
                         .alias("ok")))
         settled.append(step.where("ok").select("request_id", "ordinal", "distance_km"))
         pend = step.where(~F.col("ok")).select("request_id", "rlat", "rlon")
+    gaz.unpersist()  # every level is materialised
     out = pend.where(F.lit(False)).select("request_id", F.lit(None).cast("bigint").alias("ordinal"),
                                           F.lit(None).cast("double").alias("distance_km"))
     for s in settled:

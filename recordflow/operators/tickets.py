@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.config import SPLIT_80_THRESHOLD, SPLIT_SEED, TEXT_COLUMNS, TICKET_COLUMNS
@@ -45,21 +45,16 @@ def latest_per_id(df: DataFrame, columns: list[str] | None = None, counts: bool
     first).  Exact copies count once.  With ``counts``, adds ``n_versions`` (distinct
     whole rows of the id) and ``n_copies`` (rows of the id).
 
-    Built from aggregations only, so a hot id is combined map-side instead of being
-    sorted inside one task.
+    Spark drops all but the first row of an id before the shuffle, so an id with very many
+    rows does not gather them in one task.
     """
     columns = columns or TICKET_COLUMNS
-    rows = (df.where(F.col("id_infraccion").isNotNull())
-              .groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")))
-    per_id = rows.groupBy("id_infraccion").agg(
-        F.max(F.struct("loaded_at", "source_file")).alias("_w"),
-        F.count(F.lit(1)).alias("n_versions"),
-        F.sum("_copies").alias("n_copies"),
-    )
-    winners = rows.join(per_id, "id_infraccion").where(
-        F.col("loaded_at").eqNullSafe(F.col("_w.loaded_at")) & F.col("source_file").eqNullSafe(F.col("_w.source_file")))
-    rest = [c for c in columns if c != "id_infraccion"]
-    extra = ["n_versions", "n_copies"] if counts else []
-    best = winners.groupBy("id_infraccion").agg(F.min(F.struct(*rest)).alias("_r"),
-                                                *[F.max(c).alias(c) for c in extra])
-    return best.select("id_infraccion", *[F.col(f"_r.{c}").alias(c) for c in rest], *extra)
+    known = df.where(F.col("id_infraccion").isNotNull()).select(*columns)
+    newest = Window.partitionBy("id_infraccion").orderBy(
+        F.desc_nulls_last("loaded_at"), F.desc_nulls_last("source_file"), *[F.asc_nulls_first(c) for c in columns])
+    best = known.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
+    if not counts:
+        return best
+    per_id = (known.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+                   .groupBy("id_infraccion").agg(F.count(F.lit(1)).alias("n_versions"), F.sum("_copies").alias("n_copies")))
+    return best.join(per_id, "id_infraccion")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +17,7 @@ from recordflow.operators.learning import FEATURE_COLUMNS, fit_category_model, l
 from recordflow.operators.stages import FrequencyEncoder
 from recordflow.operators.tickets import assign_split, clean_tickets
 from recordflow.plans.tickets import cleaned_split, fit_mode_imputer
-from recordflow.runtime import (job_dir, path_exists, read_table, reliable_checkpoint, run_dir,
+from recordflow.runtime import (job_dir, latest_version, publish_version, read_table, reliable_checkpoint, run_dir,
                                 write_parquet)
 
 FREQ_COLUMNS = [c + "_freq" for c in MODEL_INPUTS]
@@ -71,27 +74,19 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("id_infraccion", "split", "label", "features")
 
 
+def train_category_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """Fit every stage on the current train part and publish the result as the newest model."""
+    rows = cleaned_split(spark, data_dir)
+    model = fit_category_model(rows.where(F.col("split") == "train"))
+    staging = run_dir(spark, data_dir, "category_model_staging")
+    model.write().overwrite().save(staging)
+    return PipelineModel.load(publish_version(spark, staging, job_dir(spark, data_dir, "category_model")))
+
+
 def category_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved category model for ``data_dir``: fitted on its train part once, then loaded."""
-    path = job_dir(spark, data_dir, "category_model")
-    if not path_exists(spark, f"{path}/metadata"):
-        rows = cleaned_split(spark, data_dir)
-        model = fit_category_model(rows.where(F.col("split") == "train"))
-        staging = run_dir(spark, data_dir, "category_model_staging")
-        model.write().overwrite().save(staging)
-        _publish(spark, staging, path)
-    return PipelineModel.load(path)
-
-
-def _publish(spark: SparkSession, src: str, dst: str) -> None:
-    """Move a finished model folder into place; keep an existing one if another run won."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs = d.getFileSystem(conf)
-    fs.mkdirs(d.getParent())
-    if not fs.exists(d):
-        fs.rename(jvm.org.apache.hadoop.fs.Path(src), d)
+    """The newest published category model; only where none was ever trained, one is trained first."""
+    path = latest_version(spark, job_dir(spark, data_dir, "category_model"))
+    return PipelineModel.load(path) if path else train_category_model(spark, data_dir)
 
 
 def forest_predictions(spark: SparkSession, data_dir: str, model: PipelineModel | None = None) -> DataFrame:
@@ -102,9 +97,10 @@ def forest_predictions(spark: SparkSession, data_dir: str, model: PipelineModel
 
 
 def train_category_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training stage: the saved forest's predictions for every feature row; accuracy written."""
-    preds = write_parquet(forest_predictions(spark, data_dir), f"{run_dir(spark, data_dir, 'train_category_forest')}/predictions")
-    accuracy_table(preds).write.mode("overwrite").parquet(f"{run_dir(spark, data_dir, 'train_category_forest')}/accuracy")
+    """The training stage: fit the forest, predict every feature row with it, write predictions and accuracy."""
+    out = run_dir(spark, data_dir, "train_category_forest")
+    preds = write_parquet(forest_predictions(spark, data_dir, train_category_model(spark, data_dir)), f"{out}/predictions")
+    accuracy_table(preds).write.mode("overwrite").parquet(f"{out}/accuracy")
     return preds
 
 
@@ -133,9 +129,9 @@ def accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_category_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole training job: every stage fitted on train and saved as one model (the
-    saved category model, fitted once per input folder), accuracy per part written."""
-    model = category_model(spark, data_dir)
+    """The whole training job: every stage fitted on train and published as one model,
+    accuracy per part written."""
+    model = train_category_model(spark, data_dir)
     rows = cleaned_split(spark, data_dir)
     preds = score(model, rows).where((F.col("split") == "test") | F.col("label").isNotNull())
     path = run_dir(spark, data_dir, "train_category_end_to_end")
@@ -151,18 +147,26 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     test = reliable_checkpoint(rows.where(F.col("split") == "test")
                                    .withColumn("_row", F.monotonically_increasing_id()))
     a = score(model, test).select("_row", "id_infraccion", F.col("prediction").alias("prediction_in_memory"))
-    fresh = spark.newSession()
-    reloaded = PipelineModel.load(path)
-    b = score(reloaded, fresh.read.parquet(_saved(test, path + "-input"))) \
-        .select("_row", F.col("prediction").alias("prediction_reloaded"))
+    test.write.parquet(path + "-input")
+    with new_session(spark) as fresh:
+        (score(PipelineModel.load(path), fresh.read.parquet(path + "-input"))
+         .select("_row", F.col("prediction").alias("prediction_reloaded")).write.parquet(path + "-reloaded"))
+    b = spark.read.parquet(path + "-reloaded")
     return (a.join(b, "_row")
              .select("id_infraccion", "prediction_in_memory", "prediction_reloaded",
                      F.col("prediction_in_memory").eqNullSafe(F.col("prediction_reloaded")).alias("same")))
 
 
-def _saved(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
-    return path
+@contextmanager
+def new_session(spark: SparkSession) -> Iterator[SparkSession]:
+    """A new session that is the active one, in which models load, until the block ends."""
+    fresh = spark.newSession()
+    sessions = spark._jvm.org.apache.spark.sql.SparkSession
+    sessions.setActiveSession(fresh._jsparkSession)
+    try:
+        yield fresh
+    finally:
+        sessions.setActiveSession(spark._jsparkSession)
 
 
 def _vectors(df: DataFrame) -> DataFrame:

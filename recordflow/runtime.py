@@ -13,14 +13,12 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "recordflow.work.dir"
-# A table that yields fewer splits than this is small; it is spread over at most this
-# many tasks, so a big cluster does not schedule thousands of near-empty tasks for it.
-MAX_SPREAD = 64
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -65,17 +63,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table; spread it over the session's cores (at most ``MAX_SPREAD``) when its
-    files give fewer splits.
-
-    Large inputs split into many file blocks and are read as they are; a table stored as
-    a single block would otherwise be processed by one task.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    target = min(spark.sparkContext.defaultParallelism, MAX_SPREAD)
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_table_in_order(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,3 +88,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def publish_version(spark: SparkSession, staging: str, root: str) -> str:
+    """Move a finished folder to a new version under ``root`` and return its path.
+
+    Versions are named by time, so the latest sorts last; readers never see half a version.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{root}/v{time.time_ns():020d}-{uuid.uuid4().hex[:6]}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target.getParent())
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
+        raise OSError(f"could not publish {staging} as {target}")
+    return str(target)
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest published version under ``root``, if there is any."""
+    if not path_exists(spark, root):
+        return None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return max((str(f.getPath()) for f in found if f.getPath().getName().startswith("v")), default=None)

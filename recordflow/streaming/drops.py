@@ -39,10 +39,9 @@ def run_drop_ingest(lines: DataFrame, out_dir: str, checkpoint: str):
 
 
 def loaded_tickets(spark: SparkSession, out_dir: str) -> DataFrame:
-    from recordflow.runtime import path_exists
-    if not path_exists(spark, f"{out_dir}/tickets"):
-        return DropLoad(spark.createDataFrame([], DROP_LINE_SCHEMA)).rows()
-    return spark.read.parquet(f"{out_dir}/tickets").drop(BATCH_COL).select(*LOADED_COLUMNS)
+    schema = DropLoad(spark.createDataFrame([], DROP_LINE_SCHEMA)).rows().schema
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+    return read_batches(spark, f"{out_dir}/tickets", columns).drop(BATCH_COL).select(*LOADED_COLUMNS)
 
 
 def rejected_files(spark: SparkSession, out_dir: str) -> DataFrame:
