@@ -7,29 +7,64 @@ from pyspark.sql import functions as F
 
 from recordflow.config import DROP_HEADER, TICKET_COLUMNS
 from recordflow.operators.tickets import latest_per_id
-from recordflow.runtime import read_table, run_dir, write_parquet
+from recordflow.runtime import job_dir, publish_version, read_table, run_dir
 from recordflow.sources.drops import LOADED_COLUMNS, DropLoad
+from recordflow.sources.tickettable import LOAD, TicketTable
 
 
 def drop_load(spark: SparkSession, data_dir: str) -> DropLoad:
     return DropLoad(read_table(spark, data_dir, "drop_lines"))
 
 
+def ticket_table(spark: SparkSession, data_dir: str) -> TicketTable:
+    """The ticket table that lasts between runs over the same input folder."""
+    return TicketTable(spark, job_dir(spark, data_dir, "ticket_table"))
+
+
+def _appended(spark: SparkSession, data_dir: str, part: str, file_col: str) -> DataFrame:
+    """Append the delivered drops to the lasting table; return what it holds of their files."""
+    lines = read_table(spark, data_dir, "drop_lines")
+    table = ticket_table(spark, data_dir)
+    table.append(lines)
+    files = lines.select(F.col("file_name").alias(file_col)).distinct()
+    return table.read(part).join(files, file_col, "left_semi").drop(LOAD)
+
+
 def ingest_ticket_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every reconcilable ticket drop; rejected files are written with their reason.
+    """Load every reconcilable ticket drop into the lasting ticket table.
 
-    Accepted rows are appended to the run's ticket table; sources are never touched.
+    Rejected files with their reason, quarantined lines and the manifest go beside it.
+    Running the job again adds nothing; sources are never touched.
     """
-    load = drop_load(spark, data_dir)
-    out = run_dir(spark, data_dir, "ingest_ticket_drops")
-    load.rows().write.mode("append").parquet(f"{out}/tickets")
-    load.rejected().write.mode("overwrite").parquet(f"{out}/rejected")
-    return spark.read.parquet(f"{out}/tickets").select(*LOADED_COLUMNS)
+    return _appended(spark, data_dir, "tickets", "source_file").select(*LOADED_COLUMNS)
 
 
 def drop_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    load = drop_load(spark, data_dir)
-    return write_parquet(load.manifest(), f"{run_dir(spark, data_dir, 'ingest_ticket_drops')}/manifest")
+    columns = drop_load(spark, data_dir).manifest().columns
+    return _appended(spark, data_dir, "manifest", "file_name").select(*columns)
+
+
+def accumulate_ticket_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow the ticket table month by month of delivery, each run adding to what the last one left.
+
+    The table starts as the loaded tickets.  Every month's run is repeated at the end, which
+    adds nothing.  Returns per month the files loaded and rejected, their rows in the final
+    table, and the size of the table right after the month's first run.
+    """
+    table = TicketTable(spark, run_dir(spark, data_dir, "accumulate_ticket_table"))
+    table.start_from(read_table(spark, data_dir, "violations"))
+    lines = read_table(spark, data_dir, "drop_lines").withColumn("month", F.trunc("arrived_at", "month"))
+    months = [r[0] for r in lines.select("month").distinct().orderBy("month").collect()]
+    deliveries = [lines.where(F.col("month") == m).drop("month") for m in months]
+    runs = [(m, table.append(d), table.read().count()) for m, d in zip(months, deliveries)]
+    for delivery in deliveries:
+        table.append(delivery)
+    sizes = spark.createDataFrame(runs, f"month date, {LOAD} string, n_table_rows bigint")
+    files = table.read("manifest").groupBy(LOAD).agg(F.count_if(F.col("status") == "loaded").alias("n_loaded"),
+                                                     F.count_if(F.col("status") == "rejected").alias("n_rejected"))
+    rows = table.read().groupBy(LOAD).agg(F.count(F.lit(1)).alias("n_rows"))
+    return (sizes.join(files, LOAD, "left").join(rows, LOAD, "left")
+                 .select("month", "n_loaded", "n_rejected", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "n_table_rows"))
 
 
 def match_drop_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +73,8 @@ def match_drop_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_drop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    load = drop_load(spark, data_dir)
-    return write_parquet(load.malformed(), f"{run_dir(spark, data_dir, 'ingest_ticket_drops')}/malformed")
+    columns = drop_load(spark, data_dir).malformed().columns
+    return _appended(spark, data_dir, "malformed", "source_file").select(*columns)
 
 
 def merge_current(state: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -50,8 +85,9 @@ def merge_current(state: DataFrame, new_rows: DataFrame) -> DataFrame:
 def upsert_loaded_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     state = read_table(spark, data_dir, "violations")
     new_rows = drop_load(spark, data_dir).rows().drop("line_no")
-    merged = merge_current(state, new_rows)
-    return write_parquet(merged, run_dir(spark, data_dir, "upsert_loaded_drops"))
+    staging = run_dir(spark, data_dir, "upsert_loaded_drops")
+    merge_current(state, new_rows).write.parquet(staging)
+    return spark.read.parquet(publish_version(spark, staging, f"{ticket_table(spark, data_dir).root}/current"))
 
 
 def drop_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
