@@ -45,6 +45,8 @@ def fit_logistic(rows: list[np.ndarray], labels: np.ndarray, buckets: int, swaps
     """
     weights = np.zeros(buckets)
     rate = float(labels.mean()) if rows else 0.5
+    if not rows:
+        return weights, 0.0
     if not 0 < rate < 1:
         return weights, 4.0 * (rate > 0.5) - 4.0 * (rate < 0.5)
     total, positive = np.zeros(buckets), np.zeros(buckets)

@@ -104,11 +104,11 @@ def fit_pages(pages: list[str], steps: int = 150) -> tuple[np.ndarray, np.ndarra
     size = [np.zeros(len(_NUMBER)), np.zeros((2, 2))]
     for _ in range(steps):
         chance, joint = forest.marginals(weights, pair)
-        slopes = ((seen - np.bincount(forest.feature, chance[forest.owner], len(_NUMBER))) / len(pages) - 0.01 * weights,
-                  (agreed - joint[child].sum(0)) / len(pages) - 0.01 * pair)
+        slopes = ((seen - np.bincount(forest.feature, chance[forest.owner], len(_NUMBER))) / len(pages) - 0.001 * weights,
+                  (agreed - joint[child].sum(0)) / len(pages) - 0.001 * pair)
         for k, (value, slope) in enumerate(zip((weights, pair), slopes)):
             size[k] += slope ** 2
-            value += 0.5 * slope / np.sqrt(size[k] + 1e-8)
+            value += slope / np.sqrt(size[k] + 1e-8)
     return weights, pair
 
 

@@ -83,7 +83,7 @@ def fit_quality(rows: DataFrame) -> QualityModel:
         for (train, _, free), extra, size in zip(views, given, sizes):
             labels = np.r_[y[~check], np.array([*extra.values()], float)]
             fitted.append(fit_logistic(train + [free[i] for i in extra], labels, size, l1=5e-4, keep=4096, steps=100))
-        if turn == ROUNDS or not unknown or not 0 < y[~check].mean() < 1:
+        if turn == ROUNDS or not unknown or len(set(y[~check].tolist())) < 2:
             break
         for k, (weights, bias) in enumerate(fitted):
             scores = score_rows(views[k][2], weights, bias)
