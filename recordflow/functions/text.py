@@ -25,10 +25,6 @@ NOISY_DELETE = PLAIN_DELETE + "©@#³$%&/()="
 ACUTE_VOWELS, PLAIN_VOWELS = "ÁÉÍÓÚ", "AEIOU"
 
 
-def _char_class(chars: str) -> str:
-    return "[" + "".join("\\" + c if c in "\\^-[]" else c for c in chars) + "]"
-
-
 def _latin_marks_table() -> tuple[str, str]:
     """Latin letters that decompose to an ASCII letter plus marks, with that letter; then the
     combining marks themselves, which have no counterpart and so are deleted."""
@@ -52,14 +48,12 @@ def _col(c) -> Column:
 
 
 def normalize_text(c) -> Column:
-    up = F.upper(_col(c))
-    return F.translate(F.regexp_replace(up, _char_class(PLAIN_DELETE), ""), ACUTE_VOWELS, PLAIN_VOWELS)
+    # Characters without a counterpart are deleted.
+    return F.translate(F.upper(_col(c)), ACUTE_VOWELS + PLAIN_DELETE, PLAIN_VOWELS)
 
 
 def normalize_noisy_text(c) -> Column:
-    up = F.upper(_col(c))
-    return F.translate(F.regexp_replace(up, _char_class(NOISY_DELETE), ""),
-                       ACUTE_VOWELS + "Ã", PLAIN_VOWELS + "A")
+    return F.translate(F.upper(_col(c)), ACUTE_VOWELS + "Ã" + NOISY_DELETE, PLAIN_VOWELS + "A")
 
 
 def ascii_fold(c) -> Column:
@@ -67,8 +61,7 @@ def ascii_fold(c) -> Column:
 
 
 def fold_name(c) -> Column:
-    return F.translate(F.regexp_replace(F.upper(_col(c)), _char_class(PLAIN_DELETE), ""),
-                       LATIN_MARKED, LATIN_BASE)
+    return F.translate(F.upper(_col(c)), LATIN_MARKED + PLAIN_DELETE, LATIN_BASE)
 
 
 def fold_phrase(c) -> Column:

@@ -66,12 +66,22 @@ def fit_category_model(train: DataFrame, classifier=None, max_null_share: float
     return PipelineModel(stages=[imputer, encoder, indexer, assembler, fitted, back])
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Apply the model; ``label`` is NULL for categories the model never saw (or NULL)."""
+def score(model: PipelineModel, rows: DataFrame, keep_undated: bool = False) -> DataFrame:
+    """Apply the model; ``label`` is NULL for categories the model never saw (or NULL).
+
+    Rows without ``dia`` cannot be scored.  They go, or with ``keep_undated`` stay without
+    features and prediction.
+    """
     if "categoria" not in rows.columns:
         rows = rows.withColumn("categoria", F.lit(None).cast("string"))
     n_labels = len(model.stages[2].labels)
-    out = model.transform(rows)
+    if keep_undated:
+        model = PipelineModel([s.copy({s.handleInvalid: "keep"}) if isinstance(s, VectorAssembler) else s for s in model.stages])
+        out = model.transform(rows)
+        for c in ("features_vec", "prediction", "predicted_categoria"):
+            out = out.withColumn(c, F.when(F.col("dia").isNotNull(), F.col(c)))
+    else:
+        out = model.transform(rows)
     return out.withColumn("label", F.when(F.col("label") < n_labels, F.col("label")))
 
 

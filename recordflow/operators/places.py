@@ -18,7 +18,7 @@ from recordflow.config import EARTH_RADIUS_KM
 from recordflow.functions.geo import haversine_km
 from recordflow.functions.text import fold_name
 from recordflow.operators.matching import nearest_entry
-from recordflow.runtime import reliable_checkpoint
+from recordflow.runtime import materialise
 
 
 def build_gazetteer(incidents: DataFrame) -> DataFrame:
@@ -42,9 +42,8 @@ def build_gazetteer(incidents: DataFrame) -> DataFrame:
                        "n_rows")
 
 
-# Grid cell sizes in degrees, finest first, each a part of the full circle; the last one puts
-# the whole globe in a 3x3 block.
-GRID_LEVELS = [0.02, 0.32, 5.0, 360.0]
+# Grid cell sizes in degrees, each a part of the full circle; the second puts the whole globe in a 3x3 block.
+FINE_DEGREES, GLOBE_DEGREES = 0.02, 360.0
 
 
 def _cell(degrees: Column, size: float) -> Column:
@@ -73,43 +72,33 @@ def nearest_points(points: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """``(request_id, ordinal, distance_km)``: the nearest gazetteer point, ties to the
     smallest ordinal, for every ``(request_id, latitud, longitud)`` with coordinates.
 
-    Each grid level is an equi-join of the request's 3x3 cell block with the points in
-    those cells; a request is settled once its best distance is below the block's
-    covered radius, which makes the answer equal to a search over all points.
+    Each grid is an equi-join of the request's 3x3 cell block with the points in those
+    cells.  A request whose best distance is below the radius that the fine block covers is
+    settled there; the few others take the coarse grid, whose block is the whole globe.
     """
     pend = points.where(F.col("latitud").isNotNull() & F.col("longitud").isNotNull()) \
                  .select("request_id", F.col("latitud").alias("rlat"), F.col("longitud").alias("rlon"))
-    gaz = gazetteer.select("ordinal", F.col("latitud").alias("glat"), F.col("longitud").alias("glon")).cache()
-    n_gaz = gaz.count()
-    settled = []
-    for i, size in enumerate(GRID_LEVELS):
-        if n_gaz == 0 or pend.isEmpty():
-            break
-        last = i == len(GRID_LEVELS) - 1
-        cells = gaz.select("*", _cell(F.col("glat"), size).alias("ci"),
-                           _column(_cell(F.col("glon"), size), size).alias("cj"))
-        offs = F.array(*[F.lit(o) for o in (-1, 0, 1)])
-        block = (pend.select("request_id", "rlat", "rlon",
+    gaz = gazetteer.select("ordinal", F.col("latitud").alias("glat"), F.col("longitud").alias("glon"))
+    close = F.col("b.d") < _covered_km(F.col("rlat"), FINE_DEGREES)
+    first = materialise(pend.join(_best_in_block(pend, gaz, FINE_DEGREES), "request_id", "left")
+                            .select("request_id", "rlat", "rlon", F.when(close, F.col("b")).alias("best")))
+    rest = _best_in_block(first.where("best is null"), gaz, GLOBE_DEGREES)
+    best = F.coalesce("best", "b")
+    return (first.join(rest, "request_id", "left").where(best.isNotNull())
+                 .select("request_id", best["ordinal"].alias("ordinal"), best["d"].alias("distance_km")))
+
+
+def _best_in_block(requests: DataFrame, gaz: DataFrame, size: float) -> DataFrame:
+    """Nearest point ``b`` (``d``, ``ordinal``) within each request's 3x3 block of cells, where there is one."""
+    offs = F.array(*[F.lit(o) for o in (-1, 0, 1)])
+    cells = gaz.select("*", _cell(F.col("glat"), size).alias("ci"), _column(_cell(F.col("glon"), size), size).alias("cj"))
+    block = (requests.select("request_id", "rlat", "rlon",
                              F.explode(F.transform(offs, lambda o: _cell(F.col("rlat"), size) + o)).alias("ci"))
                      .select("*", F.explode(F.array_distinct(F.transform(
                          offs, lambda o: _column(_cell(F.col("rlon"), size) + o, size)))).alias("cj")))
-        cand = block.join(cells, ["ci", "cj"]).select(
-            "request_id", "ordinal", haversine_km("rlat", "rlon", "glat", "glon").alias("d"))
-        best = cand.groupBy("request_id").agg(F.min(F.struct("d", "ordinal")).alias("b"))
-        step = reliable_checkpoint(
-            pend.join(best, "request_id", "left")
-                .select("request_id", "rlat", "rlon", F.col("b.ordinal").alias("ordinal"),
-                        F.col("b.d").alias("distance_km"),
-                        (F.col("b.d").isNotNull() & (F.lit(last) | (F.col("b.d") < _covered_km(F.col("rlat"), size))))
-                        .alias("ok")))
-        settled.append(step.where("ok").select("request_id", "ordinal", "distance_km"))
-        pend = step.where(~F.col("ok")).select("request_id", "rlat", "rlon")
-    gaz.unpersist()  # every level is materialised
-    out = pend.where(F.lit(False)).select("request_id", F.lit(None).cast("bigint").alias("ordinal"),
-                                          F.lit(None).cast("double").alias("distance_km"))
-    for s in settled:
-        out = out.unionByName(s)
-    return out
+    found = block.join(cells, ["ci", "cj"]).select(
+        "request_id", haversine_km("rlat", "rlon", "glat", "glon").alias("d"), "ordinal")
+    return found.groupBy("request_id").agg(F.min(F.struct("d", "ordinal")).alias("b"))
 
 
 def reverse_geocode(points: DataFrame, gazetteer: DataFrame, radius_km: float = 2.0) -> DataFrame:

@@ -25,7 +25,10 @@ from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, Default
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.profile import null_shares, value_counts
+from recordflow.operators.profile import null_shares, value_counts, value_shares
+from recordflow.runtime import new_folder, path_exists
+
+SHARE_SCHEMA = "value string, n bigint, share double"
 
 
 class _ImputerParams(HasInputCols):
@@ -103,8 +106,8 @@ class _EncoderParams(HasInputCols):
 class FrequencyEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultParamsWritable):
     """Learn each value's share of the fitting rows, NULL counting as a value.
 
-    The share table ``(column_name, value, is_null, n, share)`` is computed with one
-    unpivot and one aggregation and materialised at fit time, so the model does not
+    The share table ``(column_name, value, n, share)`` is computed with one unpivot and one
+    aggregation and written at fit time, one folder for each column, so the model does not
     depend on the fitting rows afterwards.
     """
 
@@ -114,37 +117,43 @@ class FrequencyEncoder(Estimator, _EncoderParams, DefaultParamsReadable, Default
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "FrequencyEncoderModel":
-        from recordflow.runtime import reliable_checkpoint
         cols = self.getInputCols()
-        counts = value_counts(df, cols, keep_null=True)
-        total = df.select(F.count(F.lit(1)).alias("t"))
-        table = (counts.crossJoin(F.broadcast(total))
-                 .select("column_name", "value", F.col("value").isNull().alias("is_null"), "n",
-                         F.try_divide(F.col("n"), F.col("t")).cast("double").alias("share")))
         model = FrequencyEncoderModel(inputCols=cols, unseen=self.getOrDefault("unseen"),
                                       suffix=self.getOrDefault("suffix"))
-        model._shares = reliable_checkpoint(table)
+        model._folder = new_folder(df.sparkSession, "shares")
+        value_shares(df, cols).write.partitionBy("column_name").parquet(model._folder)
         return self._copyValues(model)
 
 
 class FrequencyEncoderModel(Model, _EncoderParams, MLReadable, MLWritable):
+    """Appends the learned shares, one join for each column.
+
+    A column's shares are a table of known size: Spark broadcasts the small ones and shuffles
+    for the others, where adaptive execution splits the tasks of very frequent values.
+    """
 
     @keyword_only
     def __init__(self, *, inputCols=None, unseen="zero", suffix="_freq"):
         super().__init__()
-        self._shares: DataFrame | None = None
+        self._folder: str | None = None
         self._set(**self._input_kwargs)
 
     @property
     def shares(self) -> DataFrame:
-        return self._shares
+        """``(column_name, value, n, share)`` over all columns."""
+        spark = SparkSession.active()
+        return spark.read.schema(f"{SHARE_SCHEMA}, column_name string").parquet(self._folder)
+
+    def column_shares(self, column: str) -> DataFrame:
+        spark, path = SparkSession.active(), f"{self._folder}/column_name={column}"
+        # A table without rows leaves no folder.
+        return spark.read.schema(SHARE_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], SHARE_SCHEMA)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         unseen, suffix = self.getOrDefault("unseen"), self.getOrDefault("suffix")
         out = df
         for c in self.getInputCols():
-            lookup = (self._shares.where(F.col("column_name") == c)
-                      .select(F.col("value").alias(f"_v_{c}"), F.col("share").alias(f"_s_{c}")))
+            lookup = self.column_shares(c).select(F.col("value").alias(f"_v_{c}"), F.col("share").alias(f"_s_{c}"))
             out = out.join(lookup, out[c].eqNullSafe(lookup[f"_v_{c}"]),
                            "inner" if unseen == "drop" else "left")
             share = F.col(f"_s_{c}")
@@ -154,36 +163,33 @@ class FrequencyEncoderModel(Model, _EncoderParams, MLReadable, MLWritable):
         return out
 
     def write(self) -> MLWriter:
-        return _TableModelWriter(self, {"shares": self._shares})
+        return _ShareModelWriter(self)
 
     @classmethod
     def read(cls) -> MLReader:
-        return _TableModelReader(cls, ["shares"])
+        return _ShareModelReader(cls)
 
 
-class _TableModelWriter(MLWriter):
-    def __init__(self, instance, tables: dict) -> None:
+class _ShareModelWriter(MLWriter):
+    def __init__(self, instance: FrequencyEncoderModel) -> None:
         super().__init__()
-        self.instance, self.tables = instance, tables
+        self.instance = instance
 
     def saveImpl(self, path: str) -> None:
         DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession)
-        for name, table in self.tables.items():
-            table.write.mode("overwrite").parquet(f"{path}/{name}")
+        self.instance.shares.write.mode("overwrite").partitionBy("column_name").parquet(f"{path}/shares")
 
 
-class _TableModelReader(MLReader):
-    def __init__(self, cls, names: list[str]) -> None:
+class _ShareModelReader(MLReader):
+    def __init__(self, cls) -> None:
         super().__init__()
-        self.cls, self.names = cls, names
+        self.cls = cls
 
-    def load(self, path: str):
-        spark = SparkSession.active()
-        metadata = DefaultParamsReader.loadMetadata(path, spark)
+    def load(self, path: str) -> FrequencyEncoderModel:
+        metadata = DefaultParamsReader.loadMetadata(path, SparkSession.active())
         instance = self.cls()
         DefaultParamsReader.getAndSetParams(instance, metadata)
-        for name in self.names:
-            setattr(instance, f"_{name}", spark.read.parquet(f"{path}/{name}"))
+        instance._folder = f"{path}/shares"
         return instance
 
 

@@ -10,27 +10,22 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.config import MODEL_INPUTS, NOTEBOOK_MAX_NULL_SHARE, SPLIT_70_THRESHOLD, TEXT_COLUMNS
+from recordflow.config import MODEL_INPUTS, NOTEBOOK_MAX_NULL_SHARE, SPLIT_70_THRESHOLD
 from recordflow.functions.text import fold_name
 from recordflow.operators import learning
 from recordflow.operators.learning import FEATURE_COLUMNS, fit_category_model, label_index, score
 from recordflow.operators.stages import FrequencyEncoder
 from recordflow.operators.tickets import assign_split, clean_tickets
-from recordflow.plans.tickets import cleaned_split, fit_mode_imputer
+from recordflow.plans.tickets import cleaned_split, fit_mode_imputer, imputed
 from recordflow.runtime import (job_dir, latest_version, publish_version, read_table, reliable_checkpoint, run_dir,
                                 write_parquet)
 
 FREQ_COLUMNS = [c + "_freq" for c in MODEL_INPUTS]
 
 
-def _imputed(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = reliable_checkpoint(cleaned_split(spark, data_dir))
-    return fit_mode_imputer(rows.where(F.col("split") == "train")).transform(rows)
-
-
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train shares of the eight model inputs on both parts; unseen values get 0.0."""
-    rows = reliable_checkpoint(_imputed(spark, data_dir))
+    rows = imputed(spark, data_dir, [*MODEL_INPUTS, "categoria"], ["id_infraccion", "dia"])
     enc = FrequencyEncoder(inputCols=MODEL_INPUTS, unseen="zero").fit(rows.where(F.col("split") == "train"))
     enc.write().overwrite().save(f"{run_dir(spark, data_dir, 'frequency_encode')}/encoder")
     return enc.transform(rows).select("id_infraccion", "split", "dia", "categoria", *FREQ_COLUMNS)
@@ -38,7 +33,7 @@ def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model input replaced by its share in the same table; NULL stays NULL."""
-    rows = clean_tickets(read_table(spark, data_dir, "violations"))
+    rows = clean_tickets(read_table(spark, data_dir, "violations")).select("id_infraccion", *MODEL_INPUTS)
     enc = FrequencyEncoder(inputCols=MODEL_INPUTS, unseen="null").fit(rows)
     out = enc.transform(rows)
     return out.select("id_infraccion", *[F.when(F.col(c).isNotNull(), F.col(c + "_freq")).alias(c)
@@ -47,20 +42,20 @@ def frequency_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def self_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each row's value within the same table, NULL forming its own group."""
-    rows = clean_tickets(read_table(spark, data_dir, "violations"))
+    rows = clean_tickets(read_table(spark, data_dir, "violations")).select("id_infraccion", *MODEL_INPUTS)
     enc = FrequencyEncoder(inputCols=MODEL_INPUTS, unseen="zero").fit(rows)
     return enc.transform(rows).select("id_infraccion", *MODEL_INPUTS, *FREQ_COLUMNS)
 
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_index(_imputed(spark, data_dir))
+    return label_index(imputed(spark, data_dir, ["categoria"]))
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(id_infraccion, split, label, features)`` with encoders fitted on train."""
     enc = frequency_encode(spark, data_dir)
     labels = label_index(enc).select("categoria", "label")
-    rows = enc.join(F.broadcast(labels), "categoria", "left")
+    rows = enc.join(labels, "categoria", "left")
     feats = F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS])
     return (rows.where(F.col("dia").isNotNull())
                 .where((F.col("split") == "test") | F.col("label").isNotNull())
@@ -207,7 +202,7 @@ def notebook_features(spark: SparkSession, data_dir: str) -> DataFrame:
     enc = parts[0].unionByName(parts[1])
     labels = label_index(enc).select("categoria", "label")
     cols = FREQ_COLUMNS + ["dia", "anio_infraccion"]
-    feats = (enc.join(F.broadcast(labels), "categoria", "left")
+    feats = (enc.join(labels, "categoria", "left")
                 .where(F.greatest(*[F.col(c).isNull().cast("int") for c in cols]) == 0)
                 .select("split", "label", array_to_vector(F.array(*[F.col(c).cast("double") for c in cols]))
                         .alias("features_vec")))

@@ -10,13 +10,13 @@ from recordflow.functions.text import fold_name
 from recordflow.operators import places
 from recordflow.operators.matching import nearest_entry
 from recordflow.operators.tickets import clean_tickets
-from recordflow.runtime import read_table, reliable_checkpoint, run_dir, write_parquet
+from recordflow.runtime import materialise, read_table, run_dir, write_parquet
 from recordflow.sources.postal import parse_postal_lines
 
 
 def gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gazetteer, materialised once for the jobs that join to it."""
-    return reliable_checkpoint(places.build_gazetteer(read_table(spark, data_dir, "incident_points")))
+    return materialise(places.build_gazetteer(read_table(spark, data_dir, "incident_points")))
 
 
 def build_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def nearest_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closest gazetteer neighbourhood for every distinct folded ticket neighbourhood."""
     tickets = read_table(spark, data_dir, "violations").select(fold_name("colonia").alias("value"))
     counts = tickets.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
-    counts = reliable_checkpoint(counts)
+    counts = materialise(counts)
     g = gazetteer(spark, data_dir)
     catalog = g.groupBy(F.col("colonia").alias("name")).agg(F.min("ordinal").alias("rank"))
     m = nearest_entry(counts.select("value"), catalog)
@@ -45,7 +45,7 @@ def nearest_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_postal(spark: SparkSession, data_dir: str, g: DataFrame | None = None) -> DataFrame:
     """Directory rows with folded names and their nearest gazetteer neighbourhood and borough."""
     g = g if g is not None else gazetteer(spark, data_dir)
-    rows = reliable_checkpoint(parse_postal_directory(spark, data_dir).select(
+    rows = materialise(parse_postal_directory(spark, data_dir).select(
         "line_no", "codigo_postal", fold_name("colonia").alias("colonia"), fold_name("alcaldia").alias("alcaldia")))
     col_cat = g.groupBy(F.col("colonia").alias("name")).agg(F.min("ordinal").alias("rank"))
     alc_cat = g.groupBy(F.col("alcaldia").alias("name")).agg(F.min("ordinal").alias("rank"))
@@ -86,7 +86,7 @@ def variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def colliding_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    matched = reliable_checkpoint(match_postal(spark, data_dir))
+    matched = materialise(match_postal(spark, data_dir))
     heavy = variant_table(matched).where(F.col("n_variants") > 1).select("kind", "canonical", "n_variants")
     pairs = _variant_pairs(matched).select("kind", "variant", "canonical", "distance").distinct()
     return pairs.join(heavy, ["kind", "canonical"]).select("kind", "variant", "canonical",

@@ -14,7 +14,7 @@ from recordflow.functions.text import ascii_fold, normalize_noisy_text, normaliz
 from recordflow.operators import profile
 from recordflow.operators.stages import ModeImputer, ModeImputerModel
 from recordflow.operators.tickets import assign_split, clean_tickets as clean, latest_per_id
-from recordflow.runtime import read_table, run_dir, write_parquet
+from recordflow.runtime import materialise, read_table, run_dir, write_parquet
 
 
 def violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +54,9 @@ def cleaned_split(spark: SparkSession, data_dir: str, threshold: str | None = No
     return clean(tagged, keep=["split"])
 
 
-def fit_mode_imputer(train: DataFrame, max_share: float = IMPUTE_MAX_NULL_SHARE,
-                     min_share: float = -1.0) -> ModeImputerModel:
-    return ModeImputer(inputCols=TEXT_COLUMNS, maxNullShare=max_share, minNullShare=min_share).fit(train)
+def fit_mode_imputer(train: DataFrame, max_share: float = IMPUTE_MAX_NULL_SHARE, min_share: float = -1.0,
+                     columns: list[str] | None = None) -> ModeImputerModel:
+    return ModeImputer(inputCols=columns or TEXT_COLUMNS, maxNullShare=max_share, minNullShare=min_share).fit(train)
 
 
 def impute_ticket_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,15 +74,18 @@ def clean_columns() -> list[str]:
     return CLEAN_COLUMNS
 
 
-def imputed_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Imputed rows of both parts without writing them (modes still fitted on train only)."""
-    rows = cleaned_split(spark, data_dir)
-    return fit_mode_imputer(rows.where(F.col("split") == "train")).transform(rows)
+def imputed(spark: SparkSession, data_dir: str, texts: list[str], others: list[str] | None = None) -> DataFrame:
+    """The text columns ``texts`` of both parts with NULLs filled by train modes, ``others`` and ``split``.
+
+    Only these columns are read, cleaned and written before the modes are learned from them.
+    """
+    rows = materialise(cleaned_split(spark, data_dir).select(*(others or []), "split", *texts))
+    return fit_mode_imputer(rows.where(F.col("split") == "train"), columns=texts).transform(rows)
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance of the label after cleaning and imputation."""
-    rows = impute_ticket_modes(spark, data_dir)
+    rows = imputed(spark, data_dir, ["categoria"])
     total = profile.row_count(rows)
     return (rows.groupBy("categoria").agg(F.count(F.lit(1)).alias("n"))
                 .select("categoria", "n", (F.col("n") / total).cast("double").alias("share")))
@@ -239,7 +242,7 @@ def monthly_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket count and three most frequent categories per (borough, neighbourhood)."""
-    rows = imputed_lazy(spark, data_dir).where(F.col("alcaldia").isNotNull() & F.col("colonia").isNotNull())
+    rows = imputed(spark, data_dir, ["alcaldia", "colonia", "categoria"]).where(F.col("alcaldia").isNotNull() & F.col("colonia").isNotNull())
     counts = rows.groupBy("alcaldia", "colonia", "categoria").agg(F.count(F.lit(1)).alias("n"))
     area = counts.groupBy("alcaldia", "colonia").agg(F.sum("n").alias("area_rows"))
     w = Window.partitionBy("alcaldia", "colonia").orderBy(F.col("n").desc(), F.col("categoria").asc())

@@ -15,10 +15,14 @@ import os
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "recordflow.work.dir"
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -83,6 +87,37 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def new_folder(spark: SparkSession, kind: str) -> str:
+    """Path of a folder in the shared checkpoint folder that nothing else uses."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
+    if (written := _written.get()) is not None:
+        written.append(path)
+    return path
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return the written table.
+
+    Survives lost executors like a checkpoint; being columnar with a known size, it is read
+    only in part where few columns are needed, and broadcast where it is small.
+    """
+    return write_parquet(df, new_folder(df.sparkSession, "table"))
+
+
+@contextmanager
+def released_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, the folders that :func:`new_folder` named inside it."""
+    token = _written.set([])
+    try:
+        yield
+    finally:
+        jvm = spark.sparkContext._jvm
+        for path in _written.get():
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _written.reset(token)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
