@@ -21,8 +21,9 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.config import IMPUTE_MAX_NULL_SHARE, MODEL_INPUTS, TEXT_COLUMNS
+from recordflow.config import IMPUTE_MAX_NULL_SHARE, MODEL_INPUTS
 from recordflow.operators.stages import FrequencyEncoder, ModeImputer
+from recordflow.runtime import materialise
 
 FEATURE_COLUMNS = [c + "_freq" for c in MODEL_INPUTS] + ["dia"]
 
@@ -41,36 +42,40 @@ def label_index(df: DataFrame, split_col: str = "split") -> DataFrame:
                          "n_train", "n_test")
 
 
-def fit_category_model(train: DataFrame, classifier=None, max_null_share: float = IMPUTE_MAX_NULL_SHARE,
-                       min_null_share: float = -1.0, encoder_inputs: list[str] | None = None,
-                       extra_features: list[str] | None = None) -> PipelineModel:
-    """Fit every stage on ``train`` (cleaned, unimputed rows) and assemble the model."""
-    from recordflow.runtime import reliable_checkpoint
-    inputs = encoder_inputs or MODEL_INPUTS
-    imputer = ModeImputer(inputCols=TEXT_COLUMNS, maxNullShare=max_null_share,
-                          minNullShare=min_null_share).fit(train)
+def fit_category_features(train: DataFrame) -> tuple[list, DataFrame]:
+    """Fit the stages before the classifier on ``train`` (cleaned, unimputed rows).
+
+    Returns them and the written rows ``label``, ``features_vec`` that a classifier learns from.
+    """
+    imputer = ModeImputer(inputCols=[*MODEL_INPUTS, "categoria"], maxNullShare=IMPUTE_MAX_NULL_SHARE).fit(train)
     filled = imputer.transform(train)
-    encoder = FrequencyEncoder(inputCols=inputs, unseen="zero").fit(filled)
+    encoder = FrequencyEncoder(inputCols=MODEL_INPUTS, unseen="zero").fit(filled)
     indexer = StringIndexer(inputCol="categoria", outputCol="label", handleInvalid="keep",
                             stringOrderType="frequencyDesc").fit(filled.where(F.col("categoria").isNotNull()))
-    feats = [c + "_freq" for c in inputs] + ["dia"] + (extra_features or [])
-    assembler = VectorAssembler(inputCols=feats, outputCol="features_vec", handleInvalid="skip")
+    assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features_vec", handleInvalid="skip")
     rows = assembler.transform(indexer.transform(encoder.transform(filled)))
-    rows = reliable_checkpoint(rows.where(F.col("label") < len(indexer.labels))
-                                   .select("label", "features_vec"))
-    clf = classifier or RandomForestClassifier(numTrees=15, maxDepth=5, maxBins=32, impurity="gini",
-                                               featureSubsetStrategy="all", seed=20)
-    clf = clf.setFeaturesCol("features_vec").setLabelCol("label")
-    fitted = clf.fit(rows)
-    back = IndexToString(inputCol="prediction", outputCol="predicted_categoria", labels=indexer.labels)
-    return PipelineModel(stages=[imputer, encoder, indexer, assembler, fitted, back])
+    return [imputer, encoder, indexer, assembler], materialise(
+        rows.where(F.col("label") < len(indexer.labels)).select("label", "features_vec"))
+
+
+def category_pipeline(stages: list, rows: DataFrame, classifier) -> PipelineModel:
+    """Fit a classifier on the rows of :func:`fit_category_features` and join it to their stages."""
+    fitted = classifier.setFeaturesCol("features_vec").setLabelCol("label").fit(rows)
+    back = IndexToString(inputCol="prediction", outputCol="predicted_categoria", labels=stages[2].labels)
+    return PipelineModel(stages=[*stages, fitted, back])
+
+
+def fit_category_model(train: DataFrame, classifier=None) -> PipelineModel:
+    """Fit every stage on ``train`` (cleaned, unimputed rows) and assemble the model."""
+    needed = materialise(train.select("dia", "categoria", *MODEL_INPUTS))
+    return category_pipeline(*fit_category_features(needed), classifier or forest())
 
 
 def score(model: PipelineModel, rows: DataFrame, keep_undated: bool = False) -> DataFrame:
     """Apply the model; ``label`` is NULL for categories the model never saw (or NULL).
 
-    Rows without ``dia`` cannot be scored.  They go, or with ``keep_undated`` stay without
-    features and prediction.
+    Rows without ``dia`` cannot be scored.  They go, or with ``keep_undated`` stay without a
+    prediction.
     """
     if "categoria" not in rows.columns:
         rows = rows.withColumn("categoria", F.lit(None).cast("string"))
@@ -78,7 +83,7 @@ def score(model: PipelineModel, rows: DataFrame, keep_undated: bool = False) ->
     if keep_undated:
         model = PipelineModel([s.copy({s.handleInvalid: "keep"}) if isinstance(s, VectorAssembler) else s for s in model.stages])
         out = model.transform(rows)
-        for c in ("features_vec", "prediction", "predicted_categoria"):
+        for c in ("prediction", "predicted_categoria"):
             out = out.withColumn(c, F.when(F.col("dia").isNotNull(), F.col(c)))
     else:
         out = model.transform(rows)

@@ -32,11 +32,11 @@ def null_shares(df: DataFrame, cols: list[str]) -> DataFrame:
                .withColumn("null_share", F.try_divide(F.col("n_null"), F.col("n_rows")).cast("double")))
 
 
-def unpivot_values(df: DataFrame, cols: list[str], value_type: str = "string") -> DataFrame:
-    """Long form ``(column_name, value)`` of the given columns, one row per input cell."""
+def unpivot_values(df: DataFrame, cols: list[str], value_type: str = "string", keep: list[str] | None = None) -> DataFrame:
+    """Long form ``(column_name, value)`` of the given columns, one row per input cell, beside the columns ``keep``."""
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
                                          F.col(c).cast(value_type).alias("value")) for c in cols]))
-    return df.select(pairs.alias("p")).select("p.column_name", "p.value")
+    return df.select(*(keep or []), pairs.alias("p")).select(*(keep or []), "p.column_name", "p.value")
 
 
 def value_counts(df: DataFrame, cols: list[str], keep_null: bool = True) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.config import SPLIT_80_THRESHOLD, SPLIT_SEED, TEXT_COLUMNS, TICKET_COLUMNS
+from recordflow.config import PLATE_PLACEHOLDERS, SPLIT_80_THRESHOLD, SPLIT_SEED, TEXT_COLUMNS, TICKET_COLUMNS
 from recordflow.functions.dates import parse_ticket_date
 from recordflow.functions.text import normalize_text
 
@@ -26,6 +26,11 @@ def clean_tickets(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return df.select(*cols)
 
 
+def known_plate(plate: Column) -> Column:
+    """Whether an upper-cased, trimmed plate names a vehicle; NULL counts as unknown."""
+    return F.coalesce((plate != "") & ~plate.isin(*PLATE_PLACEHOLDERS), F.lit(False))
+
+
 def split_hash(key: Column, seed: int = SPLIT_SEED) -> Column:
     """First 8 lower-case hex digits of md5('<seed>:<key>'), NULL key read as empty text."""
     text = F.concat(F.lit(f"{seed}:"), F.coalesce(key.cast("string"), F.lit("")))
@@ -39,18 +44,20 @@ def assign_split(df: DataFrame, key: str = "id_infraccion", threshold: str = SPL
     return df.withColumn(out, part)
 
 
-def latest_per_id(df: DataFrame, columns: list[str] | None = None, counts: bool = False) -> DataFrame:
+def latest_per_id(df: DataFrame, columns: list[str] | None = None, counts: bool = False,
+                  keys: list[str] | None = None) -> DataFrame:
     """One row per non-NULL ``id_infraccion``: the latest ``loaded_at`` wins, then the
     greatest ``source_file``, then the smallest whole row (columns in table order, NULL
     first).  Exact copies count once.  With ``counts``, adds ``n_versions`` (distinct
-    whole rows of the id) and ``n_copies`` (rows of the id).
+    whole rows of the id) and ``n_copies`` (rows of the id).  ``keys`` asks for one row of
+    each combination of other columns instead.
 
     Spark drops all but the first row of an id before the shuffle, so an id with very many
     rows does not gather them in one task.
     """
     columns = columns or TICKET_COLUMNS
     known = df.where(F.col("id_infraccion").isNotNull()).select(*columns)
-    newest = Window.partitionBy("id_infraccion").orderBy(
+    newest = Window.partitionBy(*(keys or ["id_infraccion"])).orderBy(
         F.desc_nulls_last("loaded_at"), F.desc_nulls_last("source_file"), *[F.asc_nulls_first(c) for c in columns])
     best = known.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
     if not counts:

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.geo import haversine_km
+from recordflow.functions.dates import parse_ticket_date
+from recordflow.functions.geo import haversine_km, valid_point
+from recordflow.functions.rules import group_of
 from recordflow.functions.text import fold_name
 from recordflow.operators import places
 from recordflow.operators.matching import nearest_entry
 from recordflow.operators.tickets import clean_tickets
+from recordflow.plans.tickets import current_rows
 from recordflow.runtime import materialise, read_table, run_dir, write_parquet
 from recordflow.sources.postal import parse_postal_lines
 
@@ -184,6 +187,54 @@ def ticket_coordinate_check(spark: SparkSession, data_dir: str, radius_km: float
         F.count_if(F.col("cls") == "zero").alias("n_zero"), F.count_if(F.col("cls") == "invalid").alias("n_invalid"))
 
 
+def area_tickets_and_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets and recorded incidents per neighbourhood and month: where enforcement and harm diverge."""
+    place = ["alcaldia", "colonia", "month"]
+    tickets = current_rows(spark, data_dir).select(
+        fold_name("alcaldia").alias("alcaldia"), fold_name("colonia").alias("colonia"),
+        F.trunc(parse_ticket_date("fecha_infraccion"), "month").alias("month"))
+    harm = read_table(spark, data_dir, "incident_points").select(
+        fold_name("alcaldia_catalogo").alias("alcaldia"), fold_name("colonia_catalogo").alias("colonia"),
+        F.trunc("fecha_hecho", "month").alias("month"), "incident_id")
+    none = F.lit(0).cast("bigint")
+    sides = (tickets.dropna().groupBy(*place).agg(F.count(F.lit(1)).alias("n_tickets"))
+                    .select(*place, "n_tickets", none.alias("n_incidents"), none.alias("n_victims"))
+                    .union(harm.dropna().groupBy(*place, "incident_id").agg(F.count(F.lit(1)).alias("n"))
+                               .groupBy(*place).agg(none, F.count(F.lit(1)), F.sum("n"))))
+    return sides.groupBy(*place).agg(*[F.sum(c).alias(c) for c in ("n_tickets", "n_incidents", "n_victims")])
+
+
+def enrich_tickets(spark: SparkSession, data_dir: str, radius_km: float = 2.0) -> DataFrame:
+    """One current row per ticket with date, category family, recognised place, postal codes and a
+    trustworthy point; written as a table.
+
+    Each distinct spelling of a place is looked up once.  A ticket's own point counts unless it
+    is impossible or too far from the place.
+    """
+    g = gazetteer(spark, data_dir)
+    rows = materialise(current_rows(spark, data_dir).select(
+        "id_infraccion", parse_ticket_date("fecha_infraccion").alias("fecha"), group_of("categoria").alias("grupo"),
+        fold_name("alcaldia").alias("fa"), fold_name("colonia").alias("fc"), "latitud", "longitud"))
+    spellings = rows.select("fa", "fc").dropna().distinct()
+    found = places.forward_geocode(spellings.select(
+        F.struct("fa", "fc").alias("request_id"), F.col("fa").alias("alcaldia"), F.col("fc").alias("colonia")), g).where("found")
+    codes = match_postal(spark, data_dir, g).groupBy(
+        F.col("alcaldia_normalizado").alias("alcaldia"), F.col("colonia_normalizado").alias("colonia")).agg(
+        F.array_sort(F.collect_set("codigo_postal")).alias("codigos_postales"))
+    known = materialise(found.join(codes, ["alcaldia", "colonia"], "left").select(
+        "request_id.fa", "request_id.fc", "alcaldia", "colonia", F.col("latitud").alias("plat"), F.col("longitud").alias("plon"),
+        "codigos_postales"))
+    lat, lon = F.col("latitud"), F.col("longitud")
+    near = F.col("plat").isNull() | (haversine_km("latitud", "longitud", "plat", "plon") <= radius_km)
+    own = F.coalesce(valid_point(lat, lon) & near, F.lit(False))
+    out = rows.join(known, ["fa", "fc"], "left").select(
+        "id_infraccion", "fecha", "grupo", "alcaldia", "colonia",
+        F.coalesce("codigos_postales", F.array().cast("array<string>")).alias("codigos_postales"),
+        F.when(own, lat).otherwise(F.col("plat")).alias("latitud"), F.when(own, lon).otherwise(F.col("plon")).alias("longitud"),
+        F.when(own, F.lit("ticket")).when(F.col("plat").isNotNull(), F.lit("place")).alias("point_source"))
+    return write_parquet(out, run_dir(spark, data_dir, "enrich_tickets"))
+
+
 def ticket_hotspots(spark: SparkSession, data_dir: str, cell_deg: float = 0.01) -> DataFrame:
     """Current tickets per month of ticket date and grid cell of their coordinates.
 
@@ -191,14 +242,10 @@ def ticket_hotspots(spark: SparkSession, data_dir: str, cell_deg: float = 0.01)
     zero or outside valid ranges, and tickets without a parseable date, are left out.
     One aggregation keyed by (month, cell); no ticket is compared with another.
     """
-    from recordflow.functions.dates import parse_ticket_date
-    from recordflow.plans.tickets import current_rows
     cur = current_rows(spark, data_dir)
     lat, lon = F.col("latitud"), F.col("longitud")
-    valid = (lat.isNotNull() & lon.isNotNull() & ~((lat == 0.0) & (lon == 0.0))
-             & (F.abs(lat) <= 90) & (F.abs(lon) <= 180) & ~F.isnan(lat) & ~F.isnan(lon))
     day = parse_ticket_date("fecha_infraccion")
-    rows = cur.where(valid).select(F.trunc(day, "month").alias("month"),
+    rows = cur.where(valid_point(lat, lon)).select(F.trunc(day, "month").alias("month"),
                                    F.floor(lat / F.lit(cell_deg)).alias("cell_lat"),
                                    F.floor(lon / F.lit(cell_deg)).alias("cell_lon"))
     counts = rows.where(F.col("month").isNotNull()).groupBy("month", "cell_lat", "cell_lon") \

@@ -61,3 +61,13 @@ TICKET_HOTSPOTS_SQL = (
     "AND abs(latitud) <= 90 AND abs(longitud) <= 180 AND NOT isnan(latitud) AND NOT isnan(longitud)) "
     "SELECT month, cell_lat, cell_lon, (cell_lat + 0.5) * 0.01 AS center_lat, (cell_lon + 0.5) * 0.01 AS center_lon, "
     "count(*) AS n FROM r WHERE month IS NOT NULL GROUP BY 1, 2, 3")
+
+AREA_TICKETS_AND_INCIDENTS_SQL = (
+    f"WITH c AS ({q.current()}), t AS (SELECT {q.fold('alcaldia')} AS alcaldia, {q.fold('colonia')} AS colonia, "
+    f"date_trunc('month', {q.parsed_date('fecha_infraccion')})::DATE AS month, count(*) AS n_tickets FROM c GROUP BY 1, 2, 3), "
+    f"i AS (SELECT {q.fold('alcaldia_catalogo')} AS alcaldia, {q.fold('colonia_catalogo')} AS colonia, "
+    "date_trunc('month', fecha_hecho)::DATE AS month, count(DISTINCT incident_id) AS n_incidents, count(*) AS n_victims "
+    "FROM incident_points GROUP BY 1, 2, 3) "
+    "SELECT alcaldia, colonia, month, coalesce(n_tickets, 0) AS n_tickets, coalesce(n_incidents, 0) AS n_incidents, "
+    "coalesce(n_victims, 0) AS n_victims FROM t FULL JOIN i USING (alcaldia, colonia, month) "
+    "WHERE alcaldia IS NOT NULL AND colonia IS NOT NULL AND month IS NOT NULL")

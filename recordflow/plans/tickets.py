@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordflow.config import (IMPUTE_MAX_NULL_SHARE, MODEL_INPUTS, NOTEBOOK_MAX_NULL_SHARE,
-                               PLATE_PLACEHOLDERS, SPLIT_SEED, TEXT_COLUMNS, TICKET_COLUMNS)
+from recordflow.config import (IMPUTE_MAX_NULL_SHARE, MODEL_INPUTS, NOTEBOOK_MAX_NULL_SHARE, SPLIT_SEED, TEXT_COLUMNS, TICKET_COLUMNS)
 from recordflow.functions.dates import parse_ticket_date, ticket_date_format
 from recordflow.functions.rules import (borough_rule_no, canonical_borough, category_group,
                                         category_rule_no)
 from recordflow.functions.text import ascii_fold, normalize_noisy_text, normalize_text
 from recordflow.operators import profile
 from recordflow.operators.stages import ModeImputer, ModeImputerModel
-from recordflow.operators.tickets import assign_split, clean_tickets as clean, latest_per_id
+from recordflow.operators.tickets import assign_split, clean_tickets as clean, known_plate, latest_per_id
 from recordflow.runtime import materialise, read_table, run_dir, write_parquet
 
 
@@ -271,8 +270,7 @@ def repeat_offender_plates(spark: SparkSession, data_dir: str, min_tickets: int
     plate = F.upper(F.trim(F.col("placa")))
     rows = (cur.select(plate.alias("placa"), parse_ticket_date("fecha_infraccion").alias("d"),
                        category_group(normalize_noisy_text("categoria")).alias("grupo"))
-               .where(F.col("placa").isNotNull() & (F.col("placa") != "")
-                      & ~F.col("placa").isin(*PLATE_PLACEHOLDERS)))
+               .where(known_plate(F.col("placa"))))
     per_group = rows.groupBy("placa", "grupo").agg(F.count(F.lit(1)).alias("g"),
                                                    F.min("d").alias("d0"), F.max("d").alias("d1"))
     return (per_group.groupBy("placa")
