@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from recordflow.runtime import reliable_checkpoint
 
@@ -61,19 +61,18 @@ class Tree:
             todo += [(child, rows[near == k]) for k, child in enumerate(self.children[node])]
         return out
 
-    def visit(self, query: np.ndarray, most: int) -> list[int]:
-        """Leaves in the order of a best-bin-first search."""
+    def visit(self, query: np.ndarray) -> Iterator[int]:
+        """Leaves in the order of a best-bin-first search, found as they are asked for."""
         scores = self.centres @ query
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < most:
+        queue = [(0.0, 0)]
+        while queue:
             _, node = heapq.heappop(queue)
             while self.children[node]:
                 ranked = sorted(self.children[node], key=lambda c: -scores[c])
                 for child in ranked[1:]:
                     heapq.heappush(queue, (-scores[child], child))
                 node = ranked[0]
-            found.append(self.leaf[node])
-        return found
+            yield self.leaf[node]
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -177,7 +176,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(tree.assign(values))], ["vec_id", "vector", "leaf"])
 
     placed = reliable_checkpoint(vectors.mapInArrow(leaves, "vec_id bigint, vector array<double>, leaf bigint"))
-    rows_in = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}  # at most MOST_LEAVES
+
+    def per_leaf(rows: DataFrame) -> np.ndarray:
+        counts = np.zeros(tree.leaves, np.int64)
+        for leaf, n in rows.groupBy("leaf").count().collect():  # at most MOST_LEAVES
+            counts[leaf] = n
+        return counts
+
+    rows_in = per_leaf(placed)
 
     # Calibration: a bounded set of queries against all vectors, block by block.
     asked = chosen(queries, CALIBRATION, total_queries := queries.count(), 2).toPandas().rename(columns={"vec_id": "query_id"})
@@ -192,45 +198,50 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
 
         true = _top(placed.select("vec_id", "vector").mapInPandas(scan, "query_id bigint, vec_id bigint, score double"), k).select("query_id", "vec_id")
         held = placed.select("vec_id", "leaf").join(F.broadcast(true), "vec_id").toPandas()  # at most CALIBRATION * k rows
-        place = {q: {leaf: i for i, leaf in enumerate(tree.visit(np.asarray(v), tree.leaves))} for q, v in zip(asked["query_id"], asked["vector"])}
+        place = {q: {leaf: i for i, leaf in enumerate(tree.visit(np.asarray(v)))} for q, v in zip(asked["query_id"], asked["vector"])}
         needed = sorted(place[q][leaf] + 1 for q, leaf in zip(held["query_id"], held["leaf"]))
         visits = needed[min(len(needed) - 1, math.ceil(recall * len(needed)))] if needed else tree.leaves
 
     def route(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            out = []
-            for query, vector in zip(part["vec_id"], part["vector"]):
-                have = 0
-                for n, leaf in enumerate(tree.visit(np.asarray(vector), tree.leaves)):
-                    if n >= visits and have > k:  # widened further where leaves hold too few vectors
+            routes = []
+            for vector in part["vector"]:
+                have, route = 0, []
+                for leaf in tree.visit(np.asarray(vector)):
+                    if len(route) >= visits and have > k:  # widened further where leaves hold too few vectors
                         break
-                    have += rows_in.get(leaf, 0)
-                    out.append((query, vector, leaf, n < FIRST_VISITS))
-            yield pd.DataFrame(out, columns=["query_id", "vector", "leaf", "first"])
-
-    # A crowded leaf is cut into blocks of rows, and its queries into blocks of queries.
-    row_blocks = F.lit(1)
-    for leaf, n in rows_in.items():
-        if n > BLOCK_ROWS:
-            row_blocks = F.when(F.col("leaf") == leaf, math.ceil(n / BLOCK_ROWS)).otherwise(row_blocks)
-    spread = F.when(row_blocks > 1, math.ceil(total_queries / BLOCK_QUERIES)).otherwise(1)
-    blocks = (placed.withColumn("row_block", F.pmod(F.xxhash64("vec_id"), row_blocks).cast("int"))
-              .withColumn("query_block", F.explode(F.sequence(F.lit(0), spread - 1))))
-    unit = ["leaf", "row_block", "query_block"]
+                    have += rows_in[leaf]
+                    route.append(leaf)
+                routes.append(route)
+            yield pd.DataFrame({"query_id": part["vec_id"], "vector": part["vector"], "leaves": routes})
+
+    routed = reliable_checkpoint(queries.mapInPandas(route, "query_id bigint, vector array<double>, leaves array<bigint>"))
 
     def compare(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         return _compare(rows, asked, k) if len(rows) and len(asked) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    def search(visitors: DataFrame) -> DataFrame:
-        visitors = (visitors.withColumn("query_block", F.pmod(F.xxhash64("query_id"), spread).cast("int"))
-                    .withColumn("row_block", F.explode(F.sequence(F.lit(0), row_blocks - 1))))
-        return blocks.groupBy(*unit).cogroup(visitors.groupBy(*unit)).applyInPandas(compare, "query_id bigint, vec_id bigint, score double")
-
-    routed = queries.mapInPandas(route, "query_id bigint, vector array<double>, leaf bigint, first boolean")
-    near = reliable_checkpoint(_top(search(routed.where("first").withColumn("bound", F.lit(float("-inf")))), k))
+    def search(asked: DataFrame, visited: Column) -> DataFrame:
+        """Nearest vectors of the leaves ``visited``.
+
+        Each leaf is cut into blocks by its own number of rows and of queries that visit it, so
+        that neither a crowded nor a popular leaf is one task.
+        """
+        visitors = per_leaf(routed.select(F.explode(visited).alias("leaf")))
+        row_blocks, query_blocks = (F.get(F.lit(np.maximum(1, -(-n // size))), F.col("leaf").cast("int"))
+                                    for n, size in ((rows_in, BLOCK_ROWS), (visitors, BLOCK_QUERIES)))
+        one_of = lambda key, blocks: F.pmod(F.xxhash64(key), blocks)
+        each_of = lambda blocks: F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
+        rows = placed.withColumn("row_block", one_of("vec_id", row_blocks)).withColumn("query_block", each_of(query_blocks))
+        asked = (asked.select("query_id", "vector", "bound", F.explode(visited).alias("leaf"))
+                 .withColumn("query_block", one_of("query_id", query_blocks)).withColumn("row_block", each_of(row_blocks)))
+        unit = ["leaf", "row_block", "query_block"]
+        return rows.groupBy(*unit).cogroup(asked.groupBy(*unit)).applyInPandas(compare, "query_id bigint, vec_id bigint, score double")
+
+    unbounded = F.lit(float("-inf"))
+    near = reliable_checkpoint(_top(search(routed.withColumn("bound", unbounded), F.slice("leaves", 1, FIRST_VISITS)), k))
     bounds = near.where(F.col("rank") == k).select("query_id", F.col("score").alias("bound"))
-    rest = routed.where("not first").join(bounds, "query_id", "left").withColumn("bound", F.coalesce("bound", F.lit(float("-inf"))))
-    return _top(near.select("query_id", "vec_id", "score").union(search(rest)), k)
+    bounded = routed.join(bounds, "query_id", "left").withColumn("bound", F.coalesce("bound", unbounded))
+    return _top(near.select("query_id", "vec_id", "score").union(search(bounded, F.slice("leaves", FIRST_VISITS + 1, tree.leaves))), k)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

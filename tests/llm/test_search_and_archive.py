@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 
+from recordflow.llm import neighbours
 from recordflow.llm.neighbours import nearest_neighbours
 from recordflow.llm.revisits import resolve_revisits
 
@@ -26,6 +27,17 @@ def test_recall_and_ties(spark):
     assert found["query_id"].nunique() == 150 and hits / 1500 >= 0.9
 
 
+def test_small_blocks_find_the_same(spark, monkeypatch):
+    x = np.random.default_rng(1).normal(size=(1500, 6))
+    x[200:700] = x[200]  # a crowded leaf
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = lambda: sorted(map(tuple, nearest_neighbours(rows, rows.where("vec_id % 5 = 0"), 10).collect()))
+    whole = found()
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 90)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 40)
+    assert found() == whole and len(whole) == 3000
+
+
 def test_odd_vectors_and_few_candidates(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, None), (3, [0.0, 0.0]), (4, [None, 1.0]), (5, [float("nan"), 1.0]), (6, [0.5, 0.5])],
                                  "vec_id bigint, embedding array<double>")
