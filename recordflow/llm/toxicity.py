@@ -25,6 +25,8 @@ GRAM, BITS = 5, 18
 #: Most labelled rows the model is fitted on, half of them toxic where there are enough.
 TRAINING_ROWS = 4000
 SWAP_WEIGHT = 1.0
+#: Weight of the L1 term; strong enough that few labels do not fit thousands of weights.
+SPARSITY = 1e-3
 TOXIC_FROM = 0.7
 #: Terms for groups of people that may take each other's place in a sentence.
 IDENTITY_TERMS = (
@@ -104,7 +106,7 @@ def fit_toxicity(labelled: DataFrame, toxic_share: float = 0.5, terms: list[str]
     fit = [r for r, c in zip(rows, check) if not c]
     swaps = Sets([np.r_[read(r["gone"]), read(r["come"])] for r in fit],
                  [np.r_[-np.ones(len(r["gone"]) // 4), np.ones(len(r["come"]) // 4)] for r in fit]) if fit else None
-    weights, bias = fit_logistic([read(r["grams"]) for r in fit], y[~check], 1 << BITS, swaps, swap_weight)
+    weights, bias = fit_logistic([read(r["grams"]) for r in fit], y[~check], 1 << BITS, swaps, swap_weight, l1=SPARSITY)
     if 0 < y.mean() < 1 if len(y) else False:
         scores = score_rows([read(r["grams"]) for r, c in zip(rows, check) if c], weights, bias)
         importance = np.where(y[check] > 0, toxic_share / y.mean(), (1 - toxic_share) / (1 - y.mean()))
