@@ -46,6 +46,8 @@ def fit_category_features(train: DataFrame) -> tuple[list, DataFrame]:
     """Fit the stages before the classifier on ``train`` (cleaned, unimputed rows).
 
     Returns them and the written rows ``label``, ``features_vec`` that a classifier learns from.
+    A classifier passes over these narrow rows many times, so they are spread evenly over as
+    many parts as a shuffle has.
     """
     imputer = ModeImputer(inputCols=[*MODEL_INPUTS, "categoria"], maxNullShare=IMPUTE_MAX_NULL_SHARE).fit(train)
     filled = imputer.transform(train)
@@ -54,8 +56,9 @@ def fit_category_features(train: DataFrame) -> tuple[list, DataFrame]:
                             stringOrderType="frequencyDesc").fit(filled.where(F.col("categoria").isNotNull()))
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features_vec", handleInvalid="skip")
     rows = assembler.transform(indexer.transform(encoder.transform(filled)))
-    return [imputer, encoder, indexer, assembler], materialise(
-        rows.where(F.col("label") < len(indexer.labels)).select("label", "features_vec"))
+    known = rows.where(F.col("label") < len(indexer.labels)).select("label", "features_vec")
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return [imputer, encoder, indexer, assembler], materialise(known.repartition(parts))
 
 
 def category_pipeline(stages: list, rows: DataFrame, classifier) -> PipelineModel:
