@@ -47,7 +47,8 @@ class TicketTable:
 
     def append(self, lines: DataFrame) -> str:
         """Load the files of ``lines`` that no other load has brought in; return the load's name."""
-        key = lines.select(F.hex(F.bit_xor(F.xxhash64("file_name"))), F.count_distinct("file_name")).first()
+        # Each name counts once: an even number of equal hashes would cancel out.
+        key = lines.select("file_name").distinct().select(F.hex(F.bit_xor(F.xxhash64("file_name"))), F.count("file_name")).first()
         name = f"{key[0]}-{key[1]}"
         known = self.read("manifest").where((F.col(LOAD) != name) & (F.col("status") == "loaded")).select("file_name").distinct()
         load = DropLoad(lines.join(known, "file_name", "left_anti"))

@@ -7,10 +7,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from recordflow.config import DROP_HEADER, DROP_KEYWORD
 from recordflow.functions.text import ascii_fold
 from recordflow.operators.places import nearest_points
 from recordflow.plans import drops, learning
 from recordflow.runtime import read_table
+from recordflow.sources.tickettable import TicketTable
 from recordflow.streaming import drops as drop_stream
 from recordflow.streaming import monthly
 
@@ -31,6 +33,18 @@ def test_repeated_load_adds_nothing_and_reports_lie_beside_the_table(spark, smal
     assert table.read("manifest").count() == files
 
 
+def test_deliveries_of_files_with_even_line_counts_add_up(spark):
+    table = TicketTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    names = [f"{DROP_KEYWORD}_{k}.csv" for k in "ab"]
+    for name in names:
+        # Made-up tickets: a header and one line each.
+        lines = [",".join(DROP_HEADER), ",".join([name, *["x"] * (len(DROP_HEADER) - 1)])]
+        rows = [(name, i, bytearray(line.encode()), dt.datetime(2024, 1, 1)) for i, line in enumerate(lines, 1)]
+        table.append(spark.createDataFrame(rows, drop_stream.DROP_LINE_SCHEMA))
+    assert sorted(r["id_infraccion"] for r in table.read().collect()) == names
+    assert sorted(r["file_name"] for r in table.read("manifest").collect()) == names
+
+
 def test_training_fits_anew_and_scoring_does_not(spark, small):
     root = learning.job_dir(spark, small, "category_model")
     learning.category_model(spark, small)
