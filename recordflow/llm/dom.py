@@ -8,9 +8,11 @@ from dataclasses import dataclass, field
 
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
                    "h1 h2 h3 h4 h5 h6 header hgroup html li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split())
-#: Elements whose content is never running text of the page.
+#: The content of ``hidden`` elements is never running text of the page.  Custom elements such as
+#: ``<svg-icon>`` are none of them, and an ``<svg/>`` that closes itself has no content.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>script|style|template|noscript|title|textarea|select|button|svg|iframe|object)\b[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(?P<hidden>script|style|template|noscript|title|textarea|select|button|svg|iframe|object)(?=[\s/>])[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"(?:^|\s)(class|id|role|data-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 #: An element that starts ends an open one of these kinds, up to the container given.

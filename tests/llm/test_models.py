@@ -71,6 +71,13 @@ def test_main_text_of_pages(spark):
     assert found[1]["n_chars"] == len(found[1]["text"]) and [found[i]["text"] for i in (2, 3, 5)] == [""] * 3
 
 
+
+def test_text_after_custom_and_self_closing_elements_stays():
+    body = "<article><p>The whole article.</p></article>"
+    for icon in ("<svg-icon></svg-icon>", "<button-group></button-group>", "<svg/>", '<svg class="a>b" />', "<SVG\n/>", "<svg><title>x</title><path/></svg>", '<svg a="/>"><text>x</text></svg>', "<select><option>x</select >"):
+        assert [t for t in parse(icon + body).text if t] == ["The whole article."], icon
+
+
 def test_main_text_of_held_out_layouts():
     pages = labelled_pages(200, seed=77)
     model = maintext.fit_pages(labelled_pages())
