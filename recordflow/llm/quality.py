@@ -54,11 +54,13 @@ class QualityModel:
         return float(sigmoid(sum(odds) - self.prior))
 
 
-def fit_quality(rows: DataFrame) -> QualityModel:
+def fit_quality(rows: DataFrame, good_share: float | None = None) -> QualityModel:
     """Fit on rows ``text``, ``source``, ``lang``, ``quality`` (0, 1, or null where unlabelled).
 
     The rows are a bounded sample that the driver can hold as features.  A fifth of the
     labelled ones calibrates the views.  Without both classes all texts score alike.
+    ``good_share`` is the share of good texts outside the sample, to which scores are
+    calibrated; it defaults to the sample's own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,6 +75,8 @@ def fit_quality(rows: DataFrame) -> QualityModel:
     known = [r for r in found if r["quality"] is not None]
     unknown = [r for r in found if r["quality"] is None]
     y = np.array([r["quality"] for r in known], float)
+    mix = y.mean() if len(y) else 0.5
+    rate = mix if good_share is None else good_share
     check = np.arange(len(known)) % 5 == 4
     read = lambda part, view: [np.frombuffer(r[view], np.int32) for r in part]
     views = [(read([r for r, c in zip(known, check) if not c], v), read([r for r, c in zip(known, check) if c], v), read(unknown, v)) for v in ("text", "page")]
@@ -88,11 +92,12 @@ def fit_quality(rows: DataFrame) -> QualityModel:
         for k, (weights, bias) in enumerate(fitted):
             scores = score_rows(views[k][2], weights, bias)
             free = [i for i in np.argsort(scores, kind="stable").tolist() if i not in given[1 - k]]
-            n, rate = int(SHARED * len(unknown)), y.mean()
+            n = int(SHARED * len(unknown))
             high = max(1, round(n * rate))
             given[1 - k] |= {i: 0 for i in free[:max(1, n - high)] if scores[i] < 0} | {i: 1 for i in free[-high:] if scores[i] > 0}
-    out = tuple((w, b, *calibrate(score_rows(held, w, b), y[check])) for (w, b), (_, held, _) in zip(fitted, views))
-    rate = np.clip(y.mean() if len(y) else 0.5, 0.01, 0.99)
+    importance = np.where(y[check] > 0, rate / mix, (1 - rate) / (1 - mix)) if 0 < mix < 1 else None
+    out = tuple((w, b, *calibrate(score_rows(held, w, b), y[check], importance)) for (w, b), (_, held, _) in zip(fitted, views))
+    rate = np.clip(rate, 0.01, 0.99)
     return QualityModel(out, float(np.log(rate / (1 - rate))))
 
 
@@ -117,8 +122,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; ``good`` from one half on."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source", "lang")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    good_share = labels.agg(F.avg("quality")).first()[0]
     free = docs.select("doc_id", F.lit(None).cast("int").alias("quality"), F.lit(0).alias("all")).join(labels.select("doc_id"), "doc_id", "left_anti")
     chosen = bounded_sample(labels, "quality", "doc_id", LABELLED_ROWS).union(bounded_sample(free, "all", "doc_id", UNLABELLED_ROWS).select("doc_id", "quality"))
-    model = fit_quality(docs.join(F.broadcast(chosen), "doc_id"))
+    model = fit_quality(docs.join(F.broadcast(chosen), "doc_id"), good_share)
     scored = score_quality(docs, model)
     return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("good"))

@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import random
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -61,6 +62,18 @@ def test_quality_views_agree_with_labels(spark):
     assert 0 <= quality.score_quality(odd, quality.fit_quality(frame.drop("truth").limit(0))).first()["quality_score"] <= 1
 
 
+def test_quality_scores_follow_the_share_outside_the_sample(spark, monkeypatch):
+    rng = random.Random(4)
+    # Neither text nor source tells good from bad, so that a score can only be the share of good texts.
+    rows = [(i, _text(rng, "xx", 12), "s", "l") for i in range(2000)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(1900)], "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    monkeypatch.setattr(quality, "LABELLED_ROWS", 600)
+    found = quality.document_quality(spark, folder).agg(F.avg("quality_score"), F.avg(F.col("good").cast("int"))).first()
+    assert abs(found[0] - 0.8) < 0.1 and found[1] > 0.9
+
+
 def test_main_text_of_pages(spark):
     page = ('<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>'
             '<div class="cookie-notice">We use cookies on this site to please you.</div><article><h1>Title &amp; more</h1><p>First  <b>bold</b>\n text goes here.'
