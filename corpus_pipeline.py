@@ -5,7 +5,8 @@ Five stages run one after the other; each reads what the one before has written:
 1. ``toxicity``: documents that score as toxic go.
 2. ``language``: documents without a recognisable language go.
 3. ``exact_dedup``: of equal texts, the document with the largest id stays.
-4. ``near_dedup``: of documents that SimHash connects, the one with the smallest id stays.
+4. ``near_dedup``: of documents that SimHash connects, the one with the smallest id stays; where
+   different texts share that id, the one with the smallest SHA-256.
 5. ``packing``: the rest becomes sequences of 2048 tokens.
 
 Stages 1 to 4 return the columns they get.  A document is known by its id: rows that repeat an
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from recordflow.llm.exact import exact_duplicates
 from recordflow.llm.language import identify_languages, language_model
 from recordflow.llm.packing import pack_documents
-from recordflow.llm.simhash import near_duplicates
+from recordflow.llm.simhash import first_of_components
 from recordflow.llm.toxicity import score_toxicity, toxicity_model
 from recordflow.runtime import checkpoint_dir
 
@@ -61,11 +62,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    known = docs.where("doc_id is not null")
-    digests = known.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
-    first = near_duplicates(known).where("doc_id = component_id").select("doc_id").distinct()
-    keys = digests.join(first, "doc_id").groupBy(F.col("doc_id").alias("id")).agg(F.min("digest").alias("digest"), F.count("*").alias("copies"))
-    return _named(docs, keys)
+    return _named(docs, first_of_components(docs.where("doc_id is not null")).withColumnRenamed("doc_id", "id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

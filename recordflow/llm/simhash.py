@@ -49,14 +49,18 @@ def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > total, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``print`` (the fingerprint as a signed long) of every row."""
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, digests: bool = False) -> DataFrame:
+    """``doc_id`` and ``print`` (the fingerprint as a signed long) of every row; with ``digests`` also the text's SHA-256."""
+    names = ["doc_id", "print"] + ["digest"] * digests
+    text = F.coalesce("text", F.lit(""))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = np.array([fingerprint(t, words) for t in batch.column(1).to_pylist()], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made)], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made), *batch.columns[2:]], names)
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "doc_id bigint, print bigint")
+    return (docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), *[F.sha2(text, 256).alias("digest")] * digests)
+            .mapInArrow(run, "doc_id bigint, print bigint" + ", digest string" * digests))
 
 
 def _linked(prints: np.ndarray, sizes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,6 +130,12 @@ def fingerprint_links(prints: DataFrame, limit: int = MAX_BITS, chunk: int = CHU
     return units.repartition("unit").sortWithinPartitions("unit").select("unit", "print").mapInArrow(run, "a bigint, b bigint")
 
 
+def _rooted(distinct: DataFrame, prints: DataFrame, limit: int) -> DataFrame:
+    """``distinct`` with ``root``, one fingerprint for each component of the distinct ``prints``."""
+    roots = connected_components(fingerprint_links(prints, limit))
+    return distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, limit: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
 
@@ -136,13 +146,25 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, limit: int = MA
     """
     rows = reliable_checkpoint(fingerprints(docs, words))
     distinct = rows.groupBy("print").agg(F.min("doc_id").alias("low"))
-    roots = connected_components(fingerprint_links(distinct.select("print"), limit))
-    named = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    named = _rooted(distinct, distinct.select("print"), limit)
     lowest = named.groupBy("root").agg(F.min("low").alias("component_id"))
     return (rows.join(named.select("print", "root").join(lowest, "root"), "print")
             .select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"))
 
 
+def first_of_components(docs: DataFrame, words: int = SHINGLE_WORDS, limit: int = MAX_BITS) -> DataFrame:
+    """The first document of each component of :func:`near_duplicates`, by id and then by the text's SHA-256.
+
+    Returns ``doc_id``, ``digest`` and ``copies``, the number of rows that repeat both.  Different
+    texts may share an id.  A null id comes after all others.
+    """
+    rows = reliable_checkpoint(fingerprints(docs, words, digests=True))
+    known = rows.groupBy("print", "doc_id", "digest").agg(F.count("*").alias("copies"))
+    distinct = known.groupBy("print").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest", "copies")).alias("first"))
+    named = _rooted(distinct, rows.select("print").distinct(), limit)
+    return named.groupBy("root").agg(F.min("first").alias("first")).select("first.doc_id", "first.digest", "first.copies")
+
+
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-copy components of all documents: three-word shingles, at most three differing bits."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -28,3 +28,11 @@ def test_stages_keep_columns_and_clean_documents(spark):
     assert corpus.pack(spark, docs, folder).select("doc_id").distinct().count() == len(left)
     for _, stage in corpus.STAGES:
         stage(spark, docs.limit(0), folder).collect()
+
+
+def test_unlike_texts_under_one_id_stay(spark):
+    text = lambda word: " ".join(f"{word}{k}" for k in range(60))
+    rows = [(1, text("river")), (1, text("stone")), (1, text("stone")), (2, text("stone") + "\n"), (2, text("cloud"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, left)) == sorted({rows[0], rows[1], rows[4]})
