@@ -9,9 +9,9 @@ Five stages run one after the other; each reads what the one before has written:
    different texts share that id, the one with the smallest SHA-256.
 5. ``packing``: the rest becomes sequences of 2048 tokens.
 
-Stages 1 to 4 return the columns they get.  A document is known by its id: rows that repeat an
-id together with its text count as one document in stages 3 and 4, and rows without an id
-pass through them.
+Stages 1 to 4 return the columns they get.  A document is known by its id and text: rows that
+repeat both count as one document in stages 3 and 4.  A row without an id stays there only if no
+row with an id is a copy of it.
 """
 
 from __future__ import annotations
@@ -34,16 +34,16 @@ def _row_and_text(docs: DataFrame) -> DataFrame:
 
 
 def _named(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of ``docs`` that ``keys`` names by ``id``, ``digest`` and ``copies``, one for each; and rows without an id.
+    """Rows of ``docs`` that ``keys`` names by ``id`` (which may be null), ``digest`` and ``copies``, one for each.
 
     Only rows of which there are several copies are compared with each other.
     """
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("doc_id").alias("id"),
                        F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
-    found = rows.join(keys, ["id", "digest"])
+    found = rows.join(keys, rows["id"].eqNullSafe(keys["id"]) & (rows["digest"] == keys["digest"])).select("row", rows["id"], rows["digest"], "copies")
     single = found.where("copies = 1").select("row.*")
     several = found.where("copies > 1").dropDuplicates(["id", "digest"]).select("row.*")
-    return single.union(several).union(docs.where("doc_id is null"))
+    return single.union(several)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,14 +55,14 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = exact_duplicates(docs.where("doc_id is not null"))
+    found = exact_duplicates(docs)
     keys = found.groupBy(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest")).agg(
         F.count("*").alias("copies"), F.max("kept").alias("kept")).where("kept").drop("kept")
     return _named(docs, keys)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _named(docs, first_of_components(docs.where("doc_id is not null")).withColumnRenamed("doc_id", "id"))
+    return _named(docs, first_of_components(docs).withColumnRenamed("doc_id", "id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

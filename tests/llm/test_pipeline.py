@@ -36,3 +36,14 @@ def test_unlike_texts_under_one_id_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     left = corpus.drop_near_copies(spark, docs, "").collect()
     assert sorted(map(tuple, left)) == sorted({rows[0], rows[1], rows[4]})
+
+
+def test_copies_without_an_id_go(spark):
+    text = lambda word: " ".join(f"{word}{k}" for k in range(60))
+    rows = [(1, text("river")), (None, text("river")), (None, text("stone")), (None, text("stone")), (None, text("cloud")), (None, text("cloud") + "\n"),
+            (2, text("paper")), (None, text("paper") + "\n")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    exact = corpus.drop_exact_copies(spark, docs, "")
+    assert sorted(map(str, map(tuple, exact.collect()))) == sorted(map(str, set(rows) - {rows[1]}))
+    left = [(r["doc_id"], r["text"].strip()) for r in corpus.drop_near_copies(spark, exact, "").collect()]
+    assert sorted(map(str, left)) == sorted(map(str, [rows[0], rows[2], rows[4], rows[6]]))
