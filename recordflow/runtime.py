@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "recordflow.work.dir"
@@ -125,6 +126,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file unless there is one of that name; tells whether it was written."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(file):
+        return False
+    try:
+        out = fs.create(file, False)
+    except Py4JJavaError:
+        if fs.exists(file):
+            return False
+        raise
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    return True
+
+
+def read_files(spark: SparkSession, folder: str) -> list[str]:
+    """Texts of the small files in a folder, by file name; none if there is no folder."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    texts = []
+    for file in sorted((f.getPath() for f in fs.listStatus(path)), key=lambda p: p.getName()):
+        stream = fs.open(file)
+        texts.append(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        stream.close()
+    return texts
+
+
 def publish_version(spark: SparkSession, staging: str, root: str) -> str:
     """Move a finished folder to a new version under ``root`` and return its path.
 

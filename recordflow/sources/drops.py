@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.config import DROP_HEADER, DROP_KEYWORD
+from recordflow.runtime import materialise
 from recordflow.sources.csvline import fields, is_well_formed, strip_one_cr
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
@@ -36,6 +37,7 @@ LOADED_FROM = [
     ("alcaldia", "alcaldia"), ("longitud", "longitud"), ("latitud", "latitud"),
 ]
 LOADED_COLUMNS = ["source_file", "line_no"] + [c for c, _ in LOADED_FROM] + ["loaded_at"]
+MALFORMED_COLUMNS = ["source_file", "line_no", "line_text", "n_fields", "expected_fields"]
 
 
 def is_ticket_file(name: Column) -> Column:
@@ -108,9 +110,11 @@ def _field(name: str) -> Column:
     return F.try_element_at(F.col("fields"), pos)
 
 
-def loaded_rows(parsed: DataFrame) -> DataFrame:
-    """Rows of the ticket table from well-formed lines with the header's field count."""
-    ok = parsed.where(F.col("n_fields") == F.col("width"))
+def _is_good() -> Column:
+    return F.coalesce(F.col("n_fields") == F.col("width"), F.lit(False))
+
+
+def _ticket_columns() -> list[Column]:
     cols = [F.col("file_name").alias("source_file"), F.col("line_no")]
     for out, src in LOADED_FROM:
         v = _field(src)
@@ -120,13 +124,20 @@ def loaded_rows(parsed: DataFrame) -> DataFrame:
             v = F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double"))
         cols.append(v.alias(out))
     cols.append(F.col("arrived_at").alias("loaded_at"))
-    return ok.select(*cols)
+    return cols
+
+
+def loaded_rows(parsed: DataFrame) -> DataFrame:
+    """Rows of the ticket table from well-formed lines with the header's field count."""
+    return parsed.where(_is_good()).select(*_ticket_columns())
+
+
+def _malformed_columns() -> list[Column]:
+    return [F.col("text").alias("line_text"), F.col("n_fields"), F.col("width").cast("int").alias("expected_fields")]
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
-    bad = parsed.where(F.col("n_fields").isNull() | (F.col("n_fields") != F.col("width")))
-    return bad.select(F.col("file_name").alias("source_file"), "line_no", F.col("text").alias("line_text"),
-                      "n_fields", F.col("width").cast("int").alias("expected_fields"))
+    return parsed.where(~_is_good()).select(F.col("file_name").alias("source_file"), "line_no", *_malformed_columns())
 
 
 def manifest(lines: DataFrame, status_table: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -134,8 +145,7 @@ def manifest(lines: DataFrame, status_table: DataFrame, parsed: DataFrame) -> Da
     files = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"),
                                            F.min("arrived_at").alias("arrived_at"))
     counts = parsed.groupBy("file_name").agg(
-        F.count_if(F.col("n_fields") == F.col("width")).alias("n_rows"),
-        F.count_if(F.col("n_fields").isNull() | (F.col("n_fields") != F.col("width"))).alias("n_bad"))
+        F.count_if(_is_good()).alias("n_rows"), F.count_if(~_is_good()).alias("n_bad"))
     out = files.join(status_table.select("file_name", "status", "reason"), "file_name", "left") \
                .join(counts, "file_name", "left")
     ticket = is_ticket_file(F.col("file_name"))
@@ -152,17 +162,28 @@ def manifest(lines: DataFrame, status_table: DataFrame, parsed: DataFrame) -> Da
 
 
 class DropLoad:
-    """The pieces of one load over a set of drop lines, built lazily and shared."""
+    """The pieces of one load over a set of drop lines, built lazily and shared.
+
+    With ``keep_headers`` the header table is written at once.  It has one row for each file, so
+    Spark then knows its size and can broadcast it to the lines.
+    """
 
-    def __init__(self, lines: DataFrame) -> None:
+    def __init__(self, lines: DataFrame, keep_headers: bool = False) -> None:
         self.lines = lines
         self.headers = header_fields(lines)
         self.status = header_status(self.headers)
+        if keep_headers:
+            self.status = materialise(self.status)
         self.parsed = parsed_data_lines(lines, self.status)
 
     def rows(self) -> DataFrame:
         return loaded_rows(self.parsed)
 
+    def all_lines(self, good: str) -> DataFrame:
+        """Tickets and malformed lines in one table; the column named ``good`` tells them apart."""
+        text, *sizes = _malformed_columns()
+        return self.parsed.select(*_ticket_columns(), F.when(~_is_good(), text).alias("line_text"), *sizes, _is_good().alias(good))
+
     def rejected(self) -> DataFrame:
         return (self.status.where(F.col("status") == "rejected").select("file_name", "reason")
                 .join(self.lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")), "file_name"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from recordflow.config import DROP_HEADER, DROP_KEYWORD
@@ -12,6 +14,7 @@ from recordflow.functions.text import ascii_fold
 from recordflow.operators.places import nearest_points
 from recordflow.plans import drops, learning
 from recordflow.runtime import read_table
+from recordflow.sources import tickettable
 from recordflow.sources.tickettable import TicketTable
 from recordflow.streaming import drops as drop_stream
 from recordflow.streaming import monthly
@@ -45,6 +48,62 @@ def test_deliveries_of_files_with_even_line_counts_add_up(spark):
     assert sorted(r["file_name"] for r in table.read("manifest").collect()) == names
 
 
+def _delivery(spark, *names):
+    """Made-up drops: a header, one ticket and one line that lacks fields; names without the keyword are skipped."""
+    lines = [",".join(DROP_HEADER), ",".join(["t", *["x"] * (len(DROP_HEADER) - 1)]), "x,y"]
+    rows = [(name, i, bytearray((line if "bad" not in name else "a,b").encode()), dt.datetime(2024, 1, 1)) for name in names for i, line in enumerate(lines, 1)]
+    return spark.createDataFrame(rows, drop_stream.DROP_LINE_SCHEMA)
+
+
+def _state(table):
+    return {part: sorted(map(str, table.read(part).collect())) for part in ("tickets", "malformed", "rejected", "manifest")}
+
+
+def _files_below(root):
+    return sorted(os.path.join(d, f) for d, _, names in os.walk(root) for f in names)
+
+
+@pytest.mark.parametrize("step", ["all_lines", "manifest", "_finish"])
+def test_load_that_fails_at_any_write_changes_nothing(spark, monkeypatch, step):
+    table = TicketTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    names = [f"{DROP_KEYWORD}_{k}.csv" for k in ("a", "bad", "c")]
+    table.append(_delivery(spark, *names[:2], "notes.txt"))
+    before = _state(table)
+    assert [len(before[p]) for p in ("tickets", "malformed", "rejected", "manifest")] == [1, 1, 1, 3]
+
+    def fail(*args):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as broken:
+        broken.setattr({"all_lines": tickettable.DropLoad, "manifest": tickettable, "_finish": TicketTable}[step], step, fail)
+        with pytest.raises(OSError):
+            table.append(_delivery(spark, *names, "notes.txt"))
+    assert _state(table) == before
+    table.append(_delivery(spark, *names, "notes.txt"))
+    after = _state(table)
+    assert [len(after[p]) for p in ("tickets", "malformed", "rejected", "manifest")] == [2, 2, 1, 4]
+    files = _files_below(table.root)
+    assert table.append(_delivery(spark, *names, "notes.txt")) is None and _files_below(table.root) == files
+
+
+def test_load_that_another_overtakes_starts_again(spark, monkeypatch):
+    table = TicketTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    names = [f"{DROP_KEYWORD}_{k}.csv" for k in "ab"]
+    finish, other = TicketTable._finish, []
+
+    def overtaken(self, name, number):
+        if not other:
+            other.append(name)
+            TicketTable(spark, table.root).append(_delivery(spark, names[0]))
+        return finish(self, name, number)
+
+    monkeypatch.setattr(TicketTable, "_finish", overtaken)
+    table.append(_delivery(spark, *names))
+    assert len(table.loads()) == 2 and table.read().count() == 2 and table.read("manifest").count() == 2
+    with pytest.raises(ValueError):
+        table.start_from(table.read().drop("_load"))
+
+
 def test_training_fits_anew_and_scoring_does_not(spark, small):
     root = learning.job_dir(spark, small, "category_model")
     learning.category_model(spark, small)
