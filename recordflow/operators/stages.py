@@ -4,10 +4,8 @@
                           fillable (NULL share at most a threshold) and their modes.
 * ``FrequencyEncoder`` -- learns each value's share of the fitting rows (NULL is a value)
                           and appends ``<col>_freq``; unseen values get 0.0, NULL, or drop.
-* ``ArrayToVector`` / ``VectorToArray`` -- bridge between ``array<double>`` feature
-                          columns and MLlib vectors.
 
-Both learned models persist through ``PipelineModel.save``: parameters as JSON
+Both models persist through ``PipelineModel.save``: parameters as JSON
 metadata, the share table as Parquet beside it.
 """
 
@@ -16,10 +14,9 @@ from __future__ import annotations
 import json
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol
+from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable,
                              DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter)
 from pyspark.sql import DataFrame, SparkSession
@@ -92,15 +89,21 @@ class ModeImputerModel(Model, _ImputerParams, DefaultParamsReadable, DefaultPara
                            for c in df.columns])
 
 
+#: Most values of a column that every task gets, and the share from which a value of a larger column is sent too.
+BROADCAST_VALUES, FREQUENT_SHARE = 50_000, 0.001
+
+
 class _EncoderParams(HasInputCols):
     unseen = Param(Params._dummy(), "unseen", "what an unseen value gets: zero, null or drop",
                    typeConverter=TypeConverters.toString)
     suffix = Param(Params._dummy(), "suffix", "suffix of the appended share columns",
                    typeConverter=TypeConverters.toString)
+    largeCols = Param(Params._dummy(), "largeCols", "columns with too many values to send to every task",
+                      typeConverter=TypeConverters.toListString)
 
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(unseen="zero", suffix="_freq")
+        self._setDefault(unseen="zero", suffix="_freq", largeCols=[])
 
 
 class FrequencyEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -122,14 +125,18 @@ class FrequencyEncoder(Estimator, _EncoderParams, DefaultParamsReadable, Default
                                       suffix=self.getOrDefault("suffix"))
         model._folder = new_folder(df.sparkSession, "shares")
         value_shares(df, cols).write.partitionBy("column_name").parquet(model._folder)
+        sizes = model.shares.groupBy("column_name").count().where(F.col("count") > BROADCAST_VALUES)
+        model._set(largeCols=sorted(row["column_name"] for row in sizes.collect()))
         return self._copyValues(model)
 
 
 class FrequencyEncoderModel(Model, _EncoderParams, MLReadable, MLWritable):
-    """Appends the learned shares, one join for each column.
+    """Appends the learned shares.
 
-    A column's shares are a table of known size: Spark broadcasts the small ones and shuffles
-    for the others, where adaptive execution splits the tasks of very frequent values.
+    A column with at most ``BROADCAST_VALUES`` values takes one broadcast join.  Of a larger one,
+    such as streets, only the values that hold at least ``FREQUENT_SHARE`` of the rows are
+    broadcast, of which there can't be many.  The rest takes a join on rare values; rows that are
+    done already get a key of their own there, so no frequent value gathers in one task.
     """
 
     @keyword_only
@@ -152,16 +159,27 @@ class FrequencyEncoderModel(Model, _EncoderParams, MLReadable, MLWritable):
     def _transform(self, df: DataFrame) -> DataFrame:
         unseen, suffix = self.getOrDefault("unseen"), self.getOrDefault("suffix")
         out = df
+        large = set(self.getOrDefault("largeCols"))
         for c in self.getInputCols():
-            lookup = self.column_shares(c).select(F.col("value").alias(f"_v_{c}"), F.col("share").alias(f"_s_{c}"))
-            out = out.join(lookup, out[c].eqNullSafe(lookup[f"_v_{c}"]),
-                           "inner" if unseen == "drop" else "left")
-            share = F.col(f"_s_{c}")
+            shares = self.column_shares(c).select(F.col("value").alias("_value"), F.col("share").alias("_share"))
+            frequent = shares.where(F.col("_share") >= FREQUENT_SHARE) if c in large else shares
+            how = "inner" if unseen == "drop" and c not in large else "left"
+            out = out.join(F.broadcast(frequent), out[c].eqNullSafe(frequent["_value"]), how).drop("_value").withColumnRenamed("_share", c + suffix)
+            if c in large:
+                out = self._with_rare_shares(out, c, c + suffix, shares.where(F.col("_share") < FREQUENT_SHARE))
+                out = out.where(F.col(c + suffix).isNotNull()) if unseen == "drop" else out
             if unseen == "zero":
-                share = F.coalesce(share, F.lit(0.0))
-            out = out.withColumn(c + suffix, share).drop(f"_v_{c}", f"_s_{c}")
+                out = out.withColumn(c + suffix, F.coalesce(c + suffix, F.lit(0.0)))
         return out
 
+    def _with_rare_shares(self, rows: DataFrame, column: str, share: str, rare: DataFrame) -> DataFrame:
+        # Texts start with "=", so that neither NULL nor the keys of rows that are done equal one.
+        named = lambda value: F.coalesce(F.concat(F.lit("="), value), F.lit("null"))
+        done = F.concat(F.lit("#"), F.xxhash64(*self.getInputCols()).cast("string"))
+        rows = rows.withColumn("_key", F.when(F.col(share).isNull(), named(F.col(column))).otherwise(done))
+        rare = rare.select(named(F.col("_value")).alias("_key"), "_share")
+        return rows.join(rare, "_key", "left").withColumn(share, F.coalesce(share, "_share")).drop("_key", "_share")
+
     def write(self) -> MLWriter:
         return _ShareModelWriter(self)
 
@@ -191,23 +209,3 @@ class _ShareModelReader(MLReader):
         DefaultParamsReader.getAndSetParams(instance, metadata)
         instance._folder = f"{path}/shares"
         return instance
-
-
-class ArrayToVector(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    @keyword_only
-    def __init__(self, *, inputCol=None, outputCol=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(self.getOutputCol(), array_to_vector(F.col(self.getInputCol())))
-
-
-class VectorToArray(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    @keyword_only
-    def __init__(self, *, inputCol=None, outputCol=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(self.getOutputCol(), vector_to_array(F.col(self.getInputCol())))

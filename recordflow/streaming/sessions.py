@@ -1,108 +1,65 @@
 """Chat sessions maintained over a stream of arriving turns.
 
-Turns can arrive minutes late and out of order, so a late turn may split or merge
-sessions already reported.  Per conversation, the stream keeps the turn times in the
-checkpointed state store (``applyInPandasWithState``) and, whenever turns arrive,
-re-derives that conversation's sessions and emits them whole.  The latest emission per
-conversation is its current list, equal to the batch sessionization.
+Turns can arrive late and out of order, and a late turn may join sessions that were apart.
+Joining works on parts of sessions just as on single turns: parts whose pause is within the gap
+become one.  So each micro-batch only stores the parts that its own turns form, and reading the
+sessions joins the parts of all batches.  The stream keeps no state, turns of any delay count,
+and a replayed batch replaces its own parts.
 """
 
 from __future__ import annotations
 
-import json
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from recordflow.streaming.common import BATCH_COL, read_batches, run_available, write_batch
 
+GAP_MINUTES = 60
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-OUT_SCHEMA = "conv_id long, session_no int, start_us long, end_us long, n_turns long, n_user_turns long"
-STATE_SCHEMA = "turns string"
-
-
-def split_sessions(times: list[tuple[int, int, bool]], gap_us: int) -> list[tuple]:
-    """``(ts_us, turn, is_user)`` sorted by time then turn -> sessions as
-    ``(session_no, start, end, n_turns, n_user_turns)``; a gap above ``gap_us`` splits."""
-    out, prev = [], None
-    for ts, _, user in times:
-        if prev is None or ts - prev > gap_us:
-            out.append([len(out) + 1, ts, ts, 0, 0])
-        s = out[-1]
-        s[2] = ts
-        s[3] += 1
-        s[4] += int(user)
-        prev = ts
-    return [tuple(s) for s in out]
-
-
-def _updater(gap_us: int, expire: bool):
-    def update(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        turns = json.loads(state.get[0]) if state.exists else {}
-        for pdf in pdfs:
-            for rec in pdf.itertuples(index=False):
-                turns[str(int(rec.turn))] = [int(rec.ts_us), bool(rec.is_user), int(rec.ev_us)]
-        state.update((json.dumps(turns, sort_keys=True),))
-        if expire:
-            last_ms = max(v[2] for v in turns.values()) // 1000 + gap_us // 1000
-            state.setTimeoutTimestamp(max(last_ms, state.getCurrentWatermarkMs() + 1))
-        ordered = sorted((v[0], int(t), v[1]) for t, v in turns.items())
-        rows = [(int(key[0]),) + s for s in split_sessions(ordered, gap_us)]
-        yield pd.DataFrame(rows, columns=["conv_id", "session_no", "start_us", "end_us", "n_turns", "n_user_turns"])
-    return update
-
-
-def session_updates(turns: DataFrame, gap_minutes: int = 60, retention_minutes: int | None = None) -> DataFrame:
-    """Per-conversation session lists, re-emitted whenever a conversation gets turns.
-
-    Without ``retention_minutes`` every conversation's turn times stay in the state store,
-    so a turn arriving at any delay is merged exactly.  With it, a conversation's state is
-    dropped once the event-time watermark (latest turn time minus the retention) passes
-    its last turn plus the gap; turns arriving later than that start afresh.
-    """
-    expire = retention_minutes is not None
-    rows = turns.select("conv_id", "turn", F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, ts)").alias("ts_us"),
-                        (F.col("sender") == "user").alias("is_user"), F.col("ts").cast("timestamp").alias("event_ts"))
-    rows = rows.withColumn("ev_us", F.unix_micros("event_ts"))
-    if expire:
-        rows = rows.withWatermark("event_ts", f"{retention_minutes} minutes")
-    timeout = GroupStateTimeout.EventTimeTimeout if expire else GroupStateTimeout.NoTimeout
-    return rows.groupBy("conv_id").applyInPandasWithState(
-        _updater(gap_minutes * 60 * 1_000_000, expire), OUT_SCHEMA, STATE_SCHEMA, "update", timeout)
+PART_SCHEMA = "conv_id bigint, start_us bigint, end_us bigint, turns array<bigint>"
+
 
+def turn_parts(turns: DataFrame) -> DataFrame:
+    """Each turn as a part of a session; ``turns`` holds twice its number, plus one if the user sent it."""
+    time = F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, ts)")
+    code = F.col("turn").cast("bigint") * 2 + (F.col("sender") == "user").cast("bigint")
+    return turns.select(F.col("conv_id").cast("bigint"), time.alias("start_us"), time.alias("end_us"), F.array(code).alias("turns"))
+
+
+def merge_parts(parts: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Join parts of a conversation that are at most ``gap_minutes`` apart; ``session_no`` counts them by time.
+
+    Parts that begin within one stretch of that length always belong together.  They are joined
+    first, wherever they are, so even a very long conversation brings few rows to one task.
+    """
+    gap = gap_minutes * 60_000_000
+    joined = lambda rows, *keys: rows.groupBy("conv_id", *keys).agg(
+        F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"), F.array_distinct(F.flatten(F.collect_set("turns"))).alias("turns"))
+    near = joined(parts, F.floor(F.col("start_us") / gap).alias("stretch"))
+    order = Window.partitionBy("conv_id").orderBy("start_us")
+    before = F.max("end_us").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start_us") - before > gap, F.lit(True)).cast("int")
+    numbered = near.withColumn("begins", begins).withColumn("session_no", F.sum("begins").over(order).cast("int"))
+    return joined(numbered, "session_no")
 
-def run_sessions(turns: DataFrame, out_dir: str, checkpoint: str, gap_minutes: int = 60,
-                 retention_minutes: int | None = None):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/sessions", batch_id)
 
-    updates = session_updates(turns, gap_minutes, retention_minutes)
-    return run_available(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+def store_batch(turns: DataFrame, out_dir: str, batch_id: int, gap_minutes: int = GAP_MINUTES) -> None:
+    parts = merge_parts(turn_parts(turns), gap_minutes)
+    write_batch(parts.select("conv_id", "start_us", "end_us", "turns"), f"{out_dir}/sessions", batch_id)
 
 
-def _from_micros(c: str):
-    return F.expr(f"timestampadd(MICROSECOND, {c}, {EPOCH})")
+def run_sessions(turns: DataFrame, out_dir: str, checkpoint: str, gap_minutes: int = GAP_MINUTES):
+    store = lambda batch, batch_id: store_batch(batch, out_dir, batch_id, gap_minutes)
+    return run_available(turns.writeStream.foreachBatch(store), checkpoint)
 
 
-def current_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each conversation's sessions from its latest emission."""
-    rows = read_batches(spark, f"{out_dir}/sessions", OUT_SCHEMA)
-    latest = rows.withColumn("_last", F.max(BATCH_COL).over(Window.partitionBy("conv_id")))
-    return (latest.where(F.col(BATCH_COL) == F.col("_last"))
-                  .select(F.col("conv_id").cast("bigint"), F.col("session_no").cast("int"),
-                          _from_micros("start_us").alias("session_start"),
-                          _from_micros("end_us").alias("session_end"),
-                          F.col("n_turns").cast("bigint"), F.col("n_user_turns").cast("bigint")))
+def _from_micros(name: str) -> Column:
+    return F.expr(f"timestampadd(MICROSECOND, {name}, {EPOCH})")
 
 
-# The per-group functions run in Python workers, which need not have this package
-# installed: ship them (and the constants they use) by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def current_sessions(spark: SparkSession, out_dir: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """All sessions of the turns that have arrived so far; ``gap_minutes`` is that of the stream."""
+    parts = read_batches(spark, f"{out_dir}/sessions", PART_SCHEMA).drop(BATCH_COL)
+    return merge_parts(parts, gap_minutes).select(
+        "conv_id", "session_no", _from_micros("start_us").alias("session_start"), _from_micros("end_us").alias("session_end"),
+        F.size("turns").cast("bigint").alias("n_turns"), F.size(F.filter("turns", lambda t: t % 2 == 1)).cast("bigint").alias("n_user_turns"))

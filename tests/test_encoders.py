@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from recordflow.operators import profile
+from recordflow.operators import profile, stages
 from recordflow.operators.learning import label_index
 from recordflow.operators.stages import FrequencyEncoder, ModeImputer
 
@@ -33,6 +34,33 @@ def test_own_shares(spark):
     assert own == {0: 0.2, 1: 0.4, 2: 0.4, 3: 0.2, 4: 0.2}
 
 
+@pytest.mark.parametrize("unseen", ["zero", "null", "drop"])
+def test_large_columns_get_the_same_shares(spark, monkeypatch, unseen):
+    train = ["hot"] * 600 + [None] * 3 + ["", "null", "="] + [f"street {i}" for i in range(300)] * 2
+    vals = ["hot"] * 50 + [None, "", "null", "=", "street 7", "new street", "hot"]
+    small = _shares(spark, unseen, train, vals)
+    monkeypatch.setattr(stages, "BROADCAST_VALUES", 10)
+    monkeypatch.setattr(stages, "FREQUENT_SHARE", 0.01)
+    assert _shares(spark, unseen, train, vals) == small
+
+
+def test_a_frequent_value_of_a_large_column_spreads_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(stages, "BROADCAST_VALUES", 10)
+    rows = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("s"), F.col("id").cast("string"))).alias("c"),
+                                      F.col("id").cast("string").alias("d"))
+    model = FrequencyEncoder(inputCols=["c", "d"]).fit(rows)
+    assert model.getOrDefault("largeCols") == ["c", "d"]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        for k, v in zip(before, ("-1", "false")):
+            spark.conf.set(k, v)
+        sizes = [r["count"] for r in model.transform(rows).where("c = 'hot'").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert max(sizes) < 2 * min(sizes) and sum(sizes) == 10_000
+
+
 def test_modes_ties_and_label_order(spark):
     df = spark.createDataFrame([(v,) for v in "babac"], "c string")
     modes = profile.column_modes(df, ["c"]).collect()[0]

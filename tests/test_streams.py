@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from collections import Counter
 
@@ -74,7 +75,6 @@ def test_session_stream_equals_batch_with_late_turns(spark, odd):
 
 
 def test_sessions_split_on_more_than_the_gap(spark):
-    import datetime as dt
     t0 = dt.datetime(2024, 6, 1, 10, 0, 0)
     rows = [(1, 1, t0, "user", "a"), (1, 2, t0 + dt.timedelta(hours=1), "bot", "b"),
             (1, 3, t0 + dt.timedelta(hours=2, seconds=1), "user", "c"), (1, 3, t0 + dt.timedelta(hours=2, seconds=1), "user", "c")]
@@ -101,12 +101,22 @@ def test_replayed_batch_after_a_crash_adds_no_rows(spark, small):
     assert _rows(drop_stream.loaded_tickets(spark, f"{base}/out")) == before
 
 
-def test_session_stream_with_retention_equals_batch_when_lateness_fits(spark, small):
-    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    turns = read_table_in_order(spark, small, "chat_turns")
-    keyed = turns.withColumn("_o", F.monotonically_increasing_id())
-    for wave in _waves(keyed, "_o"):
-        wave.write.mode("append").parquet(f"{base}/landing")
-        stream = spark.readStream.schema(turns.schema).parquet(f"{base}/landing")
-        session_stream.run_sessions(stream, f"{base}/out", f"{base}/ckpt", retention_minutes=60 * 24 * 365)
-    assert _rows(session_stream.current_sessions(spark, f"{base}/out")) == _rows(sessions(turns))
+def test_turns_of_any_delay_merge_and_replays_add_nothing(spark):
+    at = lambda minutes: dt.datetime(2024, 6, 1, 10) + dt.timedelta(minutes=minutes)
+    schema = "conv_id bigint, turn int, ts timestamp_ntz, sender string, text string"
+    # Made-up turns: the third delivery closes the pause between the first two, a year later.
+    deliveries = [[(1, 1, at(0), "user", "a"), (1, 2, at(1), "bot", "b"), (2, 1, at(0), "user", "a")],
+                  [(1, 4, at(115), "user", "d"), (2, 2, at(60), "bot", "b"), (1, 1, at(0), "user", "a")],
+                  [(1, 5, at(60 * 24 * 365), "user", "e"), (1, 3, at(58), "user", "c")]]
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for number, rows in enumerate(deliveries):
+        for _ in range(2):
+            session_stream.store_batch(spark.createDataFrame(rows, schema), out, number)
+        everything = spark.createDataFrame([row for part in deliveries[:number + 1] for row in part], schema)
+        assert _rows(session_stream.current_sessions(spark, out)) == _rows(sessions(everything))
+
+
+def test_session_stream_runs_no_python_workers(spark):
+    turns = spark.createDataFrame([], "conv_id bigint, turn int, ts timestamp_ntz, sender string, text string")
+    plan = session_stream.merge_parts(session_stream.turn_parts(turns), 1)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan and "Arrow" not in plan
