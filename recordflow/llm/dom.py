@@ -8,13 +8,16 @@ from dataclasses import dataclass, field
 
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
                    "h1 h2 h3 h4 h5 h6 header hgroup html li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split())
+#: Attributes up to the end of a tag.  As in browsers, a quote only opens a value right after ``=``;
+#: anywhere else, as in ``title=Ann's``, it is an ordinary character.
+_REST = r"(?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)|[^>])*+"
 #: The content of ``hidden`` elements is never running text of the page.  Custom elements such as
 #: ``<svg-icon>`` are none of them, and an ``<svg/>`` that closes itself has no content.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
-    r"|<(?P<hidden>script|style|template|noscript|title|textarea|select|button|svg|iframe|object)(?=[\s/>])[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
-_NAMES = re.compile(r"(?:^|\s)(class|id|role|data-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){_REST}(?<=/)>"
+    rf"|<(?P<hidden>script|style|template|noscript|title|textarea|select|button|svg|iframe|object)(?=[\s/>]){_REST}>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>{_REST})>|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
+_NAMES = re.compile(r"(?:^|[\s\"'/])(class|id|role|data-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 #: An element that starts ends an open one of these kinds, up to the container given.
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -30,10 +33,12 @@ class Tree:
     label: list[str] = field(default_factory=list)
     text: list[str] = field(default_factory=list)
     linked: list[float] = field(default_factory=list)
+    length: int = 0  # of all text
 
     def add(self, parent: int, tag: str, names: str = "", label: str = "", text: str = "", linked: float = 0.0) -> int:
         for column, value in zip((self.parent, self.tag, self.names, self.label, self.text, self.linked), (parent, tag, names, label, text, linked)):
             column.append(value)
+        self.length += len(text)
         return len(self.tag) - 1
 
 

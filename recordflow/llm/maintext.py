@@ -29,7 +29,7 @@ NAME_KINDS = {
 _KIND_OF = {word: kind for kind, words in NAME_KINDS.items() for word in words.split()}
 _PARTS = re.compile(r"[a-z]+")
 _NUMBER = {name: i for i, name in enumerate(
-    ["any element", "any text", *sorted(BLOCKS), *(f"named {k}" for k in NAME_KINDS), *(f"length {i}" for i in range(8)), *(f"linked {i}" for i in range(4)), "sentence"])}
+    ["any element", "any text", *sorted(BLOCKS), *(f"named {k}" for k in NAME_KINDS), *(f"length {i}" for i in range(8)), *(f"linked {i}" for i in range(4)), "sentence", "only text"])}
 #: Pages whose messages are passed together.
 PAGES_AT_ONCE = 64
 
@@ -49,7 +49,7 @@ def node_features(tree: Tree, node: int) -> tuple[int, ...]:
     if not text:
         return _element_features(tree.tag[node], tree.names[node])
     return (_NUMBER["any text"], _NUMBER[f"length {min(7, len(text).bit_length() // 2)}"], _NUMBER[f"linked {min(3, int(4 * tree.linked[node]))}"],
-            *[_NUMBER["sentence"]] * (text[-1] in ".!?…\"'”"))
+            *[_NUMBER["sentence"]] * (text[-1] in ".!?…\"'”"), *[_NUMBER["only text"]] * (len(text) == tree.length))
 
 
 class Forest:

@@ -43,11 +43,15 @@ def labelled_pages(count: int = 400, seed: int = 3) -> list[str]:
         return part.replace(" ", ' data-label="0" ', 1) if " " in part.split(">")[0] else part.replace(">", ' data-label="0">', 1)
 
     pages = []
-    for _ in range(count):
-        body = [fill('<h1>{short}</h1>')] * rng.randint(0, 1) + [fill(rng.choice(BODY)) for _ in range(rng.randint(1, 12))]
+    for number in range(count):
+        bare = number % 4 == 0  # the article lies in the page's body itself, sometimes without any element
+        body = [fill('<h1>{short}</h1>')] * rng.randint(0, 1) + [fill(rng.choice(BODY + ['{long}', '{long}<br>{long}'] * 2 * bare)) for _ in range(rng.randint(1, 12))]
         for part in rng.sample(WITHIN, rng.choice([0, 0, 1, 2])):
             body.insert(rng.randint(1, len(body)), fill(marked(part)))
-        main = rng.choice(MAIN).format("".join(body)).replace(">", ' data-label="1">', 1)
-        before, after = ("".join(fill(p) for p in rng.sample(kind, rng.randint(0, 4))) for kind in (BEFORE, AFTER))
-        pages.append(f'<html><body data-label="0">{before}{main}{after}</body></html>')
+        main = "".join(body) if bare else rng.choice(MAIN).format("".join(body)).replace(">", ' data-label="1">', 1)
+        before, after = ("".join(fill(marked(p)) for p in rng.sample(kind, rng.randint(0, 4))) for kind in (BEFORE, AFTER))
+        if number % 16 == 0:  # nothing but text
+            pages.append(f'<{rng.choice(["html", "body"])} data-label="1">{fill("{long}")}')
+            continue
+        pages.append(f'<html><body data-label="{int(bare)}">{before}{main}{after}</body></html>')
     return pages
