@@ -18,8 +18,8 @@ from recordflow.runtime import reliable_checkpoint
 
 #: Headers that a not-modified answer may update in the stored response.
 PERMITTED = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
-#: Query parameters that do not name another resource.
-TRACKING = r"(?i)(^|&)(utm_[a-z]+|gclid|fbclid|ref)=[^&]*"
+#: Query parameters that only track visitors.  Others, such as ``ref``, may name another resource.
+TRACKING = r"(?i)(^|&)(utm_[a-z]+|gclid|fbclid)=[^&]*"
 
 
 def canonical_url(url: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import numpy as np
 
@@ -61,3 +62,19 @@ def test_revisits_take_the_latest_earlier_response(spark):
     busy = spark.createDataFrame([(i, "response" if i % 50 == 0 else "revisit", "http://a.org", dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i), None, None)
                                   for i in range(2000)], schema)
     assert resolve_revisits(busy).where("refers_to <> record_id - record_id % 50 or status <> 'resolved'").count() == 0
+
+
+def test_revisits_of_random_captures_equal_a_plain_search(spark):
+    rng = random.Random(9)
+    schema = "record_id bigint, record_type string, url string, captured_at timestamp, payload_digest string, headers array<struct<name:string,value:string>>"
+    pages = ["http://a.org/x", "http://a.org/x?ref=main", "http://a.org/x?ref=dev", "http://a.org/x?id=1&utm_source=q", "http://b.org/"]
+    plain = dict(zip(pages, ["x", "x main", "x dev", "x 1", "b"])) | {"https://www.a.org/x?id=1#top": "x 1", "//B.org": "b"}
+    rows = [(i, rng.choice(["response", "revisit"]), rng.choice(list(plain)), dt.datetime(2024, 1, 1, rng.randrange(20)), rng.choice(["d1", "d2", None]), None) for i in range(600)]
+    expected = {}
+    for i, kind, url, at, digest, _ in rows:
+        if kind == "revisit":
+            stored = max(((t, j, d) for j, k, u, t, d, _ in rows if k == "response" and plain[u] == plain[url] and (t, j) < (at, i)), default=None, key=lambda r: r[:2])
+            changed = stored and digest and stored[2] and digest != stored[2]
+            expected[i] = ("missing", None) if not stored else ("changed", None) if changed else ("resolved", stored[1])
+    found = {r["record_id"]: (r["status"], r["refers_to"]) for r in resolve_revisits(spark.createDataFrame(rows, schema)).collect()}
+    assert found == expected
