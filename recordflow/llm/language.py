@@ -14,9 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
 
-from recordflow.llm.subwords import bounded_sample, hashed_grams, id_remainder, letters
+from recordflow.llm.subwords import add_columns, bounded_sample, hashed_grams, id_remainder, letters
 
 GRAMS, BITS, DIMENSIONS = (3, 4), 16, 16
 #: Most labelled rows the model is trained on, in equal parts per language.
@@ -111,17 +110,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text counts as empty.  Existing columns of these names are replaced.
     """
-    new = ("lang_pred", "score", "rejected")
-    kept = [f for f in docs.schema.fields if f.name not in new]
-    schema = StructType([*kept]).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    def found(texts: list[str | None]) -> list[pa.Array]:
+        columns = list(zip(*[model.predict(t or "") for t in texts])) or [[], [], []]
+        return [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.bool_()))]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(zip(*[model.predict(t or "") for t in batch.column("text").to_pylist()])) or [[], [], []]
-            yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + [pa.array(c, t) for c, t in zip(found, (pa.string(), pa.float64(), pa.bool_()))],
-                                             [f.name for f in kept] + list(new))
-
-    return docs.select([f.name for f in kept]).mapInArrow(run, schema)
+    return add_columns(docs, ("text",), "lang_pred string, score double, rejected boolean", found)
 
 
 def held_out() -> F.Column:

@@ -2,29 +2,33 @@
 
 One classifier sees only the text, the other only what surrounds it: source, language, length
 and layout.  In each round both label the unlabelled texts they are surest of, and each
-learns from the other's labels.  Their calibrated scores are added up at the end.
+learns from the other's labels.  Every unlabelled text is scored in each round; only those that
+are labelled, a fixed number, reach the driver.  The calibrated scores are added up at the end.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
 
 from recordflow.llm.logistic import calibrate, fit_logistic, score_rows, sigmoid
-from recordflow.llm.subwords import bounded_sample, hashed_grams, raw_bytes
+from recordflow.llm.subwords import add_columns, bounded_sample, hashed_grams, raw_bytes
+from recordflow.runtime import reliable_checkpoint
 
 GRAM, TEXT_BITS, PAGE_BITS = 3, 16, 12
-#: Most labelled and most unlabelled rows to learn from.
-LABELLED_ROWS, UNLABELLED_ROWS = 3000, 3000
+#: Most rows with given labels to learn from.
+LABELLED_ROWS = 3000
 ROUNDS = 3
-#: Share of the unlabelled rows that each view labels for the other in a round.
-SHARED = 0.1
+#: Different texts that each view labels for the other in a round.
+SHARED = 300
 
 
 def text_features(text: str) -> np.ndarray:
@@ -54,49 +58,80 @@ class QualityModel:
         return float(sigmoid(sum(odds) - self.prior))
 
 
+Features = tuple[np.ndarray, np.ndarray]
+
+
+def _both_features(text: str | None, source: str | None, lang: str | None) -> Features:
+    return text_features(text or ""), page_features(text or "", source, lang)
+
+
+def _surest(free: DataFrame, fitted: list[tuple[np.ndarray, float]], counts: dict[str, int], used: list[set[int]]) -> list[list[tuple[int, Features, int]]]:
+    """For each view, the unlabelled texts it is surest of: key, features and label.
+
+    All texts are scored where they are.  Each batch passes on its surest ones by both views, at
+    most ``counts`` of each label, and so does the whole.  A text that occurs often counts once.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = {xxhash.xxh3_64_intdigest(repr(row).encode("utf-8", "replace")) >> 1: row for row in zip(*(c.to_pylist() for c in batch.columns))}
+            keys, features = list(rows), [_both_features(*row) for row in rows.values()]
+            out = []
+            for view, (weights, bias) in enumerate(fitted):
+                scores = score_rows([f[view] for f in features], weights, bias)
+                order = [i for i in np.argsort(scores, kind="stable").tolist() if keys[i] not in used[view]]
+                bad, good = order[:counts["bad"]], order[::-1][:counts["good"]]
+                out += [(view, 0, -scores[i], i) for i in bad if scores[i] < 0] + [(view, 1, scores[i], i) for i in good if scores[i] > 0]
+            columns = [[v for v, *_ in out], [y for _, y, *_ in out], [float(x) for _, _, x, _ in out], [keys[i] for *_, i in out],
+                       [features[i][0].tobytes() for *_, i in out], [features[i][1].tobytes() for *_, i in out]]
+            types = (pa.int32(), pa.int32(), pa.float64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["view", "label", "sure", "key", "text", "page"])
+
+    found = reliable_checkpoint(free.select("text", "source", "lang").mapInArrow(run, "view int, label int, sure double, key bigint, text binary, page binary"))
+    best = [found.where((F.col("view") == view) & (F.col("label") == label)).dropDuplicates(["key"]).orderBy(F.desc("sure"), "key").limit(counts[name])
+            for view, (label, name) in itertools.product((0, 1), enumerate(("bad", "good")))]
+    chosen: list[list[tuple[int, Features, int]]] = [[], []]
+    for r in functools.reduce(DataFrame.union, best).collect():
+        chosen[r["view"]].append((r["key"], (np.frombuffer(r["text"], np.int32), np.frombuffer(r["page"], np.int32)), r["label"]))
+    return chosen
+
+
 def fit_quality(rows: DataFrame, good_share: float | None = None) -> QualityModel:
     """Fit on rows ``text``, ``source``, ``lang``, ``quality`` (0, 1, or null where unlabelled).
 
-    The rows are a bounded sample that the driver can hold as features.  A fifth of the
-    labelled ones calibrates the views.  Without both classes all texts score alike.
-    ``good_share`` is the share of good texts outside the sample, to which scores are
-    calibrated; it defaults to the sample's own.
+    The labelled rows are a bounded sample that the driver can hold as features; the unlabelled
+    ones may be any number.  A fifth of the labelled ones calibrates the views.  Without both
+    classes all texts score alike.  ``good_share`` is the share of good texts outside the sample,
+    to which scores are calibrated; it defaults to the sample's own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [(text_features(t or "").tobytes(), page_features(t or "", s, l).tobytes())
-                    for t, s, l in zip(*(batch.column(i).to_pylist() for i in range(3)))]
-            a, b = zip(*made) if made else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary()), batch.column(3)], ["text", "page", "quality"])
-
-    found = rows.select("text", "source", "lang", F.col("quality").cast("int").alias("quality")).mapInArrow(run, "text binary, page binary, quality int").collect()
-    found = sorted(found, key=lambda r: (zlib.crc32(r["text"]), r["text"], r["page"]))
-    sizes = (1 << TEXT_BITS, 1 << PAGE_BITS)
-    known = [r for r in found if r["quality"] is not None]
-    unknown = [r for r in found if r["quality"] is None]
+            made = [_both_features(*row) for row in zip(*(batch.column(i).to_pylist() for i in range(3)))]
+            text, page = ([m[view].tobytes() for m in made] for view in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(text, pa.binary()), pa.array(page, pa.binary()), batch.column(3)], ["text", "page", "quality"])
+
+    rows = rows.select("text", "source", "lang", F.col("quality").cast("int").alias("quality"))
+    known = rows.where("quality is not null").mapInArrow(run, "text binary, page binary, quality int").collect()
+    known = sorted(known, key=lambda r: (zlib.crc32(r["text"]), r["text"], r["page"]))
     y = np.array([r["quality"] for r in known], float)
     mix = y.mean() if len(y) else 0.5
     rate = mix if good_share is None else good_share
     check = np.arange(len(known)) % 5 == 4
-    read = lambda part, view: [np.frombuffer(r[view], np.int32) for r in part]
-    views = [(read([r for r, c in zip(known, check) if not c], v), read([r for r, c in zip(known, check) if c], v), read(unknown, v)) for v in ("text", "page")]
-    given: list[dict[int, int]] = [{}, {}]  # labels that each view got from the other
-    fitted = []
+    read = lambda view, part: [np.frombuffer(r[view], np.int32) for r, c in zip(known, check) if c == part]
+    counts = {"good": min(SHARED - 1, max(1, round(SHARED * rate)))}
+    counts["bad"] = SHARED - counts["good"]
+    given: list[dict[int, tuple[np.ndarray, int]]] = [{}, {}]  # features and labels that each view got from the other
     for turn in range(ROUNDS + 1):
         fitted = []
-        for (train, _, free), extra, size in zip(views, given, sizes):
-            labels = np.r_[y[~check], np.array([*extra.values()], float)]
-            fitted.append(fit_logistic(train + [free[i] for i in extra], labels, size, l1=5e-4, keep=4096, steps=100))
-        if turn == ROUNDS or not unknown or len(set(y[~check].tolist())) < 2:
+        for view, (name, size) in enumerate((("text", 1 << TEXT_BITS), ("page", 1 << PAGE_BITS))):
+            extra = list(given[view].values())
+            labels = np.r_[y[~check], np.array([label for _, label in extra], float)]
+            fitted.append(fit_logistic(read(name, False) + [f for f, _ in extra], labels, size, l1=5e-4, keep=4096, steps=100))
+        if turn == ROUNDS or len(set(y[~check].tolist())) < 2:
             break
-        for k, (weights, bias) in enumerate(fitted):
-            scores = score_rows(views[k][2], weights, bias)
-            free = [i for i in np.argsort(scores, kind="stable").tolist() if i not in given[1 - k]]
-            n = int(SHARED * len(unknown))
-            high = max(1, round(n * rate))
-            given[1 - k] |= {i: 0 for i in free[:max(1, n - high)] if scores[i] < 0} | {i: 1 for i in free[-high:] if scores[i] > 0}
+        for view, found in enumerate(_surest(rows.where("quality is null"), fitted, counts, [set(given[1]), set(given[0])])):
+            given[1 - view] |= {key: (features[1 - view], label) for key, features, label in found}
     importance = np.where(y[check] > 0, rate / mix, (1 - rate) / (1 - mix)) if 0 < mix < 1 else None
-    out = tuple((w, b, *calibrate(score_rows(held, w, b), y[check], importance)) for (w, b), (_, held, _) in zip(fitted, views))
+    out = tuple((w, b, *calibrate(score_rows(read(name, True), w, b), y[check], importance)) for (w, b), name in zip(fitted, ("text", "page")))
     rate = np.clip(rate, 0.01, 0.99)
     return QualityModel(out, float(np.log(rate / (1 - rate))))
 
@@ -107,15 +142,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Null texts count as empty; null sources and languages are values of their own.  An
     existing column of that name is replaced.
     """
-    kept = [f for f in docs.schema.fields if f.name != "quality_score"]
-    schema = StructType([*kept]).add("quality_score", "double")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [model.score(t or "", s, l) for t, s, l in zip(*(batch.column(c).to_pylist() for c in ("text", "source", "lang")))]
-            yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + [pa.array(scores, pa.float64())], [f.name for f in kept] + ["quality_score"])
-
-    return docs.select([f.name for f in kept]).mapInArrow(run, schema)
+    scores = lambda *columns: [pa.array([model.score(t or "", s, l) for t, s, l in zip(*columns)], pa.float64())]
+    return add_columns(docs, ("text", "source", "lang"), "quality_score double", scores)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +151,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source", "lang")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     good_share = labels.agg(F.avg("quality")).first()[0]
-    free = docs.select("doc_id", F.lit(None).cast("int").alias("quality"), F.lit(0).alias("all")).join(labels.select("doc_id"), "doc_id", "left_anti")
-    chosen = bounded_sample(labels, "quality", "doc_id", LABELLED_ROWS).union(bounded_sample(free, "all", "doc_id", UNLABELLED_ROWS).select("doc_id", "quality"))
-    model = fit_quality(docs.join(F.broadcast(chosen), "doc_id"), good_share)
+    chosen = bounded_sample(labels, "quality", "doc_id", LABELLED_ROWS)
+    free = docs.join(labels.select("doc_id"), "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("int"))
+    model = fit_quality(docs.join(F.broadcast(chosen), "doc_id").unionByName(free), good_share)
     scored = score_quality(docs, model)
     return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("good"))

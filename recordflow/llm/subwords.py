@@ -1,9 +1,13 @@
-"""Hashed byte n-grams of whole texts, and bounded samples of labelled rows to learn from."""
+"""What text classifiers share: hashed byte n-grams, bounded samples of labelled rows, and new columns from whole texts."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import DataType, StructType
 
 _LETTERS = bytes(i if i >= 128 or chr(i).isalpha() else 32 for i in range(256))
 
@@ -31,6 +35,24 @@ def hashed_grams(data: np.ndarray, n: int, bits: int) -> np.ndarray:
     return (mixed >> np.uint32(32 - bits)).astype(np.int64)
 
 
+def add_columns(docs: DataFrame, reads: tuple[str, ...], new: str, compute: Callable[..., list[pa.Array]]) -> DataFrame:
+    """``docs`` with the columns of the schema ``new``, which ``compute`` makes from the values of the columns ``reads``.
+
+    Existing columns of the new names are replaced, in whatever case, as Spark can't tell cases apart.
+    """
+    added = DataType.fromDDL(new)
+    kept = [f for f in docs.schema.fields if f.name.lower() not in added.names]
+    places = [[f.name for f in kept].index(name) for name in reads]
+    names = [f.name for f in kept] + added.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, *compute(*(batch.column(i).to_pylist() for i in places))], names)
+
+    # Numbers as names, since a name may hold a dot.
+    return docs.select([F.col(f"`{f.name}`").alias(str(i)) for i, f in enumerate(kept)]).mapInArrow(run, StructType([*kept, *added.fields]))
+
+
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """CRC-32 of the id as text, modulo; a null id counts as the empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % modulus

@@ -1,4 +1,4 @@
-"""Toxicity of whole texts, without a penalty for naming a group of people.
+"""Toxicity of whole texts a penalty for naming a group of people.
 
 A sparse logistic regression looks at which five-byte sequences occur in a text.  While it is
 fitted, sentences of the labelled texts are paired with copies in which a term for one group
@@ -16,10 +16,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
 
 from recordflow.llm.logistic import Sets, calibrate, fit_logistic, score_rows, sigmoid
-from recordflow.llm.subwords import bounded_sample, hashed_grams, id_remainder, letters
+from recordflow.llm.subwords import add_columns, bounded_sample, hashed_grams, id_remainder, letters
 
 GRAM, BITS = 5, 18
 #: Most labelled rows the model is fitted on, half of them toxic where there are enough.
@@ -117,15 +116,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null text counts as empty.  Existing columns of these names are replaced.
     """
-    kept = [f for f in docs.schema.fields if f.name not in ("score", "predicted")]
-    schema = StructType([*kept]).add("score", "double")
+    def scored(texts: list[str | None]) -> list[pa.Array]:
+        scores = np.array([model.score(t or "") for t in texts], float)
+        return [pa.array(scores), pa.array((scores >= TOXIC_FROM).astype(np.int32))]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [model.score(t or "") for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + [pa.array(scores, pa.float64())], [f.name for f in kept] + ["score"])
-
-    return docs.select([f.name for f in kept]).mapInArrow(run, schema).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+    return add_columns(docs, ("text",), "score double, predicted int", scored)
 
 
 def held_out() -> F.Column:

@@ -5,9 +5,12 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import random
 import tempfile
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from recordflow.llm import language, maintext, quality, toxicity
@@ -100,3 +103,52 @@ def test_main_text_of_held_out_layouts():
         right += sum((t in lines) == (l == "1") for t, l in zip(tree.text, tree.label) if t)
         total += sum(map(bool, tree.text))
     assert right / total > 0.95
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<body><nav><a href='/'>Home</a></nav><h2 title=Ann's>A heading</h2><p>Some words that make a sentence here.</p><p>It's another one, of more words.</p></body>",
+     "A heading\nSome words that make a sentence here.\nIt's another one, of more words."),
+    ('<article><p class="a"">The first sentence has several words.</p><p title="x > y">The second sentence has some too.</p></article>',
+     "The first sentence has several words.\nThe second sentence has some too."),
+    ("<body><p>The first sentence has several words.</p><p>The second sentence has some too.</p><p>And so does the third of them.</p></body>",
+     "The first sentence has several words.\nThe second sentence has some too.\nAnd so does the third of them."),
+    ("<html><body>Only text, without any block around it, but with enough words.</body></html>", "Only text, without any block around it, but with enough words."),
+    ("Only text, without any markup around it, but with enough words.", "Only text, without any markup around it, but with enough words.")])
+def test_main_text_of_loose_markup(page, text):
+    assert list(maintext.main_texts([page], maintext.fit_pages(labelled_pages()))) == [text]
+
+
+def test_marginals_equal_those_of_all_labellings():
+    forest = maintext.Forest([parse('<div><p>One two.</p><ul class="menu"><li>a</li></ul></div>')])
+    rng = np.random.default_rng(1)
+    weights, pair = rng.normal(size=len(maintext._NUMBER)), rng.normal(size=(2, 2))
+    n = len(forest.parent)
+    own = np.bincount(forest.owner, weights[forest.feature], n)
+    labels = np.array(list(itertools.product((0, 1), repeat=n)))
+    scores = np.exp(labels @ own + sum(pair[labels[:, forest.parent[i]], labels[:, i]] for i in range(n) if forest.parent[i] >= 0))
+    assert np.allclose(forest.marginals(weights, pair)[0], (labels * scores[:, None]).sum(0) / scores.sum())
+
+
+def test_scorers_replace_columns_of_clashing_names(spark):
+    rows = spark.createDataFrame([("ba be bi", 1, 2, 3, 4, "s", "l", 1, 1)],
+                                 "text string, Score int, LANG_PRED int, Quality_Score int, `a.b` int, source string, lang string, quality int, toxic int")
+    found = {"toxicity": toxicity.score_toxicity(rows, toxicity.fit_toxicity(rows)), "language": language.identify_languages(rows, language.fit_languages(rows)),
+             "quality": quality.score_quality(rows, quality.fit_quality(rows))}
+    for name, new in (("toxicity", "score"), ("language", "lang_pred"), ("quality", "quality_score")):
+        assert [c.lower() for c in found[name].columns].count(new) == 1
+        row = found[name].select(new, "`a.b`").first()
+        assert row[1] == 4 and not isinstance(row[0], int)
+
+
+@pytest.mark.parametrize("job,column,modulus,rest", [(language.document_languages, "lang", 4, 2), (toxicity.document_toxicity, "toxic", 3, 1)])
+def test_held_out_labels_change_nothing(spark, small, job, column, modulus, rest):
+    source = "labels" if column == "toxic" else "documents"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("documents", "labels"):
+        rows = spark.read.parquet(f"{small}/{name}.parquet")
+        if name == source:
+            held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus == rest
+            other = F.lit("zz") if column == "lang" else 1 - F.col(column)
+            rows = rows.withColumn(column, F.when(held, other.cast(rows.schema[column].dataType)).otherwise(F.col(column)))
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    assert sorted(map(tuple, job(spark, folder).collect())) == sorted(map(tuple, job(spark, small).collect()))
