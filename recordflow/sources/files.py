@@ -3,16 +3,21 @@
 Each delivered ``.csv`` file becomes rows ``(file_name, line_no, line, arrived_at)``: the
 bytes of every line without its ``\\n`` (any ``\\r`` stays, the loader strips one), 1-based
 line numbers and the file's modification time as its arrival.  Only the names matching
-``pattern`` are listed (not recursive), so unrelated files never reach the load.  Files
-are read whole (``binaryFile``), one row per file, then split inside Spark; a drop must
-fit in a task's memory.  The same reader works on a stream of arriving files.
+``pattern`` are listed (not recursive), so unrelated files never reach the load.
+
+Large files are read by many tasks, each a range of bytes.  A line's number is its place in
+its range plus the lines of all ranges before, which are counted first.  On a stream each
+arriving file is read whole, by one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from recordflow.runtime import materialise
+
 DEFAULT_PATTERN = "*.csv"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -32,8 +37,19 @@ def _lines(files: DataFrame) -> DataFrame:
 
 
 def drop_lines_from_files(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return _lines(files)
+    """All lines of the files in ``folder``; they are written once, so that each keeps its range."""
+    text = spark.read.option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder)
+    found = materialise(text.select(
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name"), F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").cast("binary").alias("line")))
+    ranges = found.groupBy("file_name", "start").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = materialise(ranges.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))))
+    lines = found.join(ranges, ["file_name", "start"]).select("file_name", (F.col("place") - F.col("first") + F.col("before") + 1).alias("line_no"), "line", "arrived_at")
+    # A file without a byte has one empty line.
+    empty = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).where("length = 0")
+    return lines.union(_lines(empty))
 
 
 def drop_lines_stream(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN,

@@ -41,6 +41,25 @@ def test_files_give_the_same_lines_and_load(spark, small):
            _rows(DropLoad(read_table(spark, small, "drop_lines")).rows(), cols)
 
 
+def test_lines_of_a_large_file_are_numbered_by_many_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made up for the test: lines of all lengths, some empty, bytes that aren't UTF-8, and no final newline.
+    contents = {"a b+c.csv": b"\n".join(b"%d\xf1\r" % i * (i % 40) for i in range(5000)), "empty.csv": b"", "one.csv": b"\n", "x.csv": b"q\n\n"}
+    for name, content in contents.items():
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(content)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        lines = drop_lines_from_files(spark, folder)
+        found = {(r["file_name"], r["line_no"]): bytes(r["line"]) for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    expected = {(name, i): line for name, content in contents.items()
+                for i, line in enumerate((content[:-1] if content.endswith(b"\n") else content).split(b"\n"), 1)}
+    assert found == expected and lines.count() == len(expected)
+
+
 def test_file_stream_loads_each_file_once(spark, small):
     folder, _ = _write_files(spark, small)
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
