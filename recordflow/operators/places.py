@@ -9,7 +9,9 @@
 
 from __future__ import annotations
 
+import functools
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from recordflow.config import EARTH_RADIUS_KM
 from recordflow.functions.geo import haversine_km
 from recordflow.functions.text import fold_name
-from recordflow.operators.matching import nearest_entry
+from recordflow.operators.matching import match_index, nearest_entry
 from recordflow.runtime import materialise
 
 
@@ -42,8 +44,29 @@ def build_gazetteer(incidents: DataFrame) -> DataFrame:
                        "n_rows")
 
 
-# Grid cell sizes in degrees, each a part of the full circle; the second puts the whole globe in a 3x3 block.
-FINE_DEGREES, GLOBE_DEGREES = 0.02, 360.0
+@dataclass(frozen=True)
+class PlaceIndex:
+    """A gazetteer with its names ready to be matched: all boroughs, and the neighbourhoods of each."""
+
+    gazetteer: DataFrame
+    boroughs: DataFrame
+    neighbourhoods: DataFrame
+
+
+def index_places(gazetteer: DataFrame) -> PlaceIndex:
+    """Write the tables that geocoding searches, so that many batches of requests can share them."""
+    gazetteer = materialise(gazetteer)
+    boroughs = gazetteer.groupBy(F.col("alcaldia").alias("name")).agg(F.min("ordinal").alias("rank"))
+    names = gazetteer.select(F.col("colonia").alias("name"), F.col("alcaldia").alias("borough"), F.col("ordinal").alias("rank"))
+    return PlaceIndex(gazetteer, match_index(boroughs), match_index(names, ["borough"]))
+
+
+def _indexed(gazetteer: DataFrame | PlaceIndex) -> PlaceIndex:
+    return gazetteer if isinstance(gazetteer, PlaceIndex) else index_places(gazetteer)
+
+
+# Grid cell sizes in degrees, each a part of the full circle; the last puts the whole globe in a 3x3 block.
+GRID_DEGREES = (0.02, 0.5, 12.0, 360.0)
 
 
 def _cell(degrees: Column, size: float) -> Column:
@@ -73,19 +96,23 @@ def nearest_points(points: DataFrame, gazetteer: DataFrame) -> DataFrame:
     smallest ordinal, for every ``(request_id, latitud, longitud)`` with coordinates.
 
     Each grid is an equi-join of the request's 3x3 cell block with the points in those
-    cells.  A request whose best distance is below the radius that the fine block covers is
-    settled there; the few others take the coarse grid, whose block is the whole globe.
+    cells.  A request whose best distance is below the radius that the block covers is
+    settled there; the others take the next coarser grid.  So only requests on another
+    continent meet in the few cells of the last one, whose block is the whole globe.
     """
     pend = points.where(F.col("latitud").isNotNull() & F.col("longitud").isNotNull()) \
                  .select("request_id", F.col("latitud").alias("rlat"), F.col("longitud").alias("rlon"))
     gaz = gazetteer.select("ordinal", F.col("latitud").alias("glat"), F.col("longitud").alias("glon"))
-    close = F.col("b.d") < _covered_km(F.col("rlat"), FINE_DEGREES)
-    first = materialise(pend.join(_best_in_block(pend, gaz, FINE_DEGREES), "request_id", "left")
-                            .select("request_id", "rlat", "rlon", F.when(close, F.col("b")).alias("best")))
-    rest = _best_in_block(first.where("best is null"), gaz, GLOBE_DEGREES)
-    best = F.coalesce("best", "b")
-    return (first.join(rest, "request_id", "left").where(best.isNotNull())
-                 .select("request_id", best["ordinal"].alias("ordinal"), best["d"].alias("distance_km")))
+    settled = []
+    for size in GRID_DEGREES:
+        close = F.col("b.d") < _covered_km(F.col("rlat"), size) if size < GRID_DEGREES[-1] else F.lit(True)
+        found = materialise(pend.join(_best_in_block(pend, gaz, size), "request_id", "left")
+                                .select("request_id", "rlat", "rlon", F.when(close, F.col("b")).alias("best")))
+        settled.append(found.where("best is not null").select("request_id", F.col("best.ordinal").alias("ordinal"), F.col("best.d").alias("distance_km")))
+        pend = found.where("best is null").drop("best")
+        if pend.isEmpty():
+            break
+    return functools.reduce(DataFrame.union, settled)
 
 
 def _best_in_block(requests: DataFrame, gaz: DataFrame, size: float) -> DataFrame:
@@ -113,26 +140,24 @@ def reverse_geocode(points: DataFrame, gazetteer: DataFrame, radius_km: float =
                         F.when(found, F.col("ordinal")).alias("ordinal"), "distance_km"))
 
 
-def forward_geocode(requests: DataFrame, gazetteer: DataFrame, max_colonia_distance: int = 3) -> DataFrame:
+def forward_geocode(requests: DataFrame, gazetteer: DataFrame | PlaceIndex, max_colonia_distance: int = 3) -> DataFrame:
     """``(request_id, found, alcaldia, colonia, latitud, longitud, colonia_distance)`` for
     requests naming both a borough and a neighbourhood.
 
     The borough is matched among gazetteer boroughs; the neighbourhood among that
     borough's entries.  Both matches are exact nearest-edit-distance searches.
     """
+    places = _indexed(gazetteer)
     both = (requests.where(F.col("alcaldia").isNotNull() & F.col("colonia").isNotNull())
                     .select("request_id", fold_name("alcaldia").alias("fa"), fold_name("colonia").alias("fc")))
-    boroughs = gazetteer.groupBy(F.col("alcaldia").alias("name")).agg(F.min("ordinal").alias("rank"))
-    b = nearest_entry(both.select(F.col("fa").alias("value")), boroughs) \
+    b = nearest_entry(both.select(F.col("fa").alias("value")), places.boroughs) \
         .select(F.col("value").alias("fa"), F.col("match").alias("borough"))
     with_b = both.join(b, "fa", "left")
-    entries = gazetteer.select(F.col("colonia").alias("name"), F.col("alcaldia").alias("borough"),
-                               F.col("ordinal").alias("rank"))
     c = nearest_entry(with_b.where(F.col("borough").isNotNull())
-                            .select(F.col("fc").alias("value"), "borough"), entries, group=["borough"])
+                            .select(F.col("fc").alias("value"), "borough"), places.neighbourhoods, group=["borough"])
     c = c.select(F.col("value").alias("fc"), "borough", F.col("match").alias("cmatch"),
                  F.col("distance").alias("colonia_distance"))
-    point = gazetteer.select(F.col("colonia").alias("cmatch"), F.col("alcaldia").alias("borough"),
+    point = places.gazetteer.select(F.col("colonia").alias("cmatch"), F.col("alcaldia").alias("borough"),
                              F.col("latitud").alias("glat"), F.col("longitud").alias("glon"))
     joined = with_b.join(c, ["fc", "borough"], "left").join(point, ["cmatch", "borough"], "left")
     found = F.coalesce(F.col("colonia_distance") <= max_colonia_distance, F.lit(False))
@@ -144,14 +169,15 @@ def forward_geocode(requests: DataFrame, gazetteer: DataFrame, max_colonia_dista
                          F.col("colonia_distance").cast("int"))
 
 
-def resolve_location(requests: DataFrame, gazetteer: DataFrame, radius_km: float = 2.0,
+def resolve_location(requests: DataFrame, gazetteer: DataFrame | PlaceIndex, radius_km: float = 2.0,
                      max_colonia_distance: int = 3) -> DataFrame:
     """``(request_id, status, alcaldia, colonia, latitud, longitud)`` for every request."""
+    places = _indexed(gazetteer)
     a, c = F.col("alcaldia"), F.col("colonia")
     by_point = requests.where(a.isNull() & c.isNull())
     by_name = requests.where(a.isNotNull() & c.isNotNull())
     one_name = requests.where(a.isNull() != c.isNull())
-    rev = reverse_geocode(by_point.select("request_id", "latitud", "longitud"), gazetteer, radius_km)
+    rev = reverse_geocode(by_point.select("request_id", "latitud", "longitud"), places.gazetteer, radius_km)
     p = (by_point.select("request_id", "latitud", "longitud").join(rev.drop("ordinal"), "request_id", "left")
                  .select("request_id",
                          F.when(F.coalesce(F.col("found"), F.lit(False)), F.lit("found_by_point"))
@@ -159,7 +185,7 @@ def resolve_location(requests: DataFrame, gazetteer: DataFrame, radius_km: float
                          "alcaldia", "colonia",
                          F.when(F.col("found"), F.col("latitud")).alias("latitud"),
                          F.when(F.col("found"), F.col("longitud")).alias("longitud")))
-    fwd = forward_geocode(by_name.select("request_id", "alcaldia", "colonia"), gazetteer, max_colonia_distance)
+    fwd = forward_geocode(by_name.select("request_id", "alcaldia", "colonia"), places, max_colonia_distance)
     n = fwd.select("request_id",
                    F.when(F.col("found"), F.lit("found_by_name")).otherwise(F.lit("address_not_found")).alias("status"),
                    "alcaldia", "colonia", "latitud", "longitud")

@@ -7,7 +7,7 @@ line numbers and the file's modification time as its arrival.  Only the names ma
 
 Large files are read by many tasks, each a range of bytes.  A line's number is its place in
 its range plus the lines of all ranges before, which are counted first.  On a stream each
-arriving file is read whole, by one task.
+arriving file is read whole, by one task.  A file without a byte has no lines.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def _lines(files: DataFrame) -> DataFrame:
     rows = files.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
                         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
                         F.posexplode(parts).alias("pos", "text"))
-    return rows.select(F.expr("url_decode(file_name)").alias("file_name"),
+    return rows.select("file_name",
                        (F.col("pos") + 1).cast("bigint").alias("line_no"),
                        F.encode(F.col("text"), "ISO-8859-1").alias("line"), "arrived_at")
 
@@ -46,10 +46,7 @@ def drop_lines_from_files(spark: SparkSession, folder: str, pattern: str = DEFAU
     ranges = found.groupBy("file_name", "start").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     ranges = materialise(ranges.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))))
-    lines = found.join(ranges, ["file_name", "start"]).select("file_name", (F.col("place") - F.col("first") + F.col("before") + 1).alias("line_no"), "line", "arrived_at")
-    # A file without a byte has one empty line.
-    empty = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).where("length = 0")
-    return lines.union(_lines(empty))
+    return found.join(ranges, ["file_name", "start"]).select("file_name", (F.col("place") - F.col("first") + F.col("before") + 1).alias("line_no"), "line", "arrived_at")
 
 
 def drop_lines_stream(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN,

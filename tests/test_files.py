@@ -55,7 +55,7 @@ def test_lines_of_a_large_file_are_numbered_by_many_tasks(spark):
         found = {(r["file_name"], r["line_no"]): bytes(r["line"]) for r in lines.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
-    expected = {(name, i): line for name, content in contents.items()
+    expected = {(name, i): line for name, content in contents.items() if content
                 for i, line in enumerate((content[:-1] if content.endswith(b"\n") else content).split(b"\n"), 1)}
     assert found == expected and lines.count() == len(expected)
 

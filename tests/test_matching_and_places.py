@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 from pyspark.sql import functions as F
 
+from recordflow.operators import matching
+from recordflow.operators import places as place_operators
 from recordflow.operators.matching import nearest_entry
-from recordflow.operators.places import build_gazetteer, nearest_points
+from recordflow.operators.places import build_gazetteer, index_places, nearest_points, resolve_location
 from recordflow.plans import places
 from recordflow.runtime import read_table
 
@@ -154,3 +159,35 @@ def test_request_answer_quality_counts_every_request(spark, small):
     for r in rows:
         per_month[r["month"]] += r["share"]
     assert all(abs(v - 1.0) < 1e-9 for v in per_month.values())
+
+
+def test_places_indexed_once_answer_many_batches(spark, small, monkeypatch):
+    requests, gazetteer = read_table(spark, small, "lookup_requests"), places.gazetteer(spark, small)
+    expected = sorted(map(str, resolve_location(requests, gazetteer).collect()))
+    index = index_places(gazetteer)
+
+    def rebuilt(*args):
+        raise AssertionError("a batch must not build the catalogs again")
+
+    monkeypatch.setattr(matching, "match_index", rebuilt)
+    monkeypatch.setattr(place_operators, "index_places", rebuilt)
+    halves = [resolve_location(requests.where(F.col("request_id") % 2 == k), index).collect() for k in (0, 1)]
+    assert sorted(map(str, halves[0] + halves[1])) == expected
+
+
+def test_points_at_every_distance_find_their_nearest(spark):
+    rng = random.Random(3)
+    points = [(i, 19.4 + rng.gauss(0, 0.1), -99.1 + rng.gauss(0, 0.1)) for i in range(200)] + [(200, 48.85, 2.35)]
+    # Made-up requests from within a grid cell to the other side of the globe.
+    asked = [(i, max(-90.0, min(90.0, 19.4 + rng.choice([-1, 1]) * 10 ** rng.uniform(-3, 2))), -99.1 + rng.choice([-1, 1]) * 10 ** rng.uniform(-3, 2.2)) for i in range(300)]
+    found = {r["request_id"]: r["ordinal"] for r in nearest_points(
+        spark.createDataFrame(asked, "request_id int, latitud double, longitud double"),
+        spark.createDataFrame(points, "ordinal bigint, latitud double, longitud double")).collect()}
+
+    def chord(a, b):
+        x, y = ([math.cos(math.radians(p[1])) * math.cos(math.radians(p[2])), math.cos(math.radians(p[1])) * math.sin(math.radians(p[2])), math.sin(math.radians(p[1]))] for p in (a, b))
+        return math.dist(x, y)
+
+    for request in asked:
+        best = min(points, key=lambda p: chord(p, request))
+        assert found[request[0]] == best[0] or abs(chord(points[found[request[0]]], request) - chord(best, request)) < 1e-9
