@@ -23,7 +23,8 @@ def _latin1(blob: str) -> str:
 
 
 _EXPECTED = ", ".join(f"({i}, '{n}')" for i, n in enumerate(DROP_HEADER))
-_FIELD = '"[^"]*(?:""[^"]*)*"|[^,"][^,]*|'
+_QUOTED = '"[^"]*(?:""[^"]*)*"'
+_FIELD = _QUOTED + '(?:[^",][^,]*)?|[^,"][^,]*|'
 
 _BASE = (
     f"dl AS (SELECT file_name, line_no, arrived_at, regexp_replace({_latin1('line')}, '\\r$', '') AS text "
@@ -56,7 +57,8 @@ _BASE = (
     "FROM dl d JOIN acc a USING (file_name) WHERE d.line_no > 1 AND d.text <> ''), "
     "parsed AS (SELECT *, CASE WHEN ok_form THEN len(raw_fields) END AS n_fields, "
     "list_transform(raw_fields, lambda f: nullif(CASE WHEN starts_with(f, '\"') "
-    "THEN replace(substr(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END, '')) AS fields FROM data)"
+    f"THEN replace(regexp_extract(f, '^\"((?:[^\"]|\"\")*)\"', 1), '\"\"', '\"') || regexp_extract(f, '^{_QUOTED}(.*)$', 1) "
+    "ELSE f END, '')) AS fields FROM data)"
 )
 
 

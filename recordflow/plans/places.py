@@ -199,8 +199,8 @@ def area_tickets_and_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     none = F.lit(0).cast("bigint")
     sides = (tickets.dropna().groupBy(*place).agg(F.count(F.lit(1)).alias("n_tickets"))
                     .select(*place, "n_tickets", none.alias("n_incidents"), none.alias("n_victims"))
-                    .union(harm.dropna().groupBy(*place, "incident_id").agg(F.count(F.lit(1)).alias("n"))
-                               .groupBy(*place).agg(none, F.count(F.lit(1)), F.sum("n"))))
+                    .union(harm.dropna(subset=place).groupBy(*place, "incident_id").agg(F.count(F.lit(1)).alias("n"))
+                               .groupBy(*place).agg(none, F.count("incident_id"), F.sum("n"))))
     return sides.groupBy(*place).agg(*[F.sum(c).alias(c) for c in ("n_tickets", "n_incidents", "n_victims")])
 
 

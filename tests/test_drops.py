@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordflow.config import DROP_HEADER, DROP_KEYWORD
 from recordflow.plans import drops
 from recordflow.runtime import read_table
+from recordflow.sources.csvline import fields, is_well_formed
 from tests.brute import levenshtein, parse_csv_line
 
 
@@ -79,3 +83,20 @@ def test_upsert_is_idempotent(spark, small):
     cols = once.columns
     assert Counter(tuple(r[c] for c in cols) for r in once.collect()) == \
            Counter(tuple(r[c] for c in cols) for r in twice.collect())
+
+
+def test_fields_equal_those_of_the_csv_module(spark):
+    rng = random.Random(6)
+    # Made-up lines that put quotes, commas and blanks everywhere.
+    lines = sorted({"".join(rng.choices('"",, ab', k=rng.randrange(12))) for _ in range(3000)} | {'"a" ,x', '"a""b,c', '"a,""b"c"d,e', 'x"y",z', '"' + "a" * 20_000 + '",b'})
+    frame = spark.createDataFrame([(line,) for line in lines if line], "text string")
+    found = {r["text"]: r["fields"] if r["good"] else None for r in frame.select("text", is_well_formed(F.col("text")).alias("good"), fields(F.col("text")).alias("fields")).collect()}
+    for line, values in found.items():
+        try:
+            expected = [value or None for value in next(csv.reader([line], strict=False))]
+        except csv.Error:
+            expected = None
+        # The module takes an open quote to the end of the input; a marker after the line shows whether it did.
+        if "\0" in "".join(next(csv.reader([line + "\n", "\0"]))):
+            expected = None
+        assert values == expected, line

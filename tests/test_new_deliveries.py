@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from recordflow.operators.tickets import clean_tickets
 from recordflow.plans import chat, drops, places, scoring
 from recordflow.plans.learning import category_model
 from recordflow.plans.tickets import current_rows, impute_ticket_modes
-from recordflow.runtime import path_exists, materialise, released_tables
+from recordflow.runtime import materialise, path_exists, read_table, released_tables
 
 from tests.brute import haversine_km
 
@@ -126,3 +127,12 @@ def test_forest_sizes_are_compared_on_every_train_row(spark, small):
     assert all(r["n_rows"] == rows for r in got)
     best = [r for r in got if r["best"]]
     assert len(best) == 1 and best[0]["accuracy"] == max(r["accuracy"] for r in got)
+
+
+def test_incidents_without_an_id_still_count_their_victims(spark, small):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    incidents = read_table(spark, small, "incident_points")
+    incidents.withColumn("incident_id", F.when(F.col("incident_id") % 2 == 0, F.col("incident_id"))).write.parquet(f"{folder}/incident_points.parquet")
+    read_table(spark, small, "violations").write.parquet(f"{folder}/violations.parquet")
+    sums = lambda where: places.area_tickets_and_incidents(spark, where).agg(F.sum("n_victims"), F.sum("n_incidents")).first()
+    assert sums(folder)[0] == sums(small)[0] and sums(folder)[1] < sums(small)[1]
