@@ -14,6 +14,7 @@ count: the slot of a phrase never changes once set, so it still gets one full ci
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,7 +61,7 @@ def _count(text: bytes, seed: int, step: int, since: np.ndarray, shards: int) ->
     ``since`` tells for each slot from which step on its phrases count as frequent.
     """
     tokens = text.replace(b".", b" . ").split()
-    index = {w: i for i, w in enumerate(dict.fromkeys(tokens))}
+    index: defaultdict[bytes, int] = defaultdict(itertools.count().__next__)  # numbers each new word
     codes = np.fromiter(map(index.__getitem__, tokens), np.int64, len(tokens))
     words = pa.array(list(index), pa.binary()).cast(pa.string())
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in index), np.uint64, len(index))
@@ -73,23 +74,22 @@ def _count(text: bytes, seed: int, step: int, since: np.ndarray, shards: int) ->
     when = since[_slots(hashes)]
     if stop >= 0:
         when[stop] = NEVER
-    when, found = when[codes], hashes[codes]
-    at = np.arange(len(codes))  # where the phrases of the last length begin; ``when`` and ``found`` belong to these
+    when, found = when[codes], hashes[codes]  # of the phrase that begins at each token, for one length after the other
     for size in range(2, MOST_WORDS + 1):
-        frequent = np.flatnonzero(when <= step)
-        follow = frequent[:-1][at[frequent[1:]] == at[frequent[:-1]] + 1]
-        nexts = np.searchsorted(at, at[follow] + 1)
-        start, at, found = np.maximum(when[follow], when[nexts]), at[follow], found[follow]
-        found = _longer(found, hashes[codes[at + size - 1]])
-        active = np.flatnonzero(start + shards > step)
-        if len(active):
-            _, first, counts = np.unique(found[active], return_index=True, return_counts=True)
-            first = active[first]
-            parts = [words.take(pa.array(codes[at[first] + k])) for k in range(size)]
-            yield pc.binary_join_element_wise(*parts, " "), start[first].astype(np.int8), counts
+        start = np.maximum(when[:-1], when[1:])
+        at = np.flatnonzero(start <= step)
         if not len(at):
             break
-        when = since[_slots(found)]
+        longer = _longer(found[at], hashes[codes[at + size - 1]])
+        active = np.flatnonzero(start[at] > step - shards)
+        if len(active):
+            order = active[np.argsort(longer[active])]
+            first = np.flatnonzero(np.r_[True, longer[order[1:]] != longer[order[:-1]]])
+            begin = at[order[first]]
+            parts = [words.take(pa.array(codes[begin + k])) for k in range(size)]
+            yield pc.binary_join_element_wise(*parts, " "), start[begin].astype(np.int8), np.diff(np.r_[first, len(order)])
+        when, found = np.full(len(start), NEVER, np.uint8), np.empty(len(start), np.uint64)
+        when[at], found[at] = since[_slots(longer)], longer
 
 
 def _scan(docs: DataFrame, step: int, since: np.ndarray, shards: int) -> DataFrame:
