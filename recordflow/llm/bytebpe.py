@@ -34,6 +34,8 @@ CACHE_PIECES = 1 << 19
 LONG_PIECE = 32
 #: Characters of text that are encoded together, so that unseen pieces merge side by side.
 BLOCK_CHARS = 1 << 21
+#: Tokens that are decoded together.
+BLOCK_TOKENS = 1 << 18
 
 
 @functools.cache
@@ -78,6 +80,9 @@ class ByteBpe:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
+        self.sizes = np.array([len(t) for t in self.tokens])
+        self.firsts = np.cumsum(self.sizes) - self.sizes
+        self.joined = np.frombuffer(b"".join(self.tokens), np.uint8)
         self.none = len(self.tokens)
         self.byte_ids = np.array([self.ranks[bytes([i])] for i in range(256)], np.int64)
         # Every way to make a token of two others, as left << 32 | right, with the token's id.
@@ -192,8 +197,19 @@ class ByteBpe:
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(next(self.encode_packed([text])), "<u4")
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+    def ends(self, ids: np.ndarray) -> np.ndarray:
+        """Byte offset in the text at which each token ends."""
+        return np.cumsum(self.sizes[ids])
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> bytes:
+        """Bytes of a text or of any run of its tokens, copied to where their offsets place them."""
+        parts = []
+        for at in range(0, len(ids), BLOCK_TOKENS):
+            part, stops = ids[at:at + BLOCK_TOKENS], ends[at:at + BLOCK_TOKENS].astype(np.int64)
+            sizes = self.sizes[part]
+            starts = stops - sizes
+            parts.append(self.joined[np.arange(starts[0], stops[-1]) + np.repeat(self.firsts[part] - starts, sizes)].tobytes())
+        return b"".join(parts)
 
 
 _LOADED: dict[bytes, ByteBpe] = {}

@@ -23,42 +23,45 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, ranks: bytes, text_col: str = "text", id_col: str = "doc_id",
-                     offsets: bool = False) -> DataFrame:
-    """``id_col``, ``n_tokens`` and ``token_ids`` (packed little-endian unsigned 32-bit) per row.
+def encode_documents(docs: DataFrame, ranks: bytes, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """``id_col``, ``n_tokens``, ``token_ids`` and ``token_ends`` per row.
 
-    A null text counts as empty and has no tokens.  With ``offsets`` the column ``token_ends``
-    holds the byte offset at which each token ends, packed alike, to decode any range alone.
-    Rows, ids and repeats stay as they are; other columns do not pass through.
+    ``token_ends`` holds the byte offset at which each token ends, to decode the text or any
+    part of it.  Both are packed as little-endian unsigned 32-bit integers.  A null text counts
+    as empty and has no tokens.  Rows, ids and repeats stay as they are; other columns do not
+    pass through.
     """
-    fields = [docs.schema[id_col]]
-    schema = f"`{fields[0].name}` {fields[0].dataType.simpleString()}, n_tokens bigint, token_ids binary" + ", token_ends binary" * offsets
+    id_field = docs.schema[id_col]
+    schema = f"`{id_field.name}` {id_field.dataType.simpleString()}, n_tokens bigint, token_ids binary, token_ends binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(ranks)
-        sizes = np.array([len(t) for t in bpe.tokens])
-        names = [id_col, "n_tokens", "token_ids"] + ["token_ends"] * offsets
         for batch in batches:
             for part in _slices(batch):
                 packed = list(bpe.encode_packed(part.column(1).to_pylist()))
-                columns = [part.column(0), pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(packed, pa.binary())]
-                if offsets:
-                    columns.append(pa.array([np.cumsum(sizes[np.frombuffer(p, "<u4")]).astype("<u4").tobytes() for p in packed], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, names)
+                ends = [bpe.ends(np.frombuffer(p, "<u4")).astype("<u4").tobytes() for p in packed]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(packed, pa.binary()), pa.array(ends, pa.binary())],
+                    [id_col, "n_tokens", "token_ids", "token_ends"])
 
     return docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text")).mapInArrow(run, schema)
 
 
 def decode_documents(tokens: DataFrame, ranks: bytes) -> DataFrame:
-    """Replace ``token_ids`` by ``decoded`` (bytes); all other columns stay.  Null ids give null."""
-    kept = [f for f in tokens.schema.fields if f.name != "token_ids"]
+    """Replace ``token_ids`` and ``token_ends`` by ``decoded`` (bytes); all other columns stay.
+
+    Both may be cut to the same run of tokens, which is then decoded alone.  Nulls give null.
+    """
+    packed = ("token_ids", "token_ends")
+    kept = [f for f in tokens.schema.fields if f.name not in packed]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + ["decoded binary"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(ranks)
         for batch in batches:
             for part in _slices(batch):
-                raw = [None if ids is None else bpe.decode(np.frombuffer(ids, "<u4")) for ids in part.column("token_ids").to_pylist()]
+                raw = [None if ids is None or ends is None else bpe.decode(np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u4"))
+                       for ids, ends in zip(*(part.column(c).to_pylist() for c in packed))]
                 yield pa.RecordBatch.from_arrays([part.column(f.name) for f in kept] + [pa.array(raw, pa.binary())],
                                                  [f.name for f in kept] + ["decoded"])
 

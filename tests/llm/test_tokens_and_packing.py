@@ -7,6 +7,7 @@ import os
 import numpy as np
 import tiktoken
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from recordflow.llm.bytebpe import encoder
@@ -25,14 +26,18 @@ def test_ids_equal_the_library(text):
     assert encoder(RANKS).encode(text).tolist() == LIBRARY.encode_ordinary(text)
 
 
-def test_round_trip_with_offsets(spark):
-    texts = ["It's a  test.\n\n", "", None, "ß" * 50_000, "a " * 50_000]
+def test_round_trip_by_offsets(spark):
+    texts = ["It's a  test.\n\n", "", None, "ß" * 50_000, "a " * 300_000]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    for row in decode_documents(encode_documents(rows, RANKS, offsets=True), RANKS).collect():
-        want = (texts[row["doc_id"]] or "").encode()
-        assert bytes(row["decoded"]) == want
-        ends = np.frombuffer(row["token_ends"], "<u4")
-        assert len(ends) == row["n_tokens"] and (not want or ends[-1] == len(want))
+    tokens = encode_documents(rows, RANKS)
+    for row in tokens.collect():
+        size, ends = len((texts[row["doc_id"]] or "").encode()), np.frombuffer(row["token_ends"], "<u4")
+        assert len(ends) == row["n_tokens"] and (ends[-1] == size if size else not len(ends))
+    assert {r["doc_id"]: bytes(r["decoded"]) for r in decode_documents(tokens, RANKS).collect()} == {i: (t or "").encode() for i, t in enumerate(texts)}
+    # Tokens 2 to 4 of the first text, without the ones before them.
+    run = tokens.where("doc_id = 0").select(*(F.substring(c, 5, 12).alias(c) for c in ("token_ids", "token_ends")))
+    assert bytes(decode_documents(run, RANKS).first()["decoded"]) == b"'s a "
+    assert decode_documents(tokens.select("token_ids", F.lit(None).cast("binary").alias("token_ends")), RANKS).first()["decoded"] is None
 
 
 def test_first_fit_decreasing_equals_a_plain_search():
