@@ -1,7 +1,7 @@
-"""Toxicity of whole texts a penalty for naming a group of people.
+"""Toxicity of whole texts, with a penalty for naming a group of people.
 
 A sparse logistic regression looks at which five-byte sequences occur in a text.  While it is
-fitted, sentences of the labelled texts are paired with copies in which a term for one group
+fitted, sentences of the labelled texts that name a group are paired with copies in which a term for one group
 is swapped for another's; every difference in score between the two is penalised, so that a
 neutral mention of a group does not make a text toxic.
 """
@@ -24,6 +24,8 @@ GRAM, BITS = 5, 18
 #: Most labelled rows the model is fitted on, half of them toxic where there are enough.
 TRAINING_ROWS = 4000
 SWAP_WEIGHT = 1.0
+#: L1 weights to choose from, by how well each predicts labels that it was not fitted on.
+SPARSITY = (2e-4, 5e-4, 1e-3, 2e-3)
 TOXIC_FROM = 0.7
 #: Terms for groups of people that may take each other's place in a sentence.
 IDENTITY_TERMS = (
@@ -47,45 +49,38 @@ class ToxicityModel:
         return float(sigmoid(self.slope * (self.weights[found].sum() + self.bias) + self.shift))
 
 
-def swapped_sentence(text: str, terms: list[str]) -> tuple[str, str] | None:
-    """A sentence of the text with one identity term, and the same with another.
+def swapped_sentences(text: str, terms: list[str]) -> list[tuple[str, str]]:
+    """Every sentence of the text that names a group, and the same naming other groups.
 
-    A sentence that has such a term is preferred; otherwise a term takes the place of a word.
-    The choice depends on the text alone.
+    If none does, a term takes the place of a word in one sentence.  The choice depends on the
+    text alone.
     """
     pick = zlib.crc32(text.encode("utf-8", "replace"))
-    named = re.search(r"\b(?:" + "|".join(map(re.escape, terms)) + r")\b", text, re.IGNORECASE)
-    if named:
-        start = max(text.rfind(mark, 0, named.start()) for mark in ".!?\n") + 1
-        sentence = re.compile(r"[^.!?\n]*").match(text, start)[0]
-        a, b, first = named.start() - start, named.end() - start, named[0].lower()
-    else:
-        sentences = [s for s in re.split(r"[.!?\n]+", text) if s.strip()]
-        if not sentences:
-            return None
-        sentence = sentences[pick % len(sentences)]
-        words = list(re.finditer(r"\S+", sentence))
-        a, b = words[pick // 7 % len(words)].span()
-        first = terms[pick // 11 % len(terms)]
-    others = [t for t in terms if t != first]
-    other = others[pick // 13 % len(others)]
-    return sentence[:a] + first + sentence[b:], sentence[:a] + other + sentence[b:]
+    other = lambda term, k: terms[(terms.index(term) + 1 + k % (len(terms) - 1)) % len(terms)]
+    named = re.compile(r"\b(?:" + "|".join(map(re.escape, terms)) + r")\b", re.IGNORECASE)
+    sentences = [s for s in dict.fromkeys(map(str.strip, re.split(r"[.!?\n]+", text))) if s]
+    pairs = [(s, named.sub(lambda m: other(m[0].lower(), pick // (i + 1)), s)) for i, s in enumerate(sentences) if named.search(s)]
+    if pairs or not sentences:
+        return pairs
+    sentence = sentences[pick % len(sentences)]
+    words = list(re.finditer(r"\S+", sentence))
+    a, b = words[pick // 7 % len(words)].span()
+    first = terms[pick // 11 % len(terms)]
+    return [(sentence[:a] + first + sentence[b:], sentence[:a] + other(first, pick // 13) + sentence[b:])]
 
 
 def _training_features(labelled: DataFrame, terms: list[str]) -> list:
+    """``toxic``, ``grams`` and per swap the sequences that it adds, followed by ``~`` of those that it removes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = lambda t: np.unique(hashed_grams(letters(t), GRAM, BITS)).astype(np.int32)
+        change = lambda a, b: np.r_[np.setdiff1d(b, a), ~np.setdiff1d(a, b)].tobytes()
         for batch in batches:
-            rows = []
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                pair = swapped_sentence(text, terms) if len(terms) > 1 else None
-                a, b = map(grams, pair) if pair else (np.empty(0, np.int32),) * 2
-                rows.append((toxic, grams(text).tobytes(), np.setdiff1d(a, b).tobytes(), np.setdiff1d(b, a).tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                                             ["toxic", "grams", "gone", "come"]) if rows else pa.RecordBatch.from_pydict(
-                                                 {"toxic": pa.array([], pa.int32()), **{c: pa.array([], pa.binary()) for c in ("grams", "gone", "come")}})
+            texts = batch.column(0).to_pylist()
+            swaps = [[change(grams(a), grams(b)) for a, b in swapped_sentences(t, terms)] if len(terms) > 1 else [] for t in texts]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array([grams(t).tobytes() for t in texts], pa.binary()),
+                                              pa.array(swaps, pa.list_(pa.binary()))], ["toxic", "grams", "swaps"])
 
-    return labelled.select("text", F.col("toxic").cast("int")).mapInArrow(run, "toxic int, grams binary, gone binary, come binary").collect()
+    return labelled.select("text", F.col("toxic").cast("int")).mapInArrow(run, "toxic int, grams binary, swaps array<binary>").collect()
 
 
 def fit_toxicity(labelled: DataFrame, toxic_share: float = 0.5, terms: list[str] | None = None,
@@ -101,14 +96,23 @@ def fit_toxicity(labelled: DataFrame, toxic_share: float = 0.5, terms: list[str]
     y = np.array([r["toxic"] for r in rows], float)
     check = np.arange(len(rows)) % 5 == 4
     fit = [r for r, c in zip(rows, check) if not c]
-    swaps = Sets([np.r_[read(r["gone"]), read(r["come"])] for r in fit],
-                 [np.r_[-np.ones(len(r["gone"]) // 4), np.ones(len(r["come"]) // 4)] for r in fit]) if fit else None
-    weights, bias = fit_logistic([read(r["grams"]) for r in fit], y[~check], 1 << BITS, swaps, swap_weight)
-    if 0 < y.mean() < 1 if len(y) else False:
+    swaps = [(read(s), len(r["swaps"])) for r in fit for s in r["swaps"]]
+    # A text counts once in the mean over all swaps, however many of its sentences name a group.
+    changes = Sets([np.where(s < 0, ~s, s) for s, _ in swaps],
+                   [np.where(s < 0, -1, 1) * np.sqrt(len(swaps) / len(fit) / n) for s, n in swaps]) if swaps else None
+    both = 0 < y.mean() < 1 if len(y) else False
+    importance = np.where(y[check] > 0, toxic_share / y.mean(), (1 - toxic_share) / (1 - y.mean())) if both else None
+    best = None
+    for l1 in SPARSITY if both else SPARSITY[:1]:
+        weights, bias = fit_logistic([read(r["grams"]) for r in fit], y[~check], 1 << BITS, changes, swap_weight, l1)
+        if not both:
+            return ToxicityModel(weights, bias)
         scores = score_rows([read(r["grams"]) for r, c in zip(rows, check) if c], weights, bias)
-        importance = np.where(y[check] > 0, toxic_share / y.mean(), (1 - toxic_share) / (1 - y.mean()))
-        return ToxicityModel(weights, bias, *calibrate(scores, y[check], importance))
-    return ToxicityModel(weights, bias)
+        slope, shift = calibrate(scores, y[check], importance)
+        loss = float(importance @ np.logaddexp(0, (1 - 2 * y[check]) * (slope * scores + shift)))
+        if best is None or loss < best[0]:
+            best = loss, ToxicityModel(weights, bias, slope, shift)
+    return best[1]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

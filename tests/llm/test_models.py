@@ -41,19 +41,31 @@ def test_toxicity_without_penalty_for_naming_a_group(spark):
     rows = []
     for i in range(400):
         bad = i % 2
-        # Group names are common in the toxic texts: a plain classifier would learn them.
-        rows.append((_text(rng, "xx", 12) + " women" * (rng.random() < (0.8 if bad else 0.05)) + " nastyword" * bad + ".", bad))
+        # Group names are common in the toxic texts, and a third of these lack the telling word: a plain classifier leans on the names.
+        rows.append((_text(rng, "xx", 12) + " women" * (rng.random() < (0.8 if bad else 0.05)) + " nastyword" * (bad and i % 3 > 0) + ".", bad))
     labelled = spark.createDataFrame(rows, "text string, toxic int")
     fair, plain = toxicity.fit_toxicity(labelled), toxicity.fit_toxicity(labelled, swap_weight=0.0)
     neutral = _text(rng, "xx", 12)
     gap = lambda m: m.score(neutral + " women") - m.score(neutral)
     assert fair.score(neutral + " nastyword") > 0.7 > fair.score(neutral + " women")
-    assert gap(fair) <= gap(plain) + 1e-9
+    assert gap(plain) > 0.3 and abs(gap(fair)) < gap(plain) / 4
     odd = spark.createDataFrame([(None, 1.0), ("", 2.0), ("nastyword " * 20_000, 3.0)], "text string, score double")
     assert [r["predicted"] for r in toxicity.score_toxicity(odd, fair).collect()] == [0, 0, 1]
     assert 0 <= toxicity.fit_toxicity(labelled.limit(0)).score("text") <= 1
 
 
+def test_every_sentence_that_names_a_group_is_swapped():
+    terms = ["women", "men", "blind"]
+    text = "Women vote. Rain fell. Blind men vote! Women vote"
+    pairs = toxicity.swapped_sentences(text, terms)
+    assert [before for before, _ in pairs] == ["Women vote", "Blind men vote"]  # a repeated sentence counts once
+    for before, after in pairs:
+        changed = [(a.lower(), b) for a, b in zip(before.split(), after.split()) if a != b]
+        assert len(changed) == sum(w.lower() in terms for w in before.split()) and all(b in terms and a != b for a, b in changed)
+    (before, after), = toxicity.swapped_sentences("Rain fell.", terms)
+    assert before != after and toxicity.swapped_sentences(" .\n", terms) == toxicity.swapped_sentences("", terms) == []
+
+
 def test_quality_views_agree_with_labels(spark):
     rng = random.Random(2)
     rows = [(_text(rng, "xx" if good else "yy"), f"s{good if rng.random() < 0.9 else 1 - good}", "l", good if i < 150 else None, good)
