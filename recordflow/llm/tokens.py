@@ -23,49 +23,55 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, ranks: bytes, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def encode_batches(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
+    """An id and a text per row become the id, ``n_tokens``, ``token_ids`` and ``token_ends``."""
+    bpe = encoder(ranks)
+    for batch in batches:
+        for part in _slices(batch):
+            packed = list(bpe.encode_packed(part.column(1).to_pylist()))
+            ends = [bpe.ends(np.frombuffer(p, "<u4")).astype("<u4").tobytes() for p in packed]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(packed, pa.binary()), pa.array(ends, pa.binary())],
+                [part.schema.names[0], "n_tokens", "token_ids", "token_ends"])
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
+    """Add ``decoded`` to rows with ``token_ids`` and ``token_ends``."""
+    bpe = encoder(ranks)
+    for batch in batches:
+        for part in _slices(batch):
+            packed = zip(part.column("token_ids").to_pylist(), part.column("token_ends").to_pylist())
+            raw = [None if ids is None or ends is None else bpe.decode(np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u4")) for ids, ends in packed]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(raw, pa.binary())], [*part.schema.names, "decoded"])
+
+
+def _columns(rows: DataFrame, more: str) -> str:
+    return ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields] + [more])
+
+
+def encode_documents(docs: DataFrame, ranks: bytes, text_col: str = "text", id_col: str = "doc_id", decoded: bool = False) -> DataFrame:
     """``id_col``, ``n_tokens``, ``token_ids`` and ``token_ends`` per row.
 
     ``token_ends`` holds the byte offset at which each token ends, to decode the text or any
     part of it.  Both are packed as little-endian unsigned 32-bit integers.  A null text counts
     as empty and has no tokens.  Rows, ids and repeats stay as they are; other columns do not
-    pass through.
+    pass through.  With ``decoded`` the tokens are decoded again in the same pass, as
+    ``decode_documents`` does, to prove that nothing was lost.
     """
-    id_field = docs.schema[id_col]
-    schema = f"`{id_field.name}` {id_field.dataType.simpleString()}, n_tokens bigint, token_ids binary, token_ends binary"
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(ranks)
-        for batch in batches:
-            for part in _slices(batch):
-                packed = list(bpe.encode_packed(part.column(1).to_pylist()))
-                ends = [bpe.ends(np.frombuffer(p, "<u4")).astype("<u4").tobytes() for p in packed]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(packed, pa.binary()), pa.array(ends, pa.binary())],
-                    [id_col, "n_tokens", "token_ids", "token_ends"])
+        tokens = encode_batches(batches, ranks)
+        return decode_batches(tokens, ranks) if decoded else tokens
 
+    schema = _columns(docs.select(id_col), "n_tokens bigint, token_ids binary, token_ends binary" + ", decoded binary" * decoded)
     return docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text")).mapInArrow(run, schema)
 
 
 def decode_documents(tokens: DataFrame, ranks: bytes) -> DataFrame:
-    """Replace ``token_ids`` and ``token_ends`` by ``decoded`` (bytes); all other columns stay.
+    """``tokens`` with ``decoded``, the bytes that ``token_ids`` and ``token_ends`` stand for.
 
     Both may be cut to the same run of tokens, which is then decoded alone.  Nulls give null.
     """
-    packed = ("token_ids", "token_ends")
-    kept = [f for f in tokens.schema.fields if f.name not in packed]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + ["decoded binary"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(ranks)
-        for batch in batches:
-            for part in _slices(batch):
-                raw = [None if ids is None or ends is None else bpe.decode(np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u4"))
-                       for ids, ends in zip(*(part.column(c).to_pylist() for c in packed))]
-                yield pa.RecordBatch.from_arrays([part.column(f.name) for f in kept] + [pa.array(raw, pa.binary())],
-                                                 [f.name for f in kept] + ["decoded"])
-
-    return tokens.mapInArrow(run, schema)
+    return tokens.mapInArrow(lambda batches: decode_batches(batches, ranks), _columns(tokens, "decoded binary"))
 
 
 def _slices(batch: pa.RecordBatch, rows: int = 512) -> Iterator[pa.RecordBatch]:
@@ -76,7 +82,5 @@ def _slices(batch: pa.RecordBatch, rows: int = 512) -> Iterator[pa.RecordBatch]:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both per document."""
-    ranks = read_ranks()
-    tokens = encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks)
-    tokens = tokens.withColumn("ids_sha256", F.sha2("token_ids", 256))
-    return decode_documents(tokens, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    tokens = encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), read_ranks(), decoded=True)
+    return tokens.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

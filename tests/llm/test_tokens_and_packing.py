@@ -34,6 +34,8 @@ def test_round_trip_by_offsets(spark):
         size, ends = len((texts[row["doc_id"]] or "").encode()), np.frombuffer(row["token_ends"], "<u4")
         assert len(ends) == row["n_tokens"] and (ends[-1] == size if size else not len(ends))
     assert {r["doc_id"]: bytes(r["decoded"]) for r in decode_documents(tokens, RANKS).collect()} == {i: (t or "").encode() for i, t in enumerate(texts)}
+    in_one_pass = encode_documents(rows, RANKS, decoded=True)
+    assert sorted(map(tuple, in_one_pass.collect())) == sorted(map(tuple, decode_documents(tokens, RANKS).collect()))
     # Tokens 2 to 4 of the first text, without the ones before them.
     run = tokens.where("doc_id = 0").select(*(F.substring(c, 5, 12).alias(c) for c in ("token_ids", "token_ends")))
     assert bytes(decode_documents(run, RANKS).first()["decoded"]) == b"'s a "
