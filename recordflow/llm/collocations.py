@@ -8,7 +8,8 @@ full circle, after which its count is exact; rare ones are then dropped.
 
 Scans learn which phrases were frequent when from a table of fixed size, indexed by a hash.
 Phrases that share a slot may start to be counted too early, which costs time and changes no
-count: the slot of a phrase never changes once set, so it still gets one full circle.
+count: the slot of a phrase never changes once set, and a phrase starts no earlier than its parts,
+so it still gets one full circle.
 """
 
 from __future__ import annotations
@@ -89,7 +90,8 @@ def _count(text: bytes, seed: int, step: int, since: np.ndarray, shards: int) ->
             parts = [words.take(pa.array(codes[begin + k])) for k in range(size)]
             yield pc.binary_join_element_wise(*parts, " "), start[begin].astype(np.int8), np.diff(np.r_[first, len(order)])
         when, found = np.full(len(start), NEVER, np.uint8), np.empty(len(start), np.uint64)
-        when[at], found[at] = since[_slots(longer)], longer
+        # A phrase whose slot another one set is still unknown before its own parts are frequent.
+        when[at], found[at] = np.maximum(since[_slots(longer)], start[at]), longer
 
 
 def _scan(docs: DataFrame, step: int, since: np.ndarray, shards: int) -> DataFrame:

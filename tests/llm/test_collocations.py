@@ -6,8 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+import xxhash
 
+from recordflow.llm import collocations as module
 from recordflow.llm.collocations import collocations
 
 SCHEMA = "doc_id bigint, text string, lang string, score string"  # the last name clashes with a result column
@@ -57,3 +60,18 @@ def test_phrases_equal_those_counted_one_by_one(spark, shards, best):
 
 def test_no_rows(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_phrases_that_share_a_slot_are_counted_over_a_full_circle():
+    """``x y`` looks frequent from step 1 on, through a phrase in the same slot, but ``x`` only is from step 2 on."""
+    x, y, z = (np.array([xxhash.xxh3_64_intdigest(w, 5)], np.uint64) for w in (b"x", b"y", b"z"))
+    since = np.full(module.SLOTS, module.NEVER, np.uint8)
+    for phrase, step in ((x, 2), (y, 1), (z, 1), (module._longer(x, y), 1), (module._longer(y, z), 1)):
+        since[module._slots(phrase)] = step
+    steps = {}
+    for step in range(8):
+        for phrases, start, _ in module._count(b"x y z", 5, step, since, 3):
+            for phrase, first in zip(phrases.to_pylist(), start.tolist()):
+                steps.setdefault((phrase, first), []).append(step)
+    assert steps[("x y z", 2)] == [2, 3, 4]
+    assert all(seen == [first, first + 1, first + 2] for (_, first), seen in steps.items())
