@@ -191,3 +191,12 @@ def test_points_at_every_distance_find_their_nearest(spark):
     for request in asked:
         best = min(points, key=lambda p: chord(p, request))
         assert found[request[0]] == best[0] or abs(chord(points[found[request[0]]], request) - chord(best, request)) < 1e-9
+
+
+def test_a_request_stays_one_row_among_many_near_points(spark):
+    points = spark.range(500).selectExpr("id as ordinal", "19.4 + id / 1e5 as glat", "-99.1 as glon")
+    asked = spark.createDataFrame([(1, 19.4012, -99.1), (2, 19.4, -99.1), (3, 50.0, 10.0)], "request_id long, rlat double, rlon double")
+    found = place_operators._best_in_block(asked, points, 0.02)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Generate" not in plan
+    assert {r["request_id"]: r["b"] and r["b"]["ordinal"] for r in found.collect()} == {1: 120, 2: 0, 3: None}
