@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 from recordflow.config import TICKET_COLUMNS
 from recordflow.operators.tickets import latest_per_id
 from recordflow.plans.tickets import monthly_counts as count_months
-from recordflow.runtime import path_exists, reliable_checkpoint
+from recordflow.runtime import path_exists
 from recordflow.streaming.common import run_available
 
 BUCKET = "_bucket"
 VERSION = "_version"
 COUNT_SCHEMA = f"month date, grupo string, n long, n_late long, {VERSION} long, {BUCKET} int"
+#: What tells a ticket's current version and its month and family: of rows that were loaded together the
+#: smallest counts, and columns after the category can't change which category that is.
+STATE_COLUMNS = [*TICKET_COLUMNS[:TICKET_COLUMNS.index("categoria") + 1], "source_file", "loaded_at"]
 #: Files that each bucket of the state is written to, side by side.
 WRITERS = 4
 
@@ -59,17 +62,20 @@ def _only(versions: dict[int, int]) -> Column:
 def merge_batch(batch: DataFrame, out_dir: str, buckets: int, batch_id: int = 0) -> None:
     """Fold one batch of loaded rows into the bucketed state and recount touched buckets."""
     spark = batch.sparkSession
-    rows = batch.where(F.col("id_infraccion").isNotNull()).select(*TICKET_COLUMNS)
+    rows = batch.where(F.col("id_infraccion").isNotNull()).select(*STATE_COLUMNS)
     touched = [r[0] for r in rows.select(bucket_of(F.col("id_infraccion"), buckets)).distinct().collect()]
     if not touched:
         return
     known = {b: v for b, v in bucket_versions(spark, out_dir, batch_id).items() if b in touched}
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema) + f", {VERSION} long, {BUCKET} int"
+    state = spark.read.schema(schema)
     if known:
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema) + f", {VERSION} long, {BUCKET} int"
-        rows = spark.read.schema(schema).parquet(f"{out_dir}/state").where(_only(known)).select(*TICKET_COLUMNS).unionByName(rows)
-    merged = reliable_checkpoint(latest_per_id(rows).withColumn(BUCKET, bucket_of(F.col("id_infraccion"), buckets)))
+        rows = state.parquet(f"{out_dir}/state").where(_only(known)).select(*STATE_COLUMNS).unionByName(rows)
+    merged = latest_per_id(rows, STATE_COLUMNS).withColumn(BUCKET, bucket_of(F.col("id_infraccion"), buckets))
     _write_version(merged.repartition(F.col(BUCKET), F.pmod(F.hash("id_infraccion"), F.lit(WRITERS))), f"{out_dir}/state", batch_id)
-    _write_version(count_months(merged, [BUCKET]), f"{out_dir}/counts", batch_id)
+    # Months are counted from the new state as written, of which they need only a few columns.
+    written = state.parquet(f"{out_dir}/state/{VERSION}={batch_id}")
+    _write_version(count_months(written, [BUCKET]), f"{out_dir}/counts", batch_id)
     # The index names touched buckets even where no countable ticket is left in them.
     (spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").coalesce(1)
           .write.mode("overwrite").parquet(f"{out_dir}/index/{VERSION}={batch_id}"))

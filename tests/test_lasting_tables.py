@@ -133,6 +133,17 @@ def test_ticket_with_a_later_unreadable_date_leaves_the_counts(spark, small):
     assert monthly.monthly_counts(spark, out).isEmpty()
 
 
+def test_month_state_keeps_only_what_decides_the_counts(spark, small):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = read_table(spark, small, "violations").schema
+    row = lambda date, plate: tuple({"id_infraccion": "a1", "fecha_infraccion": date, "source_file": "f", "placa": plate,
+                                     "loaded_at": dt.datetime(2024, 1, 9)}.get(c) for c in schema.names)
+    monthly.merge_batch(spark.createDataFrame([row("05/01/2024", "A")], schema), out, 4, 0)
+    monthly.merge_batch(spark.createDataFrame([row("03/02/2024", "B"), row("03/02/2024", None)], schema), out, 4, 1)  # smaller, so it counts
+    assert [(r["month"], r["n"]) for r in monthly.monthly_counts(spark, out).collect()] == [(dt.date(2024, 2, 1), 1)]
+    assert "placa" not in spark.read.parquet(f"{out}/state/_version=1").columns
+
+
 def test_stream_outputs_without_rows_are_empty_tables(spark, small):
     for keep in ("x.txt", "infracciones_infracciones_transito.csv"):
         base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
