@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from recordflow.llm.logistic import calibrate, fit_logistic, score_rows, sigmoid
 from recordflow.llm.subwords import add_columns, bounded_sample, hashed_grams, raw_bytes
-from recordflow.runtime import reliable_checkpoint
+from recordflow.runtime import materialise
 
 GRAM, TEXT_BITS, PAGE_BITS = 3, 16, 12
 #: Most rows with given labels to learn from.
@@ -65,43 +65,58 @@ def _both_features(text: str | None, source: str | None, lang: str | None) -> Fe
     return text_features(text or ""), page_features(text or "", source, lang)
 
 
-def _surest(free: DataFrame, fitted: list[tuple[np.ndarray, float]], counts: dict[str, int], used: list[set[int]]) -> list[list[tuple[int, Features, int]]]:
+def _row_key(row: tuple) -> int:
+    return xxhash.xxh3_64_intdigest(repr(row).encode("utf-8", "replace")) >> 1
+
+
+def _surest(free: DataFrame, labelled: DataFrame | None, fitted: list[tuple[np.ndarray, float]], counts: dict[str, int],
+            used: list[set[int]]) -> list[list[tuple[int, Features, int]]]:
     """For each view, the unlabelled texts it is surest of: key, features and label.
 
-    All texts are scored where they are.  Each batch passes on its surest ones by both views, at
-    most ``counts`` of each label, and so does the whole.  A text that occurs often counts once.
+    All texts are scored where they are, and only their scores are compared with each other and
+    with the ids of ``labelled``.  The few chosen texts are then looked up.  A text that occurs
+    often counts once; of texts that score alike, bad ones are taken from the front, good ones from the end.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = list(zip(*(c.to_pylist() for c in batch.columns[:3])))
+            features = [_both_features(*row) for row in rows]
+            scores = [pa.array(np.asarray(score_rows([f[view] for f in features], *fit), float)) for view, fit in enumerate(fitted)]
+            yield pa.RecordBatch.from_arrays([batch.column(3), batch.column(4), pa.array(map(_row_key, rows), pa.int64()), *scores], ["id", "at", "key", "s0", "s1"])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {xxhash.xxh3_64_intdigest(repr(row).encode("utf-8", "replace")) >> 1: row for row in zip(*(c.to_pylist() for c in batch.columns))}
-            keys, features = list(rows), [_both_features(*row) for row in rows.values()]
-            out = []
-            for view, (weights, bias) in enumerate(fitted):
-                scores = score_rows([f[view] for f in features], weights, bias)
-                order = [i for i in np.argsort(scores, kind="stable").tolist() if keys[i] not in used[view]]
-                bad, good = order[:counts["bad"]], order[::-1][:counts["good"]]
-                out += [(view, 0, -scores[i], i) for i in bad if scores[i] < 0] + [(view, 1, scores[i], i) for i in good if scores[i] > 0]
-            columns = [[v for v, *_ in out], [y for _, y, *_ in out], [float(x) for _, _, x, _ in out], [keys[i] for *_, i in out],
-                       [features[i][0].tobytes() for *_, i in out], [features[i][1].tobytes() for *_, i in out]]
-            types = (pa.int32(), pa.int32(), pa.float64(), pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["view", "label", "sure", "key", "text", "page"])
-
-    found = reliable_checkpoint(free.select("text", "source", "lang").mapInArrow(run, "view int, label int, sure double, key bigint, text binary, page binary"))
-    best = [found.where((F.col("view") == view) & (F.col("label") == label)).dropDuplicates(["key"]).orderBy(F.desc("sure"), "key").limit(counts[name])
-            for view, (label, name) in itertools.product((0, 1), enumerate(("bad", "good")))]
-    chosen: list[list[tuple[int, Features, int]]] = [[], []]
-    for r in functools.reduce(DataFrame.union, best).collect():
-        chosen[r["view"]].append((r["key"], (np.frombuffer(r["text"], np.int32), np.frombuffer(r["page"], np.int32)), r["label"]))
-    return chosen
-
-
-def fit_quality(rows: DataFrame, good_share: float | None = None) -> QualityModel:
+            rows = {key: row for row in zip(*(c.to_pylist() for c in batch.columns[:3])) if (key := _row_key(row)) in wanted}
+            found = [_both_features(*row) for row in rows.values()]
+            text, page = (pa.array([f[view].tobytes() for f in found], pa.binary()) for view in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.int64()), text, page], ["key", "text", "page"])
+
+    scored = free.withColumn("at", F.monotonically_increasing_id()).mapInArrow(score, "id string, at bigint, key bigint, s0 double, s1 double")
+    if labelled is not None:
+        scored = scored.join(labelled, "id", "left_anti")
+    scored = materialise(scored)
+    best = []
+    for view, (label, name) in itertools.product((0, 1), enumerate(("bad", "good"))):
+        sure, at = (F.col(f"s{view}"), F.desc("at")) if label else (-F.col(f"s{view}"), F.asc("at"))
+        fresh = scored.where((sure > 0) & ~F.col("key").isin(list(used[view])))
+        once = fresh.groupBy("key").agg(F.min("at").alias("at"), F.min_by("id", "at").alias("id"), F.max(sure).alias("sure"))
+        best.append(once.orderBy(F.desc("sure"), at).limit(counts[name]).select(F.lit(view).alias("view"), F.lit(label).alias("label"), "sure", "key", "id"))
+    chosen = sorted(functools.reduce(DataFrame.union, best).collect(), key=lambda r: (r["view"], r["label"], -r["sure"], r["key"]))
+    wanted = {r["key"] for r in chosen}
+    ids = free.sparkSession.createDataFrame([(i,) for i in {r["id"] for r in chosen}], "wanted string")
+    texts = free.join(F.broadcast(ids), F.col("id").eqNullSafe(F.col("wanted")), "left_semi").mapInArrow(look_up, "key bigint, text binary, page binary")
+    features = {r["key"]: (np.frombuffer(r["text"], np.int32), np.frombuffer(r["page"], np.int32)) for r in texts.dropDuplicates(["key"]).collect()}
+    return [[(r["key"], features[r["key"]], r["label"]) for r in chosen if r["view"] == view] for view in (0, 1)]
+
+
+def fit_quality(rows: DataFrame, good_share: float | None = None, labelled: DataFrame | None = None) -> QualityModel:
     """Fit on rows ``text``, ``source``, ``lang``, ``quality`` (0, 1, or null where unlabelled).
 
     The labelled rows are a bounded sample that the driver can hold as features; the unlabelled
     ones may be any number.  A fifth of the labelled ones calibrates the views.  Without both
     classes all texts score alike.  ``good_share`` is the share of good texts outside the sample,
-    to which scores are calibrated; it defaults to the sample's own.
+    to which scores are calibrated; it defaults to the sample's own.  Where ``labelled`` lists the
+    ``doc_id`` of rows that have a label, unlabelled ``rows`` of these ids are left out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,8 +124,12 @@ def fit_quality(rows: DataFrame, good_share: float | None = None) -> QualityMode
             text, page = ([m[view].tobytes() for m in made] for view in (0, 1))
             yield pa.RecordBatch.from_arrays([pa.array(text, pa.binary()), pa.array(page, pa.binary()), batch.column(3)], ["text", "page", "quality"])
 
-    rows = rows.select("text", "source", "lang", F.col("quality").cast("int").alias("quality"))
-    known = rows.where("quality is not null").mapInArrow(run, "text binary, page binary, quality int").collect()
+    row_id = F.lit(None) if labelled is None else F.col("doc_id")
+    rows = rows.select("text", "source", "lang", F.col("quality").cast("int").alias("quality"), row_id.cast("string").alias("id"))
+    if labelled is not None:
+        labelled = labelled.select(F.col("doc_id").cast("string").alias("id"))
+    free = rows.where("quality is null").select("text", "source", "lang", "id")
+    known = rows.where("quality is not null").drop("id").mapInArrow(run, "text binary, page binary, quality int").collect()
     known = sorted(known, key=lambda r: (zlib.crc32(r["text"]), r["text"], r["page"]))
     y = np.array([r["quality"] for r in known], float)
     mix = y.mean() if len(y) else 0.5
@@ -128,7 +147,7 @@ def fit_quality(rows: DataFrame, good_share: float | None = None) -> QualityMode
             fitted.append(fit_logistic(read(name, False) + [f for f, _ in extra], labels, size, l1=5e-4, keep=4096, steps=100))
         if turn == ROUNDS or len(set(y[~check].tolist())) < 2:
             break
-        for view, found in enumerate(_surest(rows.where("quality is null"), fitted, counts, [set(given[1]), set(given[0])])):
+        for view, found in enumerate(_surest(free, labelled, fitted, counts, [set(given[1]), set(given[0])])):
             given[1 - view] |= {key: (features[1 - view], label) for key, features, label in found}
     importance = np.where(y[check] > 0, rate / mix, (1 - rate) / (1 - mix)) if 0 < mix < 1 else None
     out = tuple((w, b, *calibrate(score_rows(read(name, True), w, b), y[check], importance)) for (w, b), name in zip(fitted, ("text", "page")))
@@ -152,7 +171,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     good_share = labels.agg(F.avg("quality")).first()[0]
     chosen = bounded_sample(labels, "quality", "doc_id", LABELLED_ROWS)
-    free = docs.join(labels.select("doc_id"), "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("int"))
-    model = fit_quality(docs.join(F.broadcast(chosen), "doc_id").unionByName(free), good_share)
+    free = docs.withColumn("quality", F.lit(None).cast("int"))
+    model = fit_quality(docs.join(F.broadcast(chosen), "doc_id").unionByName(free), good_share, labels)
     scored = score_quality(docs, model)
     return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("good"))

@@ -77,6 +77,17 @@ def test_quality_views_agree_with_labels(spark):
     assert 0 <= quality.score_quality(odd, quality.fit_quality(frame.drop("truth").limit(0))).first()["quality_score"] <= 1
 
 
+def test_unlabelled_copies_of_labelled_rows_are_left_out(spark):
+    rng = random.Random(4)
+    rows = [(i, _text(rng, "xx" if i % 2 else "yy"), f"s{i % 2}", "l", i % 2 if i < 60 else None) for i in range(160)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, quality int")
+    labelled = frame.where("doc_id < 60 or doc_id >= 140").select("doc_id")
+    everything = frame.where("quality is not null").unionByName(frame.withColumn("quality", F.lit(None).cast("int")))
+    scores = [quality.score_quality(frame, model).orderBy("doc_id").toPandas()["quality_score"].tolist()
+              for model in (quality.fit_quality(everything, labelled=labelled), quality.fit_quality(frame.where("doc_id < 140")))]
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_quality_scores_follow_the_share_outside_the_sample(spark, monkeypatch):
     rng = random.Random(4)
     # Neither text nor source tells good from bad, so that a score can only be the share of good texts.
