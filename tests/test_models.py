@@ -8,6 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from recordflow.operators import conversations
+from recordflow.operators import learning as stages
 from recordflow.operators.tickets import split_hash
 from recordflow.plans import chat, learning
 
@@ -18,6 +19,15 @@ def test_forest_beats_the_majority_class(spark, medium):
     assert rows["test"]["accuracy"] > rows["test"]["majority_share"]
 
 
+def test_no_task_of_a_classifier_gets_more_rows_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(stages, "TASK_ROWS", 100)
+    row = dict(dia=1, categoria="A", **dict.fromkeys(stages.MODEL_INPUTS, "X"))
+    train = spark.range(3000).select(*[F.lit(v).alias(c) for c, v in row.items()])
+    rows = stages.fit_category_features(train)[1]
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 120
+
+
 def test_reloaded_model_scores_the_same(spark, small):
     rows = learning.save_and_reload_model(spark, small).collect()
     assert rows and all(r["same"] for r in rows)
