@@ -106,7 +106,8 @@ def _regions(sets: DataFrame) -> DataFrame:
         settled.append(rows.join(crowded, "region", "left_anti"))
         if crowded.isEmpty():
             break
-        rows = rows.join(crowded.select("region"), "region", "left_semi")
+        # Written, or each deeper level would split these rows again from the first level on.
+        rows = materialise(rows.join(crowded.select("region"), "region", "left_semi"))
     else:
         chunks = F.ceil(F.col("count") / (CROWDED // 2))
         rows = (rows.join(crowded, "region").withColumn("own", F.pmod(F.xxhash64("set_key"), chunks))

@@ -70,6 +70,17 @@ def test_equal_signatures_beyond_a_region_are_compared_in_chunks(spark, monkeypa
     assert found == brute(rows)
 
 
+def test_crowded_regions_are_split_once_for_each_depth(spark, monkeypatch, capsys):
+    """The regions read what each split wrote; none of them repeats the splits before it."""
+    monkeypatch.setattr(minhash, "CROWDED", 8)
+    sets = minhash._sketches(spark.createDataFrame(corpus()[:160], SCHEMA), 4).dropDuplicates(["set_key"])
+    regions = minhash._regions(sets)
+    regions.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("LeftAnti") > 2
+    assert "LeftSemi" not in plan
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     text = "the same five words here"
     rows = spark.createDataFrame([(7, text, ""), (7, text, ""), (7, "another text with other words", ""), (None, text, ""), (None, "alone " * 50_000, ""), (9, text + " and", "")], SCHEMA)
