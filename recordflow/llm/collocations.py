@@ -4,7 +4,8 @@ The corpus lies in shards that are scanned one after the other, in a circle.  Co
 with single words.  As soon as both parts of a longer phrase (without its last and without its
 first word) have occurred often enough in what was scanned so far, the phrase itself is counted
 from the next shard on.  So phrases of all lengths are counted in the same scans, each over one
-full circle, after which its count is exact; rare ones are then dropped.
+full circle, after which its count is exact; rare ones are then dropped.  Texts are split into
+words once: shards hold blocks of text as numbers of words.
 
 Scans learn which phrases were frequent when from a table of fixed size, indexed by a hash.
 Phrases that share a slot may start to be counted too early, which costs time and changes no
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.window import Window
 
@@ -30,8 +32,8 @@ from recordflow.runtime import materialise, new_folder, released_tables, reliabl
 MOST_WORDS, OCCURRENCES, BEST = 5, 100, 2000
 SHARDS = 3
 SLOTS, NEVER = 1 << 23, 255
-#: Bytes of text that a scan splits into words at once.
-_AT_ONCE = 1 << 22
+#: Bytes of text in a block, and the most blocks in a file, which a scan may read at once.
+_AT_ONCE, _FILE_BLOCKS = 1 << 22, 16
 #: All characters that end a piece of text become full stops.
 _PIECES = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -56,25 +58,29 @@ def _pieces(text: bytes) -> Iterator[bytes]:
         at = stop
 
 
-def _count(text: bytes, seed: int, step: int, since: np.ndarray, shards: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def _numbered(text: bytes) -> tuple[list[bytes], np.ndarray]:
+    """Distinct words of a text, the full stop first, and which of them stands at each place."""
+    tokens = text.replace(b".", b" . ").split()
+    index: defaultdict[bytes, int] = defaultdict(itertools.count(1).__next__, {b".": 0})  # numbers each new word
+    codes = np.fromiter(map(index.__getitem__, tokens), np.int32, len(tokens))
+    return list(index), codes
+
+
+def _count(text: bytes, seed: int, step: int, since: np.ndarray, shards: int, codes: np.ndarray | None = None) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Phrases of a text that are being counted in this step: phrase, step they started in, and occurrences.
 
-    ``since`` tells for each slot from which step on its phrases count as frequent.
+    ``since`` tells for each slot from which step on its phrases count as frequent.  With the ``codes`` of
+    :func:`_numbered`, ``text`` only lists the distinct words.
     """
-    tokens = text.replace(b".", b" . ").split()
-    index: defaultdict[bytes, int] = defaultdict(itertools.count().__next__)  # numbers each new word
-    codes = np.fromiter(map(index.__getitem__, tokens), np.int64, len(tokens))
-    words = pa.array(list(index), pa.binary()).cast(pa.string())
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in index), np.uint64, len(index))
-    stop = index.get(b".", -1)
+    distinct, codes = _numbered(text) if codes is None else (text.split(), codes)
+    words = pa.array(distinct, pa.binary()).cast(pa.string())
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in distinct), np.uint64, len(distinct))
     if step < shards:
-        counts = np.bincount(codes, minlength=len(index))
-        kept = np.flatnonzero(np.arange(len(index)) != stop)
-        yield words.take(pa.array(kept)), np.zeros(len(kept), np.int8), counts[kept]
-        yield pa.array([""]), np.zeros(1, np.int8), np.array([counts[kept].sum()])  # all words
+        counts = np.bincount(codes, minlength=len(distinct))[1:]
+        yield words[1:], np.zeros(len(counts), np.int8), counts
+        yield pa.array([""]), np.zeros(1, np.int8), np.array([counts.sum()])  # all words
     when = since[_slots(hashes)]
-    if stop >= 0:
-        when[stop] = NEVER
+    when[0] = NEVER  # no phrase holds a full stop
     when, found = when[codes], hashes[codes]  # of the phrase that begins at each token, for one length after the other
     for size in range(2, MOST_WORDS + 1):
         start = np.maximum(when[:-1], when[1:])
@@ -94,19 +100,33 @@ def _count(text: bytes, seed: int, step: int, since: np.ndarray, shards: int) ->
         when[at], found[at] = np.maximum(since[_slots(longer)], start[at]), longer
 
 
-def _scan(docs: DataFrame, step: int, since: np.ndarray, shards: int) -> DataFrame:
-    """Counts of all active phrases in one shard: ``lang``, ``phrase``, ``start`` and ``n``."""
+def _blocks(docs: DataFrame, shards: int) -> DataFrame:
+    """Blocks of text of one language, dealt out to shards: ``lang``, ``words``, ``codes`` and ``shard``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = itertools.count(TaskContext.get().partitionId())
         for batch in batches:
             langs = batch.column(0).dictionary_encode()
             for code, lang in enumerate(langs.dictionary.to_pylist()):
                 texts = batch.column(1).filter(pc.equal(langs.indices, code))
                 joined = b".".join(t.as_py().encode("utf-8", "replace").lower() for t in texts).translate(_PIECES)
                 for part in _pieces(joined):
-                    for phrases, start, n in _count(part, _seed(lang), step, since, shards):
-                        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), phrases, pa.array(start), pa.array(n)], ["lang", "phrase", "start", "n"])
+                    words, codes = _numbered(part)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), pa.array([b" ".join(words)], pa.binary()), pa.array([codes.tobytes()], pa.binary()),
+                                                      pa.array([next(turn) % shards], pa.int32())], ["lang", "words", "codes", "shard"])
+
+    return docs.mapInArrow(run, "lang string, words binary, codes binary, shard int")
+
+
+def _scan(blocks: DataFrame, step: int, since: np.ndarray, shards: int) -> DataFrame:
+    """Counts of all active phrases in one shard: ``lang``, ``phrase``, ``start`` and ``n``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, words, codes in zip(*batch.columns):
+                lang, codes = lang.as_py(), np.frombuffer(codes.as_buffer(), np.int32)
+                for phrases, start, n in _count(words.as_py(), _seed(lang), step, since, shards, codes):
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), phrases, pa.array(start), pa.array(n)], ["lang", "phrase", "start", "n"])
 
-    return docs.mapInArrow(run, "lang string, phrase string, start tinyint, n bigint")
+    return blocks.mapInArrow(run, "lang string, phrase string, start tinyint, n bigint")
 
 
 def _seed(lang: str) -> int:
@@ -139,14 +159,13 @@ def phrase_counts(docs: DataFrame, occurrences: int = OCCURRENCES, shards: int =
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "shards")
-    (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"),
-                 (F.monotonically_increasing_id() % shards).cast("int").alias("shard"))
-     .write.partitionBy("shard").parquet(folder))
-    texts = spark.read.schema("lang string, text string, shard int").parquet(folder)
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    _blocks(texts, shards).write.option("maxRecordsPerFile", _FILE_BLOCKS).partitionBy("shard").parquet(folder)
+    blocks = spark.read.schema("lang string, words binary, codes binary, shard int").parquet(folder)
     since = np.full(SLOTS, NEVER, np.uint8)
     last_new, complete, open_counts = 0, [], None
     for step in itertools.count():
-        counts = _scan(texts.where(F.col("shard") == step % shards).select("lang", "text"), step, since, shards)
+        counts = _scan(blocks.where(F.col("shard") == step % shards).select("lang", "words", "codes"), step, since, shards)
         if open_counts is not None:
             counts = counts.union(open_counts)
         counts = materialise(counts.groupBy("lang", "phrase").agg(F.max("start").alias("start"), F.sum("n").alias("n")))

@@ -62,6 +62,19 @@ def test_no_rows(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_are_split_into_words_once():
+    """A scan counts the same phrases from the numbers of the words as from the text."""
+    text = b"once upon a time. upon a time .. a"
+    words, codes = module._numbered(text)
+    assert words == [b".", b"once", b"upon", b"a", b"time"]
+    assert codes.tolist() == [1, 2, 3, 4, 0, 2, 3, 4, 0, 0, 3]
+    since = np.zeros(module.SLOTS, np.uint8)
+    listed = lambda *args: [(p.to_pylist(), s.tolist(), n.tolist()) for p, s, n in module._count(*args)]
+    assert listed(text, 5, 0, since, 3) == listed(b" ".join(words), 5, 0, since, 3, codes)
+    counted = {p: k for phrases, _, n in listed(text, 5, 0, since, 3) for p, k in zip(phrases, n)}
+    assert (counted["upon a time"], counted["once upon a"], counted[""]) == (2, 1, 8)
+
+
 def test_phrases_that_share_a_slot_are_counted_over_a_full_circle():
     """``x y`` looks frequent from step 1 on, through a phrase in the same slot, but ``x`` only is from step 2 on."""
     x, y, z = (np.array([xxhash.xxh3_64_intdigest(w, 5)], np.uint64) for w in (b"x", b"y", b"z"))
