@@ -163,15 +163,18 @@ def phrase_counts(docs: DataFrame, occurrences: int = OCCURRENCES, shards: int =
     _blocks(texts, shards).write.option("maxRecordsPerFile", _FILE_BLOCKS).partitionBy("shard").parquet(folder)
     blocks = spark.read.schema("lang string, words binary, codes binary, shard int").parquet(folder)
     since = np.full(SLOTS, NEVER, np.uint8)
-    last_new, complete, open_counts = 0, [], None
+    last_new, complete, open_counts, held = 0, [], [], []
     for step in itertools.count():
         counts = _scan(blocks.where(F.col("shard") == step % shards).select("lang", "words", "codes"), step, since, shards)
-        if open_counts is not None:
-            counts = counts.union(open_counts)
+        for part in open_counts:
+            counts = counts.union(part)
         counts = materialise(counts.groupBy("lang", "phrase").agg(F.max("start").alias("start"), F.sum("n").alias("n")))
         ended, frequent = F.col("start") + shards <= step + 1, F.col("n") >= occurrences
         complete.append(counts.where(ended & (frequent | (F.col("phrase") == ""))))
-        open_counts = counts.where(~ended)
+        # Rare phrases wait for the last shard of their circle, where all their counts are added up.
+        last, rare = F.col("start") + shards == step + 2, F.col("n") < occurrences // 10
+        open_counts = [counts.where(~ended & (last | ~rare)), *(part.where(last) for part in held)]
+        held = [counts.where(~ended & ~last & rare), *held][:max(shards - 2, 0)]
         slots = _new_slots(counts.where(frequent & (F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < MOST_WORDS)))
         slots = slots[since[slots] == NEVER]
         since[slots] = step + 1

@@ -12,6 +12,7 @@ import xxhash
 
 from recordflow.llm import collocations as module
 from recordflow.llm.collocations import collocations
+from recordflow.runtime import released_tables
 
 SCHEMA = "doc_id bigint, text string, lang string, score string"  # the last name clashes with a result column
 
@@ -62,6 +63,18 @@ def test_no_rows(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_rare_phrases_are_added_up_at_the_end_of_their_circle(spark, monkeypatch):
+    """``once`` isn't written again for each shard, and ``often`` keeps its few occurrences in the first ones."""
+    texts = ["once often often often", "often often often", "often often often", "often " * 31]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize([("en", t) for t in texts], 4), "lang string, text string")
+    tables, materialise = [], module.materialise
+    monkeypatch.setattr(module, "materialise", lambda df: tables.append(materialise(df)) or tables[-1])
+    with released_tables(spark):
+        found = {r["phrase"]: r["n"] for r in module.phrase_counts(docs, 40, 4).collect()}
+        assert found == {"often": 40, "": 41}
+        assert [i for i, table in enumerate(tables) if table.where("phrase = 'once'").count()] == [0, 3]
+
+
 def test_texts_are_split_into_words_once():
     """A scan counts the same phrases from the numbers of the words as from the text."""
     text = b"once upon a time. upon a time .. a"
