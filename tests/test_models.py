@@ -19,6 +19,14 @@ def test_forest_beats_the_majority_class(spark, medium):
     assert rows["test"]["accuracy"] > rows["test"]["majority_share"]
 
 
+def test_training_and_scoring_share_rows_that_are_cleaned_once(spark, small, monkeypatch):
+    cleaned, calls = learning.cleaned_split, []
+    monkeypatch.setattr(learning, "cleaned_split", lambda *args: calls.append(args) or cleaned(*args))
+    preds = learning.train_category_forest(spark, small)
+    assert len(calls) == 1
+    assert preds.where(F.col("split") == "test").count() == cleaned(spark, small).where("split = 'test' and dia is not null").count()
+
+
 def test_no_task_of_a_classifier_gets_more_rows_as_the_table_grows(spark, monkeypatch):
     monkeypatch.setattr(stages, "TASK_ROWS", 100)
     row = dict(dia=1, categoria="A", **dict.fromkeys(stages.MODEL_INPUTS, "X"))
